@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialwise.plans import registry
+from trialwise.plans import completions, conditions, records, registry, sponsors
 from trialwise.sources import tables
 
 
@@ -66,3 +66,135 @@ def monthly_series(
     spark: SparkSession, root: str, snapshot_year: int = 2021, report_year: int = 2021
 ) -> DataFrame:
     return registry.monthly_series(completed_by_month(spark, root, snapshot_year, report_year))
+
+
+def snapshot_rows(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return records.snapshot_rows(tables.trials(spark, root), snapshot_year)
+
+
+def preview_trials(spark: SparkSession, root: str, snapshot_year: int = 2021, n: int = 20) -> DataFrame:
+    return records.preview_trials(tables.trials(spark, root), snapshot_year, n)
+
+
+def distinct_trial_records(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return records.distinct_trial_records(tables.trials(spark, root), snapshot_year)
+
+
+def condition_lists(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return records.condition_lists(tables.trials(spark, root), snapshot_year)
+
+
+def studies_by_type_and_status(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return records.studies_by_type_and_status(tables.trials(spark, root), snapshot_year)
+
+
+def interventions_listed_by_type(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return records.interventions_listed_by_type(tables.trials(spark, root), snapshot_year)
+
+
+def yearly_type_trend(spark: SparkSession, root: str) -> DataFrame:
+    return records.yearly_type_trend(tables.trials(spark, root))
+
+
+def completed_rows_any_field(spark: SparkSession, root: str, value: str = "Completed") -> DataFrame:
+    return records.completed_rows_any_field(tables.trials(spark, root), value)
+
+
+def validate_snapshot_records(spark: SparkSession, root: str) -> DataFrame:
+    return records.validate_snapshot_records(tables.trials(spark, root))
+
+
+def completed_by_month_text_match(
+    spark: SparkSession, root: str, snapshot_year: int = 2021, report_year: int = 2021
+) -> DataFrame:
+    return completions.completed_by_month_text_match(tables.trials(spark, root), snapshot_year, report_year)
+
+
+def completion_epoch_dates(spark: SparkSession, root: str) -> DataFrame:
+    return completions.completion_epoch_dates(tables.trials(spark, root))
+
+
+def start_month_totals(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return completions.start_month_totals(tables.trials(spark, root), snapshot_year)
+
+
+def bad_completion_values(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return completions.bad_completion_values(tables.trials(spark, root), snapshot_year)
+
+
+def completed_by_month_all_years(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return completions.completed_by_month_all_years(tables.trials(spark, root), snapshot_year)
+
+
+def most_common_condition(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return conditions.most_common_condition(tables.trials(spark, root), snapshot_year)
+
+
+def condition_counts_without_top(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return conditions.condition_counts_without_top(tables.trials(spark, root), snapshot_year)
+
+
+def top_conditions_trimmed(spark: SparkSession, root: str, snapshot_year: int = 2021, k: int = 5) -> DataFrame:
+    return conditions.top_conditions_trimmed(tables.trials(spark, root), snapshot_year, k)
+
+
+def top_conditions_by_snapshot(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return conditions.top_conditions_by_snapshot(tables.trials(spark, root), k)
+
+
+def unmatched_conditions_top(spark: SparkSession, root: str, snapshot_year: int = 2021, k: int = 20) -> DataFrame:
+    return conditions.unmatched_conditions_top(tables.trials(spark, root), tables.mesh(spark, root), snapshot_year, k)
+
+
+def mesh_match_rate_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return conditions.mesh_match_rate_by_snapshot(tables.trials(spark, root), tables.mesh(spark, root))
+
+
+def mesh_root_counts(spark: SparkSession, root: str) -> DataFrame:
+    return conditions.mesh_root_counts(tables.mesh(spark, root))
+
+
+def sponsor_root_breadth(spark: SparkSession, root: str, snapshot_year: int = 2021, k: int = 10) -> DataFrame:
+    return conditions.sponsor_root_breadth(tables.trials(spark, root), tables.mesh(spark, root), snapshot_year, k)
+
+
+def mesh_ancestor_closure(spark: SparkSession, root: str) -> DataFrame:
+    return conditions.mesh_ancestor_closure(tables.mesh(spark, root))
+
+
+def condition_counts_all_levels(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return conditions.condition_counts_all_levels(tables.trials(spark, root), tables.mesh(spark, root), snapshot_year)
+
+
+def condition_cooccurrence_top(spark: SparkSession, root: str, snapshot_year: int = 2021, k: int = 20) -> DataFrame:
+    return conditions.condition_cooccurrence_top(tables.trials(spark, root), snapshot_year, k)
+
+
+def intervention_condition_pairs_top(
+    spark: SparkSession, root: str, snapshot_year: int = 2021, k: int = 10
+) -> DataFrame:
+    return conditions.intervention_condition_pairs_top(tables.trials(spark, root), snapshot_year, k)
+
+
+def non_pharma_sponsors_null_safe(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return sponsors.non_pharma_sponsors_null_safe(tables.trials(spark, root), tables.pharma(spark, root), snapshot_year)
+
+
+def normalized_non_pharma_sponsors(
+    spark: SparkSession, root: str, snapshot_year: int = 2021, k: int = 10
+) -> DataFrame:
+    return sponsors.normalized_non_pharma_sponsors(
+        tables.trials(spark, root), tables.pharma(spark, root), snapshot_year, k
+    )
+
+
+def sponsor_status_profile(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return sponsors.sponsor_status_profile(tables.trials(spark, root), tables.pharma(spark, root), snapshot_year)
+
+
+def pharma_sponsor_penalties(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return sponsors.pharma_sponsor_penalties(tables.pharma(spark, root), tables.trials(spark, root), snapshot_year)
+
+
+def penalties_by_year_group(spark: SparkSession, root: str) -> DataFrame:
+    return sponsors.penalties_by_year_group(tables.pharma(spark, root))
