@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialwise.plans import completions, conditions, records, registry, sponsors
-from trialwise.sources import tables
+from trialwise.plans import completions, conditions, history, records, registry, report, sponsors
+from trialwise.session import work_dir
+from trialwise.sources import catalog, lines, penalties, store, tables
+from trialwise.streaming import jobs as streams
 
 
 def study_count(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
@@ -198,3 +200,152 @@ def pharma_sponsor_penalties(spark: SparkSession, root: str, snapshot_year: int
 
 def penalties_by_year_group(spark: SparkSession, root: str) -> DataFrame:
     return sponsors.penalties_by_year_group(tables.pharma(spark, root))
+
+
+def current_study_state(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Merge every snapshot into a versioned current-state table and return
+    it; merging the same input again leaves the table unchanged."""
+    versions = store.UnitFolders(spark, state_root or work_dir(spark, "current_study_state"), "version")
+    latest = versions.latest()
+    schema = tables.trials(spark, root).select(*history.RECORD_COLUMNS, "snapshot_year", "loaded_at").schema
+    previous = None if latest is None else spark.read.schema(schema).parquet(latest[1])
+    number = 0 if latest is None else latest[0] + 1
+    versions.write(history.merge_current_state(previous, tables.trials(spark, root)), number)
+    state = versions.read_latest(schema)
+    return state.select(*history.RECORD_COLUMNS, "snapshot_year")
+
+
+def study_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.study_status_history(tables.trials(spark, root))
+
+
+def snapshot_diff(spark: SparkSession, root: str, old_year: int = 2023, new_year: int = 2024) -> DataFrame:
+    return history.snapshot_diff(tables.trials(spark, root), old_year, new_year)
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return history.status_transitions(tables.trials(spark, root))
+
+
+def new_studies_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return history.new_studies_per_snapshot(tables.trials(spark, root))
+
+
+def completion_slippage(spark: SparkSession, root: str) -> DataFrame:
+    return history.completion_slippage(tables.trials(spark, root))
+
+
+def study_duration_by_type(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return history.study_duration_by_type(tables.trials(spark, root), snapshot_year)
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return history.approx_duration_quantiles(tables.trials(spark, root), snapshot_year)
+
+
+def ingest_snapshot_lines(
+    spark: SparkSession, root: str, registry_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Parse the raw snapshot files, append records to the registry table and
+    malformed lines to the quarantine table; return the appended records."""
+    base = work_dir(spark, "ingest_snapshot_lines")
+    records, _ = lines.ingest_lines(
+        tables.trial_lines(spark, root), registry_path or f"{base}/registry", quarantine_path or f"{base}/quarantine"
+    )
+    return records
+
+
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    return lines.quarantined_lines(tables.trial_lines(spark, root))
+
+
+def raw_line_fields(spark: SparkSession, root: str) -> DataFrame:
+    return lines.raw_line_fields(tables.trial_lines(spark, root))
+
+
+def ingest_penalty_amendments(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Parse the amendment file and write the parsed records as a table."""
+    path = output_path or f"{work_dir(spark, 'ingest_penalty_amendments')}/amendments"
+    penalties.parse_penalty_lines(tables.penalty_lines(spark, root)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def apply_penalty_amendments(spark: SparkSession, root: str) -> DataFrame:
+    updates = penalties.parse_penalty_lines(tables.penalty_lines(spark, root))
+    return penalties.merge_penalties(tables.pharma(spark, root), updates)
+
+
+def register_snapshot_tables(
+    spark: SparkSession, root: str, path: str | None = None, table: str = "registry"
+) -> DataFrame:
+    target = path or f"{work_dir(spark, 'register_snapshot_tables')}/registry"
+    return catalog.register_snapshot_tables(spark, tables.trials(spark, root), target, table)
+
+
+def run_registry_report(
+    spark: SparkSession,
+    root: str,
+    output_root: str | None = None,
+    snapshot_year: int = 2021,
+    report_year: int = 2021,
+) -> DataFrame:
+    out = output_root or work_dir(spark, "run_registry_report")
+    return report.run_registry_report(
+        spark,
+        tables.trials(spark, root),
+        tables.mesh(spark, root),
+        tables.pharma(spark, root),
+        out,
+        snapshot_year,
+        report_year,
+    )
+
+
+def _stream_out(spark: SparkSession, name: str, out_root: str | None) -> str:
+    return out_root or work_dir(spark, name)
+
+
+def streaming_status_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_status_counts", out_root)
+    return streams.status_counts(spark, tables.table_path(root, "trials"), out)
+
+
+def streaming_completed_by_month(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_completed_by_month", out_root)
+    return streams.completed_by_month(spark, tables.table_path(root, "trials"), out)
+
+
+def streaming_dedup_records(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_dedup_records", out_root)
+    return streams.dedup_records(spark, tables.table_path(root, "trials"), out)
+
+
+def streaming_sponsor_first_seen(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_sponsor_first_seen", out_root)
+    return streams.sponsor_first_seen(spark, tables.table_path(root, "trials"), out)
+
+
+def streaming_late_records(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_late_records", out_root)
+    return streams.late_records(spark, tables.table_path(root, "trials"), out)
+
+
+def streaming_current_state_upsert(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_current_state_upsert", out_root)
+    return streams.current_state_upsert(spark, tables.table_path(root, "trials"), out)
+
+
+def streaming_daily_load_volume(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_daily_load_volume", out_root)
+    return streams.daily_load_volume(spark, tables.table_path(root, "trials"), out)
+
+
+def streaming_snapshot_counts_watermarked(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_snapshot_counts_watermarked", out_root)
+    return streams.snapshot_counts_watermarked(spark, tables.table_path(root, "trials"), out)
+
+
+def streaming_line_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_line_ingest", out_root)
+    records, _ = streams.line_ingest(spark, tables.table_path(root, "trial_lines"), out)
+    return records
