@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialwise.plans import completions, conditions, history, records, registry, report, sponsors
+from trialwise.plans import approx, completions, conditions, graphs, history, records, registry, report, sponsors
 from trialwise.session import work_dir
 from trialwise.sources import catalog, lines, penalties, store, tables
 from trialwise.streaming import jobs as streams
@@ -349,3 +349,23 @@ def streaming_line_ingest(spark: SparkSession, root: str, out_root: str | None =
     out = _stream_out(spark, "streaming_line_ingest", out_root)
     records, _ = streams.line_ingest(spark, tables.table_path(root, "trial_lines"), out)
     return records
+
+
+def sponsor_intervention_components(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return graphs.sponsor_intervention_components(tables.trials(spark, root), snapshot_year)
+
+
+def sponsor_condition_rank(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return graphs.sponsor_condition_rank(tables.trials(spark, root), snapshot_year)
+
+
+def approx_distinct_sponsors(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_sponsors(tables.trials(spark, root))
+
+
+def approx_condition_heavy_hitters(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return approx.approx_condition_heavy_hitters(tables.trials(spark, root), snapshot_year)
+
+
+def sampled_records_by_type(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return approx.sampled_records_by_type(tables.trials(spark, root), snapshot_year)
