@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialwise.plans import approx, completions, conditions, graphs, history, records, registry, report, sponsors
+from trialwise.models import forecast, names, risk, roots
 from trialwise.session import work_dir
 from trialwise.sources import catalog, lines, penalties, store, tables
 from trialwise.streaming import jobs as streams
@@ -369,3 +370,19 @@ def approx_condition_heavy_hitters(spark: SparkSession, root: str, snapshot_year
 
 def sampled_records_by_type(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
     return approx.sampled_records_by_type(tables.trials(spark, root), snapshot_year)
+
+
+def termination_risk_model(spark: SparkSession, root: str, feature_year: int = 2021, outcome_year: int = 2024) -> DataFrame:
+    return risk.termination_risk(tables.trials(spark, root), feature_year, outcome_year)
+
+
+def condition_root_classifier(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return roots.condition_root_classifier(tables.trials(spark, root), tables.mesh(spark, root), snapshot_year)
+
+
+def completion_volume_forecast(spark: SparkSession, root: str, base_year: int | None = None) -> DataFrame:
+    return forecast.completion_volume_forecast(tables.trials(spark, root), base_year)
+
+
+def sponsor_name_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return names.sponsor_name_resolution(tables.trials(spark, root), tables.pharma(spark, root))
