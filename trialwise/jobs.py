@@ -268,12 +268,17 @@ def ingest_penalty_amendments(spark: SparkSession, root: str, output_path: str |
     """Parse the amendment file and write the parsed records as a table."""
     path = output_path or f"{work_dir(spark, 'ingest_penalty_amendments')}/amendments"
     penalties.parse_penalty_lines(tables.penalty_lines(spark, root)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*penalties.INGESTED_COLUMNS)
 
 
-def apply_penalty_amendments(spark: SparkSession, root: str) -> DataFrame:
+def apply_penalty_amendments(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Apply the amendment file to a stored copy of the penalties table
+    (once; a rerun with the same file changes nothing) and return the
+    identifying columns of the merged table."""
     updates = penalties.parse_penalty_lines(tables.penalty_lines(spark, root))
-    return penalties.merge_penalties(tables.pharma(spark, root), updates)
+    target = table_root or work_dir(spark, "apply_penalty_amendments")
+    merged = penalties.apply_amendments(spark, tables.pharma(spark, root), updates, target)
+    return merged.select(*penalties.MERGED_COLUMNS)
 
 
 def register_snapshot_tables(

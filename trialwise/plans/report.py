@@ -63,3 +63,25 @@ def run_registry_report(
     for frame in written[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def _report_sql() -> str:
+    sqls = {
+        "study_count": registry.STUDY_COUNT_SQL,
+        "studies_by_type": registry.STUDIES_BY_TYPE_SQL,
+        "top_conditions": registry.TOP_CONDITIONS_SQL,
+        "top_condition_roots": registry.TOP_CONDITION_ROOTS_SQL,
+        "top_non_pharma_sponsors": registry.TOP_NON_PHARMA_SPONSORS_SQL,
+        "completed_by_month": registry.COMPLETED_BY_MONTH_SQL,
+        "top_offending_companies": registry.TOP_OFFENDING_COMPANIES_SQL,
+        "top_failed_sponsors": registry.TOP_FAILED_SPONSORS_SQL,
+        "top_interventions": registry.TOP_INTERVENTIONS_SQL,
+        "monthly_share": registry.MONTHLY_SHARE_SQL,
+        "monthly_series": registry.MONTHLY_SERIES_SQL,
+    }
+    parts = [f"SELECT '{name}' AS analysis, count(*) AS n_rows FROM ({sql})" for name, sql in sqls.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows each analysis of the report writes, for the default years.
+RUN_REGISTRY_REPORT_SQL = _report_sql()

@@ -73,3 +73,9 @@ def register_snapshot_tables(spark: SparkSession, trials: DataFrame, path: str,
     for year in years:
         named_view(published.where(F.col("snapshot_year") == year), snapshot_view_name(name, year))
     return published.groupBy("snapshot_year").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+REGISTER_SNAPSHOT_TABLES_SQL = """
+SELECT snapshot_year, count(*) AS n_rows FROM trials
+WHERE NOT coalesce(lower(id) = 'id', false) GROUP BY snapshot_year
+"""

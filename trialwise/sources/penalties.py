@@ -92,6 +92,77 @@ def merge_penalties(base: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def fingerprint(df: DataFrame, cols=PHARMA_COLUMNS) -> F.Column:
-    """An order-independent fingerprint of a set of rows (sum of row hashes)."""
-    return F.sum(F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in cols]).cast("decimal(38,0)"))
+INGESTED_COLUMNS = ("first_line_no", "company", "parent_company", "penalty_amount", "offense_group", "case_id", "description")
+MERGED_COLUMNS = ("company", "parent_company", "case_id", "penalty_amount", "offense_group", "penalty_year")
+
+
+def fingerprint(rows: DataFrame, cols=PHARMA_COLUMNS) -> str:
+    """An order-independent fingerprint of a set of rows (count and sum of
+    row hashes), used to recognise an amendment file applied before."""
+    h = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in cols]).cast("decimal(38,0)")
+    n, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(h), F.lit(0))).first()
+    return f"{n}-{total}"
+
+
+def apply_amendments(spark, base: DataFrame, updates: DataFrame, table_root: str) -> DataFrame:
+    """Apply an amendment file to a stored penalties table, once.
+
+    Step N of the table is the merge of the N-th distinct amendment file into
+    step N - 1 (step 0 merges into ``base``).  A ledger records the
+    fingerprint of each applied file; applying the same file again returns
+    the current table unchanged.  Every step is written once and kept.
+    """
+    from trialwise.sources.store import UnitFolders
+
+    ledger = UnitFolders(spark, f"{table_root}/ledger", "step")
+    data = UnitFolders(spark, f"{table_root}/data", "step")
+    schema = base.select(*PHARMA_COLUMNS).schema
+    applied = ledger.read_all("fingerprint string, step long").collect()
+    done = {r["fingerprint"]: r["step"] for r in applied}
+    fp = fingerprint(updates.select(*PHARMA_COLUMNS))
+    if fp in done:
+        return spark.read.schema(schema).parquet(dict(data.committed())[done[fp]])
+    step = len(done)
+    current = data.read_latest(schema, before=step) if step else base.select(*PHARMA_COLUMNS)
+    data.write(merge_penalties(current, updates), step)
+    ledger.write(spark.createDataFrame([(fp, step)], "fingerprint string, step long"), step)
+    return spark.read.schema(schema).parquet(dict(data.committed())[step])
+
+
+_TEXT = "string_agg(line, chr(10) ORDER BY line_no)"
+_FIELD_RE = '"([^"]|"")*"'
+_UNITS_SQL = f"""
+WITH b AS (SELECT line_no, line, length(line) - length(replace(line, '"', '')) AS q
+           FROM penalty_lines WHERE line_no <> 1),
+c AS (SELECT *, sum(q) OVER (ORDER BY line_no) - q AS before FROM b),
+d AS (SELECT *, CASE WHEN before % 2 = 0 THEN 1 ELSE 0 END AS start FROM c),
+e AS (SELECT *, sum(start) OVER (ORDER BY line_no) AS unit FROM d WHERE NOT (start = 1 AND line = '')),
+g AS (SELECT min(line_no) AS first_line_no, {_TEXT} AS text FROM e GROUP BY unit),
+v AS (SELECT first_line_no,
+             list_transform(regexp_extract_all(text, '"((?:[^"]|"")*)"', 1),
+                            lambda x: nullif(replace(x, '""', '"'), '')) AS f
+      FROM g WHERE regexp_full_match(text, '{_FIELD_RE}(,{_FIELD_RE}){{33}}'))"""
+
+_POS = {c: i + 1 for i, c in enumerate(PHARMA_COLUMNS)}
+
+INGEST_PENALTY_AMENDMENTS_SQL = (
+    _UNITS_SQL
+    + " SELECT first_line_no, "
+    + ", ".join(f"f[{_POS[c]}] AS {c}" for c in INGESTED_COLUMNS[1:])
+    + " FROM v"
+)
+
+APPLY_PENALTY_AMENDMENTS_SQL = (
+    _UNITS_SQL
+    + """,
+u AS (SELECT """
+    + ", ".join(f"f[{_POS[c]}] AS {c}" for c in PHARMA_COLUMNS)
+    + """ FROM v)
+SELECT """
+    + ", ".join(MERGED_COLUMNS)
+    + """ FROM pharma p
+WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.case_id IS NOT NULL AND u.company = p.company AND u.case_id = p.case_id)
+UNION ALL SELECT """
+    + ", ".join(MERGED_COLUMNS)
+    + " FROM u"
+)
