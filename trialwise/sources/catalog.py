@@ -39,6 +39,18 @@ def named_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(name)}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"].rstrip("/") if rows else None
+
+
+def _location_of(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(jpath).toUri()).rstrip("/")
+
+
 def snapshot_view_name(table: str, year: int) -> str:
     return f"{table}_{year}"
 
@@ -65,6 +77,8 @@ def register_snapshot_tables(spark: SparkSession, trials: DataFrame, path: str,
     name = _ident(table)
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet")
+    elif _location(spark, name) != _location_of(spark, path):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     published = spark.table(name)
