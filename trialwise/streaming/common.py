@@ -64,6 +64,11 @@ def update_sink(units: store.UnitFolders) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each batch's updated rows once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if units.is_committed(batch_id):
+            # A replayed batch still runs to the end, so the aggregation's
+            # state store commits this version; its rows are already stored.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         units.write(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     return write
