@@ -34,7 +34,7 @@ def sf01():
 @pytest.fixture(scope="session")
 def odd():
     """The small copy of the tables with nulls, repeats and repeated keys."""
-    return f"{os.path.dirname(DATA_DIR.rstrip('/'))}/odd" if not os.path.isdir(f"{DATA_DIR}/odd") else f"{DATA_DIR}/odd"
+    return f"{DATA_DIR}/odd"
 
 
 @pytest.fixture

@@ -96,3 +96,17 @@ def test_report_writes_each_analysis_and_overwrites(spark, sf001, scratch):
     assert set(first) == set(report.REPORT_ANALYSES) and first == second
     assert all(os.path.isdir(f"{out}/{name}") for name in report.REPORT_ANALYSES)
     assert first["study_count"] == 1 and first["monthly_series"] == 1
+
+
+def test_external_table_and_stacked_views(spark, sf001, scratch):
+    from trialwise.functions.text import split_literal
+    from trialwise.operators.joins import join_inner
+
+    path = f"{scratch}/mesh_copy"
+    tables.mesh(spark, sf001).write.parquet(path)
+    mesh = catalog.external_table(spark, "test_mesh", "term string, tree string", path)
+    assert mesh.count() == tables.mesh(spark, sf001).count()
+    items = tables.snapshot(tables.trials(spark, sf001), 2021).select(F.explode(split_literal("conditions")).alias("item"))
+    catalog.named_view(items, "test_items")
+    joined = catalog.named_view(join_inner(spark.table("test_items"), spark.table("test_mesh"), "item", "term"), "test_matches")
+    assert spark.sql("SELECT count(*) FROM test_matches").first()[0] == joined.count() > 0

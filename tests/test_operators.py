@@ -158,3 +158,32 @@ def test_header_rows_are_never_data(spark):
     trials = trials_frame(spark, rows)
     assert registry.count_studies(trials).first()[0] == 1
     assert records.preview_trials(trials).count() == 2
+
+
+def test_string_and_epoch_helpers(spark):
+    from trialwise.functions.dates import from_epoch, month_name, month_number, to_epoch
+    from trialwise.functions.text import str_concat, str_left, str_replace, str_substring, str_token
+
+    df = spark.createDataFrame([('"Acme","Labs"', "15-Mar-2021", "Mar 2021", None)], "q string, d string, c string, n string")
+    row = df.select(
+        str_replace("q", '"', ""),
+        str_token("q", ",", 1),
+        str_left("c", 3),
+        str_substring("c", 5, 8),
+        str_concat(F.lit("01-"), "c"),
+        str_concat(F.lit("01-"), "n"),
+        to_epoch("d", "dd-MMM-yyyy"),
+        from_epoch(F.lit(1615766400), "dd-MM-yyyy"),
+        month_number(F.lit("Mar")),
+        month_number(F.lit("mar")),
+        month_name(F.lit(12)),
+    ).first()
+    assert tuple(row) == ("Acme,Labs", '"Labs"', "Mar", "2021", "01-Mar 2021", None, 1615766400, "15-03-2021", 3, None, "Dec")
+
+
+def test_fields_by_position(spark):
+    from trialwise.schemas import TRIAL_LINES_SCHEMA
+    from trialwise.sources.lines import raw_line_fields
+
+    df = spark.createDataFrame([(1, "registry_2025.txt", 1, "a|b|c")], TRIAL_LINES_SCHEMA)
+    assert tuple(raw_line_fields(df, positions=(2, 0, 7), names=("x", "y", "z")).first()) == (1, "c", "a", None)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for broadcasting a lookup side.
-BROADCAST_MAX_ROWS = 2_000_000
+# Default row bound for broadcasting a lookup side (lookup rows are a few
+# short strings, so this keeps a broadcast in the tens of megabytes).
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

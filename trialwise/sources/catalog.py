@@ -59,8 +59,11 @@ def write_snapshots(trials: DataFrame, path: str) -> None:
     """Write data rows partitioned by snapshot year; years present in
     ``trials`` are replaced, other years stay."""
     rows = data_rows(trials).select(*RECORD_COLUMNS, "snapshot_year", "loaded_at")
+    # REBALANCE groups rows by year and lets adaptive execution split a large
+    # year into tasks of the advisory size, so files stay evenly sized
+    # whatever a year holds.
     (
-        rows.repartition("snapshot_year", (F.xxhash64(*RECORD_COLUMNS) % 16))
+        rows.hint("rebalance", "snapshot_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_year")
@@ -82,8 +85,8 @@ def register_snapshot_tables(spark: SparkSession, trials: DataFrame, path: str,
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     published = spark.table(name)
-    # One view per year: the year list is tiny and read from partition values.
-    years = [r[0] for r in published.select("snapshot_year").distinct().collect()]
+    # One view per year; the year list comes from partition metadata.
+    years = sorted(int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
     for year in years:
         named_view(published.where(F.col("snapshot_year") == year), snapshot_view_name(name, year))
     return published.groupBy("snapshot_year").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -113,7 +113,7 @@ def ingest_lines(lines: DataFrame, registry_path: str, quarantine_path: str) ->
         records = classified.where(F.col("kind") == "record").select(
             *record_columns(), snapshot_year_of("file_name").alias("snapshot_year"), "file_name", "line_no"
         )
-        records.write.mode("append").partitionBy("snapshot_year").parquet(registry_path)
+        records.hint("rebalance", "snapshot_year").write.mode("append").partitionBy("snapshot_year").parquet(registry_path)
         bad = classified.where(F.col("kind") == "quarantine").select(
             "line_id",
             "file_name",
