@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialwise.session import checkpoint_dir
+from trialwise.session import checkpoint_dir, work_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -19,6 +19,18 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> tuple[DataFrame, str]:
+    """Write ``df`` once as a table bucketed by ``keys`` in a new folder under
+    the checkpoint folder and read it back.  Joins on ``keys`` then reuse the
+    bucketing in every iteration instead of shuffling this side again.
+    Returns the table and its catalog name."""
+    spark = df.sparkSession
+    path = work_dir(spark, "graph-edges")
+    name = "trialwise_edges_" + path.rsplit("-", 1)[1]
+    df.write.bucketBy(buckets, *keys).option("path", path).format("parquet").saveAsTable(name)
+    return spark.table(name), name
+
+
 def bipartite_components(
     edges: DataFrame, left: str, right: str, max_iter: int = 100, checkpoint_every: int = 1
 ) -> DataFrame:
@@ -107,7 +119,10 @@ def weighted_pagerank(
     to_teleport = weighted.where(F.col("w_out").isNull()).select(*as_src(keys), *as_dst(z), F.lit(1.0).alias("p"))
     from_teleport = weighted.select(*as_src(z), *as_dst(keys), F.lit(1.0 / n).alias("p"))
     keep_teleport = weighted.limit(1).select(*as_src(z), *as_dst(z), F.lit(0.0).alias("p"))
-    trans = _cut(follow.unionByName(to_teleport).unionByName(from_teleport).unionByName(keep_teleport).repartition(*src))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    trans, trans_table = _bucketed(
+        follow.unionByName(to_teleport).unionByName(from_teleport).unionByName(keep_teleport), src, parts
+    )
 
     base = (1.0 - damping) / n
     is_teleport = F.col(key[0]) == _TELEPORT
@@ -117,8 +132,12 @@ def weighted_pagerank(
     ranks = _cut(ranks.unionByName(weighted.limit(1).select(*z, F.lit(0.0).alias("rank"))).repartition(*key))
 
     def step(r: DataFrame) -> DataFrame:
+        # The rank vector is the hash-join build side; the transition table
+        # is already partitioned by source, so it is neither shuffled nor
+        # sorted in any step.
+        incoming = r.select(*[F.col(k).alias(s) for k, s in zip(key, src)], "rank").hint("shuffle_hash")
         flow = (
-            trans.join(r.select(*[F.col(k).alias(s) for k, s in zip(key, src)], "rank"), src)
+            trans.join(incoming, src)
             .groupBy(*dst)
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
             .select(*[F.col(d).alias(k) for d, k in zip(dst, key)], "inflow")
@@ -141,4 +160,7 @@ def weighted_pagerank(
         ranks = current
         if delta is not None and delta < rel_tol:
             break
+    # The final ranks are checkpointed, so the edge table's catalog entry can
+    # go (an external table: its files stay in the run's folder).
+    edges.sparkSession.sql(f"DROP TABLE IF EXISTS {trans_table}")
     return ranks.where(~is_teleport).select(*key, "rank")
