@@ -105,29 +105,42 @@ def dedup_records(spark: SparkSession, source: str, out_root: str, max_files_per
 
     Records arrive in load order, so the first batch that holds a record
     also holds its earliest copy.  Each batch is reduced to distinct records
-    and anti-joined (NULL-safe) against records written by earlier batches,
-    restricted to the snapshot years present in the batch.
+    and anti-joined (NULL-safe) against records written by earlier batches.
+    Batch outputs are sorted by snapshot year, so Parquet row-group
+    statistics let the read of earlier batches skip other years: a batch
+    costs the history of its own years.
     """
     units = store.UnitFolders(spark, f"{out_root}/records", "batch")
     rows = read_parquet_stream(spark, source, TRIALS_SCHEMA, max_files_per_trigger)
+    schema = rows.where(F.lit(False)).groupBy(*_RECORD_KEY).agg(F.min("loaded_at").alias("loaded_at")).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if units.is_committed(batch_id):
             return
         firsts = batch.where(not_header("id")).groupBy(*_RECORD_KEY).agg(F.min("loaded_at").alias("loaded_at"))
-        schema = firsts.schema
+        firsts = firsts.persist()
         earlier = [p for n, p in units.committed() if n < batch_id]
         if earlier:
-            seen = spark.read.schema(schema).parquet(*earlier).select(*_RECORD_KEY)
-            years = firsts.select("snapshot_year").distinct()
-            seen = seen.join(broadcast_if_small(years), "snapshot_year", "left_semi")
+            # The year list of one batch is tiny; it becomes a partition filter.
+            years = [r[0] for r in firsts.select("snapshot_year").distinct().collect()]
+            seen = (
+                spark.read.schema(schema)
+                .parquet(*earlier)
+                .where(F.col("snapshot_year").isin(years))
+                .select(*_RECORD_KEY)
+            )
             cond = [firsts[c].eqNullSafe(seen[c]) for c in _RECORD_KEY]
-            firsts = firsts.join(seen, cond, "left_anti")
-        units.write(firsts, batch_id)
+            fresh = firsts.join(seen, cond, "left_anti")
+        else:
+            fresh = firsts
+        units.write(fresh.sortWithinPartitions("snapshot_year"), batch_id)
+        firsts.unpersist()
 
     run_until_caught_up(rows.writeStream.foreachBatch(write), f"{out_root}/_checkpoint")
-    schema = rows.where(F.lit(False)).groupBy(*_RECORD_KEY).agg(F.min("loaded_at").alias("loaded_at")).schema
-    return units.read_all(schema)
+    paths = [p for _, p in units.committed()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def late_records(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
