@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialwise.functions.dates import first_of_month, is_month_text, month_index, month_name
+from trialwise.functions.dates import is_month_text, month_index
 from trialwise.operators.records import record_per_snapshot
 from trialwise.plans.history import study_rows
 from trialwise.models.risk import ONGOING
@@ -73,4 +73,3 @@ def completion_volume_forecast(trials: DataFrame, base_year: int | None = None)
     return out.withColumn("forecast", F.col("anticipated") * F.col("ratio")).orderBy("month_no")
 
 
-__all__ = ["anticipated_and_actual", "completion_volume_forecast", "first_of_month", "month_name"]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialwise.functions.dates import (
-    MONTH_ABBREVIATIONS,
     calendar_rank,
     is_month_text,
     month_name,
@@ -112,11 +111,3 @@ WHERE snapshot_year = 2021 AND {_DATA} AND status = 'Completed' AND regexp_full_
 GROUP BY 1, 2, 3 ORDER BY 1, 2
 """
 
-__all__ = [
-    "MONTH_ABBREVIATIONS",
-    "bad_completion_values",
-    "completed_by_month_all_years",
-    "completed_by_month_text_match",
-    "completion_epoch_dates",
-    "start_month_totals",
-]

@@ -20,7 +20,6 @@ from trialwise.schemas import RECORD_COLUMNS, TRIAL_LINES_SCHEMA, TRIALS_SCHEMA
 from trialwise.sources import store
 from trialwise.sources.lines import classify_lines, record_columns, snapshot_year_of
 from trialwise.streaming.common import (
-    batch_schema,
     read_parquet_stream,
     run_until_caught_up,
     run_update_aggregation,
