@@ -92,6 +92,21 @@ def test_root_classifier_resolves_spelling_variants(spark, sf001):
     assert other["method"] == "text_model" and other["predicted_root"] is not None
 
 
+def test_root_classifier_rejoins_torn_names(spark):
+    # Made-up hierarchy with a comma in a term, and records whose comma
+    # split tears that term apart.
+    mesh = spark.createDataFrame(
+        [("Carcinoma, Renal Cell", "C04.100"), ("Asthma", "C08.200")], "term string, tree string"
+    )
+    trials = spark.createDataFrame(
+        [("T1", "Asthma,Carcinoma, Renal Cell", 2021), ("T2", "carcinoma, renal cell", 2021)],
+        "id string, conditions string, snapshot_year int",
+    )
+    got = {r["condition"]: r for r in roots.condition_root_classifier(trials, mesh).collect()}
+    for piece in ("Carcinoma", " Renal Cell", "carcinoma", " renal cell"):
+        assert got[piece]["method"] == "rejoined_name" and got[piece]["predicted_root"] == "C04"
+
+
 def test_root_classifier_held_out_accuracy_is_measurable(spark, sf01):
     pairs = roots.term_roots(tables.mesh(spark, sf01)).distinct()
     train, test = pairs.randomSplit([0.8, 0.2], seed=3)

@@ -1,10 +1,14 @@
 """Hierarchy roots for condition items that match no term exactly.
 
-Most unmatched items are spelling variants of known terms (letter case,
-surrounding spaces), so an item is first matched on its normalized name
-(trimmed, lower-cased) and takes that term's most common root.  Items still
-unknown get a root from a text classifier trained on the hierarchy itself:
-word tokens and character trigrams, hashed, into multinomial Naive Bayes.
+Most unmatched items are either spelling variants of known terms (letter
+case, surrounding spaces) or pieces of a term whose name contains a comma
+and was torn apart by the comma split.  An item is first matched on its
+normalized name (trimmed, lower-cased) and takes that term's most common
+root.  Next, adjacent items of each record are joined back with their comma;
+when the joined text names a term, both pieces vote for that term's root.
+Items still unknown get a root from a text classifier trained on the
+hierarchy itself: word tokens and character trigrams, hashed, into
+multinomial Naive Bayes.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialwise.functions.text import name_key
+from trialwise.functions.text import name_key, split_literal
 from trialwise.operators.joins import broadcast_if_small
 from trialwise.operators.lists import item_counts
 from trialwise.operators.records import pick_one
@@ -36,6 +40,29 @@ def key_roots(mesh: DataFrame, root_len: int = 3) -> DataFrame:
     return pick_one(counted, ["key"], [F.col("codes").desc(), F.col("root").asc()]).select("key", "root")
 
 
+def rejoined_piece_roots(trials: DataFrame, mesh: DataFrame, snapshot_year: int = 2021) -> DataFrame:
+    """(piece, root, votes, mentions): roots voted for by list items that,
+    joined with their neighbour and a comma, name a hierarchy term."""
+    lists = snapshot(trials, snapshot_year).select(split_literal("conditions", ",").alias("items"))
+    lists = lists.where(F.size("items") >= 2)
+    adjacent = lists.select(
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.size("items") - 1),
+                lambda i: F.struct(F.element_at("items", i).alias("a"), F.element_at("items", i + 1).alias("b")),
+            )
+        ).alias("p")
+    ).select("p.a", "p.b")
+    pairs = adjacent.groupBy("a", "b").agg(F.count(F.lit(1)).alias("votes"))
+    torn_keys = key_roots(mesh).where(F.col("key").contains(","))
+    matched = pairs.join(
+        broadcast_if_small(torn_keys), name_key(F.concat(F.col("a"), F.lit(","), F.col("b"))) == F.col("key")
+    )
+    pieces = matched.select(F.explode(F.array("a", "b")).alias("piece"), "root", "votes")
+    per_root = pieces.groupBy("piece", "root").agg(F.sum("votes").alias("votes"))
+    return pick_one(per_root, ["piece"], [F.col("votes").desc(), F.col("root").asc()])
+
+
 def _text_features(col: str) -> list:
     return [
         RegexTokenizer(inputCol=col, outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
@@ -67,7 +94,14 @@ def condition_root_classifier(trials: DataFrame, mesh: DataFrame, snapshot_year:
         "condition", "n", F.col("root").alias("predicted_root"), F.lit("normalized_name").alias("method"),
         F.lit(1.0).alias("confidence"),
     )
-    rest = keyed.where(F.col("root").isNull()).select("condition", "n")
+    pending = keyed.where(F.col("root").isNull()).select("condition", "n")
+    votes = rejoined_piece_roots(trials, mesh, snapshot_year)
+    voted = pending.join(votes, pending["condition"] == votes["piece"], "left")
+    by_rejoin = voted.where(F.col("root").isNotNull()).select(
+        "condition", "n", F.col("root").alias("predicted_root"), F.lit("rejoined_name").alias("method"),
+        F.least(F.col("votes") / F.col("n"), F.lit(1.0)).alias("confidence"),
+    )
+    rest = voted.where(F.col("root").isNull()).select("condition", "n")
     model = fit_root_classifier(term_roots(mesh).distinct())
     predicted = model.transform(rest.withColumnRenamed("condition", "term")).select(
         F.col("term").alias("condition"),
@@ -76,4 +110,4 @@ def condition_root_classifier(trials: DataFrame, mesh: DataFrame, snapshot_year:
         F.lit("text_model").alias("method"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
-    return by_name.unionByName(predicted)
+    return by_name.unionByName(by_rejoin).unionByName(predicted)
