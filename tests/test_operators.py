@@ -187,3 +187,15 @@ def test_fields_by_position(spark):
 
     df = spark.createDataFrame([(1, "registry_2025.txt", 1, "a|b|c")], TRIAL_LINES_SCHEMA)
     assert tuple(raw_line_fields(df, positions=(2, 0, 7), names=("x", "y", "z")).first()) == (1, "c", "a", None)
+
+
+def test_broadcast_only_when_bounded(spark, sf001):
+    from trialwise.operators.joins import broadcast_if_small, estimated_bytes
+
+    mesh = tables.mesh(spark, sf001)
+    assert estimated_bytes(mesh) is not None
+    small = broadcast_if_small(mesh)
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    big = spark.range(0, 50)
+    kept = broadcast_if_small(big, max_rows=10, max_bytes=1)
+    assert "broadcast" not in kept._jdf.queryExecution().analyzed().toString().lower()

@@ -11,17 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for broadcasting a lookup side (lookup rows are a few
-# short strings, so this keeps a broadcast in the tens of megabytes).
+# Default bounds for broadcasting a lookup side (lookup rows are a few short
+# strings, so a million rows keeps a broadcast in the tens of megabytes).
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
+# In-memory rows take several times their compressed size on disk.
+_EXPANSION = 8
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (an upper bound for scans,
+    projections and aggregations of files), or None when unknown."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return None
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the bound fails.
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Hint a broadcast only when ``df`` is provably small.
+
+    First the optimizer's size estimate is checked (no job runs); when that
+    cannot decide, rows are counted, reading at most ``max_rows + 1`` of them,
+    so the check stays cheap even when the bound fails.  Otherwise the planner
+    keeps a shuffle join.
     """
+    size = estimated_bytes(df)
+    if size is not None and size * _EXPANSION <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
