@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import duck
 from trialwise import jobs
-from trialwise.plans import completions, conditions, history, records, registry, report, sponsors
+from trialwise.plans import completions, conditions, history, records, registry, report, sponsors, trends
 from trialwise.sources import catalog, lines, penalties
 from trialwise.streaming import jobs as streams
 
@@ -77,6 +77,9 @@ CASES = {
     "streaming_current_state_upsert": history.CURRENT_STUDY_STATE_SQL,
     "streaming_daily_load_volume": streams.STREAMING_DAILY_LOAD_VOLUME_SQL,
     "streaming_line_ingest": lines.INGEST_SNAPSHOT_LINES_SQL,
+    "condition_root_trend": trends.CONDITION_ROOT_TREND_SQL,
+    "stop_rate_by_root": trends.STOP_RATE_BY_ROOT_SQL,
+    "sponsor_penalty_exposure": trends.SPONSOR_PENALTY_EXPOSURE_SQL,
 }
 
 # Analyses whose row order is part of the result.

@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialwise.plans import approx, completions, conditions, graphs, history, records, registry, report, sponsors
+from trialwise.plans import (
+    approx,
+    completions,
+    conditions,
+    graphs,
+    history,
+    records,
+    registry,
+    report,
+    sponsors,
+    trends,
+)
 from trialwise.models import forecast, names, risk, roots
 from trialwise.session import work_dir
 from trialwise.sources import catalog, lines, penalties, store, tables
@@ -391,3 +402,15 @@ def completion_volume_forecast(spark: SparkSession, root: str, base_year: int |
 
 def sponsor_name_resolution(spark: SparkSession, root: str) -> DataFrame:
     return names.sponsor_name_resolution(tables.trials(spark, root), tables.pharma(spark, root))
+
+
+def condition_root_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.condition_root_trend(tables.trials(spark, root), tables.mesh(spark, root))
+
+
+def stop_rate_by_root(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return trends.stop_rate_by_root(tables.trials(spark, root), tables.mesh(spark, root), snapshot_year)
+
+
+def sponsor_penalty_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return trends.sponsor_penalty_exposure(tables.trials(spark, root), tables.pharma(spark, root))
