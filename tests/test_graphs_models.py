@@ -132,3 +132,16 @@ def test_name_clusters_join_spelling_variants(spark):
     got = {r["name"]: r["cluster_key"] for r in names.sponsor_name_resolution(trials, pharma).collect()}
     assert got["Hôpital Zan"] == got["hopital zan"] == "hopital zan"
     assert got["Acme Labs, Inc."] == got["ACME LABS"] == got["Acme Labs LLC"] == got["Acme Labs Inc"] == "acme labs"
+
+
+def test_forecast_beats_anticipated_counts_on_held_out_years(spark, sf01):
+    trials = tables.trials(spark, sf01)
+    history = {(r[0], r[1]): (r[2], r[3] or 0) for r in forecast.anticipated_and_actual(trials).collect()}
+    model_error = naive_error = 0.0
+    for base in (2022, 2023):
+        predicted = {r["month_no"]: r["forecast"] for r in forecast.completion_volume_forecast(trials, base).collect()}
+        for month in range(1, 13):
+            anticipated, actual = history.get((base, month), (0, 0))
+            model_error += abs(predicted[month] - actual)
+            naive_error += abs(anticipated - actual)
+    assert model_error < naive_error
