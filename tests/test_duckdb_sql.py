@@ -1,4 +1,4 @@
-"""Every analysis with reference SQL returns the same rows as DuckDB running
+"""Every analysis with DuckDB SQL returns the same rows as DuckDB running
 that SQL over the same tables (order-insensitive; order is tested below
 for the analyses whose row order is part of the result)."""
 
@@ -114,7 +114,7 @@ def cons(sf01, odd):
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, cons, name, tables):
+def test_matches_duckdb_sql(spark, cons, name, tables):
     root, con = cons[tables]
     got = [tuple(norm(x) for x in r) for r in getattr(jobs, name)(spark, root).collect()]
     want = [tuple(norm(x) for x in r) for r in con.execute(CASES[name]).fetchall()]

@@ -26,7 +26,7 @@ from trialwise.sources.tables import snapshot
 STOPPED_STATUSES = ("Withdrawn", "Terminated")
 HEALTHCARE_OFFENSES = "healthcare-related offenses"
 
-# Header filter and strict month test shared by the reference SQL below.
+# Header filter and strict month test shared by the DuckDB SQL below.
 _DATA = "NOT coalesce(lower(id) = 'id', false)"
 _MONTH_OK = "regexp_full_match(completion, '(?i)(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) [0-9]{4}')"
 _MONTHS_LOWER = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"

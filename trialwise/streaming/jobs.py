@@ -247,7 +247,7 @@ def line_ingest(
     return records, quarantine
 
 
-# Reference SQL: each stream's final table equals a batch query at rest.
+# DuckDB SQL: each stream's final table equals a batch query at rest.
 _DATA = "NOT coalesce(lower(id) = 'id', false)"
 _LOWER = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
 _TITLE = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
