@@ -199,3 +199,13 @@ def test_broadcast_only_when_bounded(spark, sf001):
     big = spark.range(0, 50)
     kept = broadcast_if_small(big, max_rows=10, max_bytes=1)
     assert "broadcast" not in kept._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_cluster_settings_scale_with_input():
+    from trialwise.session import cluster_settings
+
+    small = cluster_settings(10 << 30, executor_cores=64)
+    large = cluster_settings(100 << 40, executor_cores=4000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert large["spark.sql.adaptive.enabled"] == "true"

@@ -28,6 +28,37 @@ def local_session(app: str = "trialwise", cores: str = "*", partitions: int = 8)
     )
 
 
+def cluster_settings(input_bytes: int, executor_cores: int = 1000 * 4) -> dict[str, str]:
+    """Shuffle and scan settings for a cluster reading ``input_bytes``.
+
+    Scan splits of 256 MB keep a task's input well inside executor memory.
+    The initial shuffle width allows about 128 MB of shuffled data per
+    partition even if a stage shuffles its whole input (and at least two
+    waves of tasks); adaptive execution then coalesces small partitions to
+    the 256 MB advisory size and splits skewed ones.
+    """
+    mb = 1 << 20
+    width = max(2 * executor_cores, input_bytes // (128 * mb))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * mb),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 * mb),
+        "spark.sql.autoBroadcastJoinThreshold": str(32 * mb),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set SQL options on a running session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
