@@ -207,5 +207,6 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 << 30, executor_cores=64)
     large = cluster_settings(100 << 40, executor_cores=4000)
     assert int(small["spark.sql.shuffle.partitions"]) == 128
-    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert int(large["spark.sql.shuffle.partitions"]) == 25_600
+    assert int(cluster_settings(1 << 50)["spark.sql.shuffle.partitions"]) == 50_000
     assert large["spark.sql.adaptive.enabled"] == "true"

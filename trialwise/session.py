@@ -31,14 +31,15 @@ def local_session(app: str = "trialwise", cores: str = "*", partitions: int = 8)
 def cluster_settings(input_bytes: int, executor_cores: int = 1000 * 4) -> dict[str, str]:
     """Shuffle and scan settings for a cluster reading ``input_bytes``.
 
-    Scan splits of 256 MB keep a task's input well inside executor memory.
-    The initial shuffle width allows about 128 MB of shuffled data per
-    partition even if a stage shuffles its whole input (and at least two
-    waves of tasks); adaptive execution then coalesces small partitions to
-    the 256 MB advisory size and splits skewed ones.
+    Scan splits of 512 MB keep a task's input inside executor memory while
+    keeping the number of map tasks (and shuffle blocks) moderate.  The
+    initial shuffle width is one partition per 4 GB of input, at least two
+    waves of tasks and at most 50,000: the analyses aggregate map-side, so
+    shuffles carry far less than their input, and adaptive execution
+    coalesces partitions to the 256 MB advisory size and splits skewed ones.
     """
     mb = 1 << 20
-    width = max(2 * executor_cores, input_bytes // (128 * mb))
+    width = min(50_000, max(2 * executor_cores, input_bytes // (4096 * mb)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -47,7 +48,7 @@ def cluster_settings(input_bytes: int, executor_cores: int = 1000 * 4) -> dict[s
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * mb),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-        "spark.sql.files.maxPartitionBytes": str(256 * mb),
+        "spark.sql.files.maxPartitionBytes": str(512 * mb),
         "spark.sql.autoBroadcastJoinThreshold": str(32 * mb),
         "spark.sql.session.timeZone": "UTC",
     }
