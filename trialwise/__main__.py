@@ -11,7 +11,7 @@ import argparse
 import inspect
 
 from trialwise import jobs
-from trialwise.session import local_session
+from trialwise.session import apply_settings, cluster_settings, local_session
 
 
 def main() -> None:
@@ -24,12 +24,20 @@ def main() -> None:
     parser.add_argument("--output-root", help="output folder for jobs that write several results")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--master", default=None, help="local[*] when no cluster master is configured")
+    parser.add_argument("--master", default=None, help="'local' for a local session; otherwise the configured cluster")
+    parser.add_argument("--executor-cores", type=int, default=None,
+                        help="total executor cores; sizes shuffles from the input size when given")
     args = parser.parse_args()
 
     from pyspark.sql import SparkSession
 
     spark = local_session() if args.master == "local" else SparkSession.builder.getOrCreate()
+    if args.executor_cores:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(args.tables_root)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        size = fs.getContentSummary(path).getLength()
+        apply_settings(spark, cluster_settings(size, args.executor_cores))
     fn = getattr(jobs, args.analysis)
     params = inspect.signature(fn).parameters
     kwargs = {}
