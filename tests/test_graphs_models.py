@@ -145,3 +145,8 @@ def test_forecast_beats_anticipated_counts_on_held_out_years(spark, sf01):
             model_error += abs(predicted[month] - actual)
             naive_error += abs(anticipated - actual)
     assert model_error < naive_error
+
+
+def test_stop_risk_handles_missing_statuses(spark, odd):
+    scored = risk.termination_risk(tables.trials(spark, odd))
+    assert scored.where(F.col("label").isNull() | F.col("p_stop").isNull()).count() == 0

@@ -78,7 +78,7 @@ def labelled_pairs(trials: DataFrame, feature_year: int, horizon: int) -> DataFr
     recs = record_per_snapshot(study_rows(trials), cluster_by_id=True)
     feats = _features(recs, feature_year)
     outcome = recs.where(F.col("snapshot_year") == feature_year + horizon).select(
-        "id", F.col("status").isin(*STOPPED_STATUSES).cast("int").alias("label")
+        "id", F.coalesce(F.col("status").isin(*STOPPED_STATUSES), F.lit(False)).cast("int").alias("label")
     )
     return feats.join(outcome, "id")
 
