@@ -79,8 +79,12 @@ def test_stream_survives_restart_and_replay(spark, odd, scratch, name, arrival):
 
 def test_watermarked_counts_within_bounds(spark, odd, scratch):
     src, out = f"{scratch}/arrivals", f"{scratch}/out"
-    deliver(f"{odd}/trials.parquet", src, 0, CHUNKS, [("loaded_at", "ascending")])
-    got = dict(rows(streams.snapshot_counts_watermarked(spark, src, out, max_files_per_trigger=1)))
+    deliver(f"{odd}/trials.parquet", src, 0, 3, [("loaded_at", "ascending")])
+    streams.snapshot_counts_watermarked(spark, src, out, max_files_per_trigger=1)
+    deliver(f"{odd}/trials.parquet", src, 3, CHUNKS, [("loaded_at", "ascending")])
+    result = rows(streams.snapshot_counts_watermarked(spark, src, out, max_files_per_trigger=1))
+    assert len({y for y, _ in result}) == len(result)
+    got = dict(result)
     bounds = duck(odd).execute(
         """WITH t AS (SELECT snapshot_year, min(loaded_at) AS first FROM trials GROUP BY 1)
            SELECT r.snapshot_year, count(*) FILTER (WHERE n.first IS NULL OR r.loaded_at <= n.first), count(*)

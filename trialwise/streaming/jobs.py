@@ -83,16 +83,36 @@ def snapshot_counts_watermarked(
     spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None, lateness: str = "180 days"
 ) -> DataFrame:
     """Rows per snapshot year with event time 31 December of that year and a
-    watermark ``lateness`` behind the newest event time: once it passes a
-    year, that year's count is final and later rows of it are dropped."""
+    watermark ``lateness`` behind the newest event time.
+
+    The aggregation runs in append mode, so each year's count is written to
+    the output exactly once, when the watermark passes the year and the count
+    is final; later rows of that year are dropped.  Years still open when the
+    input is exhausted are read from the query's state store (Spark's state
+    data source), so the returned table has every year: final ones from the
+    output, open ones with their count so far.
+    """
     rows = read_parquet_stream(spark, source, TRIALS_SCHEMA, max_files_per_trigger)
     timed = rows.withColumn(
         "event_time",
         F.make_timestamp(F.col("snapshot_year"), F.lit(12), F.lit(31), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
     ).withWatermark("event_time", lateness)
     counts = timed.groupBy("event_time", "snapshot_year").agg(F.count(F.lit(1)).alias("n_counted"))
-    final = run_update_aggregation(spark, counts, ["event_time", "snapshot_year"], out_root)
-    return final.select("snapshot_year", "n_counted")
+    final_path, checkpoint = f"{out_root}/final", f"{out_root}/_checkpoint"
+    writer = counts.writeStream.outputMode("append").format("parquet").option("path", final_path)
+    run_until_caught_up(writer, checkpoint)
+    empty = spark.createDataFrame([], "snapshot_year int, n_counted bigint")
+    final = (
+        spark.read.parquet(final_path).select("snapshot_year", "n_counted")
+        if store.exists(spark, f"{final_path}/_spark_metadata")
+        else empty
+    )
+    if not store.exists(spark, f"{checkpoint}/state"):
+        return final
+    pending = spark.read.format("statestore").load(checkpoint).select(
+        F.col("key.snapshot_year").alias("snapshot_year"), F.col("value.count").alias("n_counted")
+    )
+    return final.unionByName(pending.join(final.select("snapshot_year"), "snapshot_year", "left_anti"))
 
 
 _RECORD_KEY = ["snapshot_year", *RECORD_COLUMNS]
