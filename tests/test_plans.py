@@ -54,6 +54,7 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
-def test_history_shuffles_by_id_once(spark, sf001):
-    p = plan(jobs.snapshot_diff(spark, sf001))
+@pytest.mark.parametrize("name", ["snapshot_diff", "new_studies_per_snapshot", "status_transitions", "completion_slippage"])
+def test_history_shuffles_by_id_once(spark, sf001, name):
+    p = plan(getattr(jobs, name)(spark, sf001))
     assert p.count("Exchange hashpartitioning(id") == 1

@@ -159,26 +159,40 @@ SELECT to_year, from_status, to_status, count(*) AS n FROM s WHERE from_year = t
 
 
 def new_studies_per_snapshot(trials: DataFrame) -> DataFrame:
-    """Per snapshot year: ids present, ids first seen, ids gone since Y-1."""
-    present = study_rows(trials).select("id", "snapshot_year").distinct()
-    w = Window.partitionBy("id").orderBy("snapshot_year")
+    """Per snapshot year: ids present, ids first seen, ids gone since Y-1.
+
+    Rows are clustered by id once; per (id, year) one window pass finds the
+    id's first year and its next year present.  Each pair then contributes
+    to its own year (present, new) and, when the id is missing the following
+    year, a 'gone' count to that year; one aggregation by year sums them.
+    """
+    present = study_rows(trials).select("id", "snapshot_year").repartition("id").distinct()
+    by_id = Window.partitionBy("id")
     marked = present.select(
         "snapshot_year",
-        (F.col("snapshot_year") == F.min("snapshot_year").over(Window.partitionBy("id"))).alias("is_new"),
-        F.lead("snapshot_year").over(w).alias("next_year"),
-    )
-    per_year = marked.groupBy("snapshot_year").agg(
-        F.count(F.lit(1)).alias("n_ids"), F.count_if("is_new").alias("n_new")
+        (F.col("snapshot_year") == F.min("snapshot_year").over(by_id)).cast("long").alias("is_new"),
+        F.lead("snapshot_year").over(by_id.orderBy("snapshot_year")).alias("next_year"),
     )
-    gone = (
-        marked.where(F.col("next_year").isNull() | (F.col("next_year") != F.col("snapshot_year") + 1))
-        .groupBy((F.col("snapshot_year") + 1).alias("snapshot_year"))
-        .agg(F.count(F.lit(1)).alias("gone"))
+    gone_next = F.col("next_year").isNull() | (F.col("next_year") != F.col("snapshot_year") + 1)
+    parts = marked.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("snapshot_year").alias("y"), F.lit(1).cast("long").alias("ids"),
+                         F.col("is_new").alias("new"), F.lit(0).cast("long").alias("gone")),
+                F.struct((F.col("snapshot_year") + 1).alias("y"), F.lit(0).cast("long").alias("ids"),
+                         F.lit(0).cast("long").alias("new"), gone_next.cast("long").alias("gone")),
+            )
+        ).alias("p")
+    ).select("p.*")
+    per_year = parts.groupBy(F.col("y").alias("snapshot_year")).agg(
+        F.sum("ids").alias("n_ids"), F.sum("new").alias("n_new"), F.sum("gone").alias("gone")
     )
-    prev = per_year.select((F.col("snapshot_year") + 1).alias("snapshot_year"), F.lit(True).alias("has_prev"))
-    out = per_year.join(gone, "snapshot_year", "left").join(prev, "snapshot_year", "left")
-    n_gone = F.when(F.col("has_prev"), F.coalesce(F.col("gone"), F.lit(0)))
-    return out.select("snapshot_year", "n_ids", "n_new", n_gone.cast("long").alias("n_gone")).orderBy("snapshot_year")
+    years = per_year.where(F.col("n_ids") > 0)
+    # One row per snapshot year: ordering that handful of rows in one window
+    # is bounded by the number of years, not by the data.
+    previous = F.lag("snapshot_year").over(Window.orderBy("snapshot_year"))
+    n_gone = F.when(previous == F.col("snapshot_year") - 1, F.col("gone"))
+    return years.select("snapshot_year", "n_ids", "n_new", n_gone.alias("n_gone")).orderBy("snapshot_year")
 
 
 NEW_STUDIES_PER_SNAPSHOT_SQL = """
