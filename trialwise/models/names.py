@@ -4,16 +4,15 @@ Names from every snapshot's sponsors and from the penalties table's
 companies and parent companies are reduced to a key: accents folded,
 lower-cased, punctuation removed, legal-form words dropped and spaces
 collapsed.  Spellings sharing a key form one cluster, named by its most
-frequent spelling.  Grouping by key is a single shuffle, so a huge cluster
-costs one partial aggregate per task, never a pairwise comparison.
+frequent spelling.  Clusters are formed by one shuffle on the key and window
+functions over it, never by comparing spellings pairwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialwise.operators.records import pick_one
 from trialwise.sources.tables import data_rows
 
 # Plain Latin letters and the accented lower-case letters folded into them.
@@ -65,9 +64,13 @@ def sponsor_name_resolution(trials: DataFrame, pharma: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_penalty_rows"), F.lit(0)).alias("n_penalty_rows"),
     ).withColumn("cluster_key", F.coalesce(organisation_key("name"), F.col("name")))
     weight = F.col("n_trials") + F.col("n_penalty_rows")
-    canonical = pick_one(names.withColumn("w", weight), ["cluster_key"], [F.col("w").desc(), F.col("name").asc()])
-    sizes = names.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("cluster_size"))
-    heads = canonical.select("cluster_key", F.col("name").alias("canonical_name")).join(sizes, "cluster_key")
-    return names.join(heads, "cluster_key").select(
-        "name", "n_trials", "n_penalty_rows", "cluster_key", "canonical_name", "cluster_size"
+    cluster = Window.partitionBy("cluster_key")
+    ranked = cluster.orderBy(weight.desc(), F.col("name").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    return names.select(
+        "name",
+        "n_trials",
+        "n_penalty_rows",
+        "cluster_key",
+        F.first("name").over(ranked).alias("canonical_name"),
+        F.count(F.lit(1)).over(cluster).alias("cluster_size"),
     )

@@ -133,36 +133,40 @@ VALIDATION_RULES = (
 def validate_snapshot_records(trials: DataFrame) -> DataFrame:
     """Rule violations per snapshot year, one row per (year, rule), 0 when clean.
 
-    Row-level rules are conditional counts in one aggregation.  The record
-    rules group the data rows by the nine text columns once; repeated records
-    and conflicting ids are both read from that grouping (Spark reuses the
-    shuffle).
+    Every rule is a function of a row's nine text columns, so the table is
+    scanned once and grouped by (year, header flag, record) with a copy
+    count (map-side combining absorbs repeats); the rules are then sums over
+    those groups, per (year, id) for the id rules and per year at the end.
     """
-    header = is_header("id")
-    data = ~header
+    grouped = trials.groupBy("snapshot_year", is_header("id").alias("hdr"), *RECORD_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    data = ~F.col("hdr")
+    copies = F.col("copies")
     completion = F.col("completion")
-    simple = trials.groupBy("snapshot_year").agg(
-        F.count_if(header).alias("header_row"),
-        F.count_if(data & F.col("id").isNull()).alias("null_id"),
-        F.count_if(data & F.col("sponsor").isNull()).alias("null_sponsor"),
-        F.count_if(data & completion.isNotNull() & ~is_month_text(completion)).alias("bad_completion"),
-        F.count_if(data & F.array_contains(split_literal("conditions", ","), "")).alias("empty_condition_item"),
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, copies).otherwise(0))
+
+    per_id = grouped.groupBy("snapshot_year", "id", "hdr").agg(
+        rows_where(F.col("hdr")).alias("header_row"),
+        rows_where(data & F.col("id").isNull()).alias("null_id"),
+        rows_where(data & F.col("sponsor").isNull()).alias("null_sponsor"),
+        F.sum(F.when(data, copies - 1).otherwise(0)).alias("repeated_record"),
+        rows_where(data & completion.isNotNull() & ~is_month_text(completion)).alias("bad_completion"),
+        rows_where(data & F.coalesce(F.array_contains(split_literal("conditions", ","), ""), F.lit(False))).alias(
+            "empty_condition_item"
+        ),
+        F.count_if(data).alias("versions"),
     )
-    recs = data_rows(trials).groupBy("snapshot_year", *RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    repeated = recs.groupBy("snapshot_year").agg(F.sum(F.col("copies") - 1).alias("repeated_record"))
-    conflicting = (
-        recs.where(F.col("id").isNotNull())
-        .groupBy("snapshot_year", "id")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .where(F.col("versions") >= 2)
-        .groupBy("snapshot_year")
-        .agg(F.count(F.lit(1)).alias("conflicting_id"))
+    conflicting = data & F.col("id").isNotNull() & (F.col("versions") >= 2)
+    per_year = per_id.groupBy("snapshot_year").agg(
+        *[F.sum(r).cast("long").alias(r) for r in VALIDATION_RULES if r != "conflicting_id"],
+        F.count_if(conflicting).alias("conflicting_id"),
     )
-    wide = simple.join(repeated, "snapshot_year", "left").join(conflicting, "snapshot_year", "left")
-    wide = wide.select(
-        "snapshot_year", *[F.coalesce(F.col(r), F.lit(0)).cast("long").alias(r) for r in VALIDATION_RULES]
+    return per_year.select("snapshot_year", *VALIDATION_RULES).unpivot(
+        "snapshot_year", list(VALIDATION_RULES), "rule", "n"
     )
-    return wide.unpivot("snapshot_year", list(VALIDATION_RULES), "rule", "n")
 
 
 VALIDATE_SNAPSHOT_RECORDS_SQL = f"""

@@ -47,21 +47,19 @@ def stop_rate_by_root(trials: DataFrame, mesh: DataFrame, snapshot_year: int = 2
     """Per hierarchy root: records of a snapshot that mention a condition
     under it (each record once per root), how many stopped, and the rate.
 
-    Records are grouped by (status, distinct item list) first, so identical
+    Records are grouped by (stopped, distinct item list) first, so identical
     lists are expanded once; each list's distinct roots come from a join of
-    its items with the term lookup.
+    its items with the term lookup, carrying the list's record count along.
     """
     lists = snapshot(trials, snapshot_year).select(
         F.col("status").isin(*STOPPED_STATUSES).alias("stopped"),
         F.array_distinct(split_literal("conditions", ",")).alias("items"),
     ).where(F.col("items").isNotNull())
     weighted = lists.groupBy("items", "stopped").agg(F.count(F.lit(1)).alias("records"))
-    keyed = weighted.withColumn("list_id", F.xxhash64("items"))
-    exploded = keyed.select("list_id", "items", F.explode("items").alias("term"))
+    exploded = weighted.select("items", "stopped", "records", F.explode("items").alias("term"))
     roots = broadcast_if_small(_term_roots(mesh, root_len).select("term", "root").distinct())
-    list_roots = exploded.join(roots, "term").select("list_id", "items", "root").distinct()
-    joined = list_roots.join(keyed, ["list_id", "items"])
-    out = joined.groupBy("root").agg(
+    list_roots = exploded.join(roots, "term").select("items", "stopped", "records", "root").distinct()
+    out = list_roots.groupBy("root").agg(
         F.sum("records").alias("n_records"),
         F.sum(F.when(F.col("stopped"), F.col("records")).otherwise(0)).alias("n_stopped"),
     )
