@@ -7,11 +7,10 @@ expressions, so walking the tree needs no iterative self-join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialwise.functions.text import split_literal
-from trialwise.operators.joins import flag_membership
 
 
 def _col(c) -> Column:
@@ -41,10 +40,20 @@ def self_and_ancestors(code) -> Column:
 
 def ancestor_closure(mesh: DataFrame) -> DataFrame:
     """(tree, ancestor, distance, in_mesh) for every distinct code and each
-    proper ancestor; ancestors missing from the table are listed too."""
+    proper ancestor; ancestors missing from the table are listed too.
+
+    Each code is listed with itself (distance 0) and its ancestors; a window
+    over each listed code then tells whether the code itself occurs in the
+    table, so the table is read once.
+    """
     codes = mesh.select("tree").where(F.col("tree").isNotNull()).distinct()
-    closure = codes.select("tree", F.inline(ancestors("tree")))
-    return flag_membership(closure, "ancestor", codes, "tree", "in_mesh")
+    with_self = F.concat(
+        F.array(F.struct(F.col("tree").alias("ancestor"), F.lit(0).alias("distance"))),
+        F.coalesce(ancestors("tree"), F.array().cast("array<struct<ancestor:string,distance:int>>")),
+    )
+    chain = codes.select("tree", F.inline(with_self))
+    present = F.max(F.col("distance") == 0).over(Window.partitionBy("ancestor"))
+    return chain.withColumn("in_mesh", present).where(F.col("distance") > 0)
 
 
 def rollup_all_levels(direct: DataFrame, code_col: str = "code", measure: str = "n_direct") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trialwise.operators.hierarchy import ancestor_closure, rollup_all_levels
 from trialwise.operators.joins import broadcast_if_small, flag_membership
+from trialwise.functions.text import split_literal
 from trialwise.operators.lists import distinct_items, item_counts
 from trialwise.operators.pairs import unordered_pairs
 from trialwise.operators.ranking import exclude_top_row, first_row, top_k, top_k_per_group
@@ -98,20 +99,21 @@ GROUP BY condition ORDER BY n DESC, condition LIMIT 20
 
 
 def mesh_match_rate_by_snapshot(trials: DataFrame, mesh: DataFrame) -> DataFrame:
-    """Per snapshot year: non-empty mentions, those equal to some term, and the rate."""
-    rows = data_rows(trials)
-    counts = item_counts(rows, "conditions", "condition", by=["snapshot_year"], drop_empty=True)
+    """Per snapshot year: non-empty mentions, those equal to some term, and the rate.
+
+    Rows without mentions still yield a NULL item (explode_outer), so every
+    year with data rows gets a row from the same single scan.
+    """
+    items = data_rows(trials).select(
+        "snapshot_year", F.explode_outer(split_literal("conditions", ",")).alias("item")
+    ).select("snapshot_year", F.nullif(F.col("item"), F.lit("")).alias("condition"))
+    counts = items.groupBy("snapshot_year", "condition").agg(F.count("condition").alias("n"))
     flagged = flag_membership(counts, "condition", broadcast_if_small(mesh_terms(mesh)), "term", "hit")
     per_year = flagged.groupBy("snapshot_year").agg(
-        F.sum("n").alias("n_mentions"), F.sum(F.when(F.col("hit"), F.col("n")).otherwise(0)).alias("n_matched")
-    )
-    years = rows.select("snapshot_year").distinct()
-    out = years.join(per_year, "snapshot_year", "left").select(
-        "snapshot_year",
-        F.coalesce(F.col("n_mentions"), F.lit(0)).cast("long").alias("n_mentions"),
-        F.coalesce(F.col("n_matched"), F.lit(0)).cast("long").alias("n_matched"),
+        F.sum("n").cast("long").alias("n_mentions"),
+        F.sum(F.when(F.col("hit"), F.col("n")).otherwise(0)).cast("long").alias("n_matched"),
     )
-    return out.withColumn(
+    return per_year.withColumn(
         "match_rate", F.when(F.col("n_mentions") > 0, F.col("n_matched") / F.col("n_mentions"))
     ).orderBy("snapshot_year")
 

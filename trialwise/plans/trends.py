@@ -81,35 +81,42 @@ FROM rr GROUP BY root
 def sponsor_penalty_exposure(trials: DataFrame, pharma: DataFrame, window_years: int = 5) -> DataFrame:
     """Per snapshot year and parent company that sponsors records in it: its
     records, its penalties dated in the ``window_years`` years before the
-    snapshot year, and their summed amount."""
+    snapshot year, and their summed amount.
+
+    Penalties are summarised per parent as a short array of per-year totals
+    (one entry per penalty year), joined to the sponsor counts, and summed
+    over the window with array functions.
+    """
     records = (
         data_rows(trials)
         .where(F.col("sponsor").isNotNull())
         .groupBy("snapshot_year", "sponsor")
         .agg(F.count(F.lit(1)).alias("n_records"))
     )
-    penalties = (
+    yearly = (
         pharma.where(F.col("parent_company").isNotNull())
         .select(
             "parent_company",
-            F.col("penalty_year").try_cast("int").alias("penalty_year"),
+            F.col("penalty_year").try_cast("int").alias("year"),
             parse_amount("penalty_amount").alias("amount"),
         )
-        .groupBy("parent_company", "penalty_year")
+        .groupBy("parent_company", "year")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     )
-    parents = broadcast_if_small(penalties.select("parent_company").distinct())
-    pharma_records = records.join(parents, records["sponsor"] == parents["parent_company"], "left_semi")
-    window = pharma_records.join(
-        broadcast_if_small(penalties),
-        (pharma_records["sponsor"] == penalties["parent_company"])
-        & (penalties["penalty_year"] >= pharma_records["snapshot_year"] - window_years)
-        & (penalties["penalty_year"] < pharma_records["snapshot_year"]),
-        "left",
-    )
-    return window.groupBy("snapshot_year", "sponsor", "n_records").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n_recent_penalties"),
-        F.sum("amount").alias("recent_penalty_amount"),
+    per_parent = yearly.groupBy("parent_company").agg(F.collect_list(F.struct("year", "n", "amount")).alias("years"))
+    joined = records.join(broadcast_if_small(per_parent), records["sponsor"] == per_parent["parent_company"])
+    y = F.col("snapshot_year")
+    recent = F.filter("years", lambda e: (e["year"] >= y - window_years) & (e["year"] < y))
+    return joined.select(
+        "snapshot_year",
+        "sponsor",
+        "n_records",
+        F.aggregate(recent, F.lit(0).cast("long"), lambda acc, e: acc + e["n"]).alias("n_recent_penalties"),
+        F.aggregate(
+            recent,
+            F.lit(None).cast("long"),
+            lambda acc, e: F.when(e["amount"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("long")) + e["amount"]),
+        ).alias("recent_penalty_amount"),
     )
 
 
