@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialwise.functions.dates import first_of_month, month_ordinal
+from trialwise.operators.joins import broadcast_if_small
 from trialwise.operators.records import newest_record, pick_one, record_per_snapshot, record_tiebreak
 from trialwise.schemas import RECORD_COLUMNS
 from trialwise.sources.tables import data_rows
@@ -52,8 +53,16 @@ def merge_current_state(state: DataFrame | None, updates: DataFrame) -> DataFram
     idempotent, so batches can arrive in any order and be replayed."""
     cols = [*RECORD_COLUMNS, "snapshot_year", "loaded_at"]
     incoming = study_rows(updates).select(*cols)
-    both = incoming if state is None else state.select(*cols).unionByName(incoming)
-    return pick_one(both, ["id"], [F.col("snapshot_year").desc()] + record_tiebreak())
+    order = [F.col("snapshot_year").desc()] + record_tiebreak()
+    if state is None:
+        return pick_one(incoming, ["id"], order)
+    # Only ids present in the updates can change: the rest of the state is
+    # carried over by an anti join, and only touched ids are ranked again.
+    ids = broadcast_if_small(incoming.select("id").distinct())
+    current = state.select(*cols)
+    untouched = current.join(ids, "id", "left_anti")
+    touched = current.join(ids, "id", "left_semi")
+    return untouched.unionByName(pick_one(touched.unionByName(incoming), ["id"], order))
 
 
 def study_status_history(trials: DataFrame) -> DataFrame:
