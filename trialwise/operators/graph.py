@@ -76,6 +76,7 @@ def weighted_pagerank(
     rel_tol: float = 2e-5,
     max_iter: int = 400,
     steps_per_round: int = 10,
+    salts: int = 16,
 ) -> DataFrame:
     """Stationary rank of a random walk with uniform teleport.
 
@@ -86,8 +87,10 @@ def weighted_pagerank(
     without edges always teleport.  Returns the key columns and ``rank``
     (summing to 1).
 
-    The transition table is hash-partitioned by source and checkpointed once,
-    so each step shuffles only the rank vector.  The rank of nodes without
+    The transition table is written once, bucketed by (source, salt) where
+    the salt comes from the destination, so each step shuffles only the rank
+    vector (replicated once per salt) and a node with a huge share of the
+    edges is spread over ``salts`` tasks instead of one.  The rank of nodes without
     edges reaches everyone through a virtual teleport node (edges from every
     such node to it and from it to every node), so a step is a plain join
     and aggregation; ``steps_per_round`` steps are chained lazily between
@@ -120,9 +123,13 @@ def weighted_pagerank(
     from_teleport = weighted.select(*as_src(z), *as_dst(keys), F.lit(1.0 / n).alias("p"))
     keep_teleport = weighted.limit(1).select(*as_src(z), *as_dst(z), F.lit(0.0).alias("p"))
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    trans, trans_table = _bucketed(
-        follow.unionByName(to_teleport).unionByName(from_teleport).unionByName(keep_teleport), src, parts
+    salted = (
+        follow.unionByName(to_teleport)
+        .unionByName(from_teleport)
+        .unionByName(keep_teleport)
+        .withColumn("salt", F.pmod(F.xxhash64(*dst), F.lit(salts)).cast("int"))
     )
+    trans, trans_table = _bucketed(salted, [*src, "salt"], parts)
 
     base = (1.0 - damping) / n
     is_teleport = F.col(key[0]) == _TELEPORT
@@ -135,9 +142,13 @@ def weighted_pagerank(
         # The rank vector is the hash-join build side; the transition table
         # is already partitioned by source, so it is neither shuffled nor
         # sorted in any step.
-        incoming = r.select(*[F.col(k).alias(s) for k, s in zip(key, src)], "rank").hint("shuffle_hash")
+        incoming = r.select(
+            *[F.col(k).alias(s) for k, s in zip(key, src)],
+            "rank",
+            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+        ).hint("shuffle_hash")
         flow = (
-            trans.join(incoming, src)
+            trans.join(incoming, [*src, "salt"])
             .groupBy(*dst)
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
             .select(*[F.col(d).alias(k) for d, k in zip(dst, key)], "inflow")
