@@ -1,9 +1,10 @@
 """Iterative graph computations expressed as DataFrame joins and aggregations.
 
 Each iteration is a join of the edge table with the current node values and
-a grouped aggregation; node values are checkpointed to the session's
-checkpoint folder every few iterations so lineage (and recovery after a lost
-executor) stays short.  Edge tables are checkpointed once and reused.
+a grouped aggregation.  Node values are checkpointed to the session's
+checkpoint folder between rounds, so lineage (and recovery after a lost
+executor) stays short; edge tables are written once and reused.  Neither
+iteration returns a result before it has converged.
 """
 
 from __future__ import annotations
@@ -61,8 +62,8 @@ def bipartite_components(
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not converge in {max_iter} rounds")
 
 
 _TELEPORT = "\u0000teleport"
@@ -171,6 +172,8 @@ def weighted_pagerank(
         ranks = current
         if delta is not None and delta < rel_tol:
             break
+    else:
+        raise RuntimeError(f"rank did not converge in {max_iter} steps")
     # The final ranks are checkpointed, so the edge table's catalog entry can
     # go (an external table: its files stay in the run's folder).
     edges.sparkSession.sql(f"DROP TABLE IF EXISTS {trans_table}")
