@@ -3,10 +3,13 @@ report year, each written to its own folder under an output root."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialwise.plans import registry
+from trialwise.schemas import RECORD_COLUMNS
+from trialwise.sources.tables import snapshot
 
 REPORT_ANALYSES = (
     "study_count",
@@ -52,13 +55,24 @@ def run_registry_report(
     report_year: int = 2021,
 ) -> DataFrame:
     """Write each analysis to ``<output_root>/<analysis>`` (replacing what a
-    previous report wrote there) and return (analysis, n_rows written)."""
+    previous report wrote there) and return (analysis, n_rows written).
+
+    The snapshot's rows are read once and kept on executor disks while the
+    analyses run, instead of filtering the whole table once per analysis.
+    """
     root = output_root.rstrip("/")
+    rows = snapshot(trials, snapshot_year, headers=True).select(*RECORD_COLUMNS, "snapshot_year")
+    rows = rows.persist(StorageLevel.DISK_ONLY)
     written = []
-    for name, frame in report_frames(trials, mesh, pharma, snapshot_year, report_year).items():
-        path = f"{root}/{name}"
-        frame.coalesce(1).write.mode("overwrite").parquet(path)
-        written.append(spark.read.parquet(path).select(F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("n_rows")))
+    try:
+        for name, frame in report_frames(rows, mesh, pharma, snapshot_year, report_year).items():
+            path = f"{root}/{name}"
+            frame.coalesce(1).write.mode("overwrite").parquet(path)
+            written.append(
+                spark.read.parquet(path).select(F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("n_rows"))
+            )
+    finally:
+        rows.unpersist()
     out = written[0]
     for frame in written[1:]:
         out = out.unionByName(frame)
