@@ -232,8 +232,9 @@ def line_ingest(
     """Parse arriving raw lines into registry records and quarantined lines.
 
     Parsing is stateless, so the exactly-once Parquet file sink is enough:
-    one pass writes both outcomes, partitioned by kind, and the sink's commit
-    log makes restarts neither lose nor repeat lines.
+    one pass writes both outcomes, partitioned by kind and snapshot year (so
+    records land as their snapshot year), and the sink's commit log makes
+    restarts neither lose nor repeat lines.
     """
     lines = read_parquet_stream(spark, source, TRIAL_LINES_SCHEMA, max_files_per_trigger)
     classified = classify_lines(lines).where(F.col("kind").isin("record", "quarantine"))
@@ -252,7 +253,7 @@ def line_ingest(
         "kind",
     )
     path = f"{out_root}/lines"
-    writer = out.writeStream.format("parquet").partitionBy("kind").option("path", path)
+    writer = out.writeStream.format("parquet").partitionBy("kind", "snapshot_year").option("path", path)
     run_until_caught_up(writer, f"{out_root}/_checkpoint")
     if not store.exists(spark, f"{path}/_spark_metadata"):
         empty = spark.createDataFrame([], out.schema)
