@@ -62,6 +62,16 @@ def test_penalty_records_span_lines_and_bad_ones_are_set_aside(spark):
     assert [r["first_line_no"] for r in penalties.quarantined_penalty_units(df).collect()] == [5]
 
 
+def test_unbalanced_quote_is_quarantined_without_gathering(spark):
+    # Made-up corrupt amendment file: a stray quote opens a field that never
+    # closes, so every later line joins one candidate record.
+    text = [_quoted(PHARMA_COLUMNS), '"Broken', *[f"line {i}" for i in range(50)]]
+    df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(text)], PENALTY_LINES_SCHEMA)
+    assert penalties.parse_penalty_lines(df).count() == 0
+    bad = penalties.quarantined_penalty_units(df, max_record_lines=10).collect()
+    assert [(r["first_line_no"], r["n_lines"], r["text"]) for r in bad] == [(2, 51, None)]
+
+
 def test_merge_laws(spark, sf01, scratch):
     base = tables.pharma(spark, sf01)
     updates = penalties.parse_penalty_lines(tables.penalty_lines(spark, sf01)).cache()

@@ -17,7 +17,7 @@ from trialwise.session import apply_settings, cluster_settings, local_session
 def main() -> None:
     names = sorted(n for n, f in vars(jobs).items() if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
     parser = argparse.ArgumentParser(prog="python -m trialwise")
-    parser.add_argument("analysis", choices=names)
+    parser.add_argument("analysis", choices=names, metavar="analysis", help="one of: " + ", ".join(names))
     parser.add_argument("tables_root", help="folder holding <table>.parquet datasets")
     parser.add_argument("--snapshot-year", type=int)
     parser.add_argument("--report-year", type=int)

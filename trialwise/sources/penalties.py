@@ -27,21 +27,38 @@ def _quote_count(col: str) -> F.Column:
     return F.length(F.col(col)) - F.length(F.replace(F.col(col), F.lit('"'), F.lit("")))
 
 
-def assemble_units(lines: DataFrame, header_line: int = 1) -> DataFrame:
-    """Join physical lines into candidate records: (first_line_no, text).
+MAX_RECORD_LINES = 10_000
 
-    A line starts a unit when the quotes before it are balanced; blank lines
-    that start a unit are skipped.  Lines inside a unit keep their newline.
-    """
+
+def _units(lines: DataFrame, header_line: int = 1) -> DataFrame:
+    """Physical lines with the candidate record (``__unit``) each belongs to."""
     body = lines.where(F.col("line_no") != header_line).select("line_no", "line")
     body = body.withColumn("__q", _quote_count("line"))
     body = running_total(body, "line_no", "__q", "__q_incl")
     starts = body.withColumn(
         "__start", (((F.col("__q_incl") - F.col("__q")) % 2) == 0).cast("int")
     ).where(~((F.col("__start") == 1) & (F.col("line") == "")))
-    units = running_total(starts, "line_no", "__start", "__unit")
+    return running_total(starts, "line_no", "__start", "__unit").select("line_no", "line", "__unit")
+
+
+def _unit_sizes(units: DataFrame) -> DataFrame:
+    return units.groupBy("__unit").agg(F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no"))
+
+
+def assemble_units(lines: DataFrame, header_line: int = 1, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """Join physical lines into candidate records: (first_line_no, text).
+
+    A line starts a unit when the quotes before it are balanced; blank lines
+    that start a unit are skipped.  Lines inside a unit keep their newline.
+    Lines are counted per unit first, and only units of at most
+    ``max_record_lines`` lines are gathered, so a stray unbalanced quote in a
+    corrupt file never pulls the rest of the file into one task; longer
+    units are quarantined (see :func:`quarantined_penalty_units`).
+    """
+    units = _units(lines, header_line)
+    bounded = _unit_sizes(units).where(F.col("n_lines") <= max_record_lines).select("__unit")
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    grouped = units.groupBy("__unit").agg(parts.alias("__parts"))
+    grouped = units.join(bounded, "__unit", "left_semi").groupBy("__unit").agg(parts.alias("__parts"))
     return grouped.select(
         F.col("__parts")[0]["line_no"].alias("first_line_no"),
         F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("text"),
@@ -68,10 +85,19 @@ def parse_penalty_lines(lines: DataFrame) -> DataFrame:
     return units.where(is_penalty_record("text")).select("first_line_no", *penalty_fields("text"))
 
 
-def quarantined_penalty_units(lines: DataFrame) -> DataFrame:
-    """Candidate records that are not 34 quoted fields, as (first_line_no, text)."""
-    units = assemble_units(lines)
-    return units.where(~is_penalty_record("text"))
+def quarantined_penalty_units(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """Candidate records that are not 34 quoted fields, as (first_line_no,
+    n_lines, text); units longer than ``max_record_lines`` keep NULL text."""
+    units = _units(lines)
+    sizes = _unit_sizes(units)
+    bad = assemble_units(lines, max_record_lines=max_record_lines).where(~is_penalty_record("text"))
+    gathered = bad.join(sizes.select("first_line_no", "n_lines"), "first_line_no").select(
+        "first_line_no", "n_lines", "text"
+    )
+    too_long = sizes.where(F.col("n_lines") > max_record_lines).select(
+        "first_line_no", "n_lines", F.lit(None).cast("string").alias("text")
+    )
+    return gathered.unionByName(too_long)
 
 
 def merge_penalties(base: DataFrame, updates: DataFrame) -> DataFrame:
