@@ -87,7 +87,7 @@ def _pipeline() -> Pipeline:
     index = StringIndexer(inputCols=["type_f", "status_f"], outputCols=["type_i", "status_i"], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["type_i", "status_i"], outputCols=["type_v", "status_v"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=["type_v", "status_v", *NUMERIC], outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=60, stepSize=0.1, seed=7)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=30, stepSize=0.2, seed=7)
     return Pipeline(stages=[index, onehot, assemble, gbt])
 
 
