@@ -120,3 +120,19 @@ def test_external_table_and_stacked_views(spark, sf001, scratch):
     catalog.named_view(items, "test_items")
     joined = catalog.named_view(join_inner(spark.table("test_items"), spark.table("test_mesh"), "item", "term"), "test_matches")
     assert spark.sql("SELECT count(*) FROM test_matches").first()[0] == joined.count() > 0
+
+
+def test_unit_folders_skip_committed_and_ignore_failed_attempts(spark, scratch):
+    from trialwise.sources.store import UnitFolders
+
+    units = UnitFolders(spark, f"{scratch}/units", "batch")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    assert units.write(df, 0) is True
+    assert units.write(df.limit(1), 0) is False
+    # A folder left by an attempt that never committed (no _SUCCESS marker).
+    os.makedirs(f"{scratch}/units/batch=000000000001/attempt=unfinished")
+    assert [n for n, _ in units.committed()] == [0]
+    assert units.write(df.limit(1), 1) is True
+    assert [n for n, _ in units.committed()] == [0, 1]
+    assert units.read_all("k int, v string").count() == 3
+    assert units.latest(before=1)[0] == 0
