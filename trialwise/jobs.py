@@ -23,6 +23,7 @@ from trialwise.plans import (
     trends,
 )
 from trialwise.models import forecast, names, risk, roots
+from trialwise.schemas import RECORD_COLUMNS
 from trialwise.session import work_dir
 from trialwise.sources import catalog, lines, penalties, store, tables
 from trialwise.streaming import jobs as streams
@@ -219,12 +220,12 @@ def current_study_state(spark: SparkSession, root: str, state_root: str | None =
     it; merging the same input again leaves the table unchanged."""
     versions = store.UnitFolders(spark, state_root or work_dir(spark, "current_study_state"), "version")
     latest = versions.latest()
-    schema = tables.trials(spark, root).select(*history.RECORD_COLUMNS, "snapshot_year", "loaded_at").schema
+    schema = tables.trials(spark, root).select(*RECORD_COLUMNS, "snapshot_year", "loaded_at").schema
     previous = None if latest is None else spark.read.schema(schema).parquet(latest[1])
     number = 0 if latest is None else latest[0] + 1
     versions.write(history.merge_current_state(previous, tables.trials(spark, root)), number)
     state = versions.read_latest(schema)
-    return state.select(*history.RECORD_COLUMNS, "snapshot_year")
+    return state.select(*RECORD_COLUMNS, "snapshot_year")
 
 
 def study_status_history(spark: SparkSession, root: str) -> DataFrame:
