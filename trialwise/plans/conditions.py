@@ -12,6 +12,7 @@ from trialwise.functions.text import split_literal
 from trialwise.operators.lists import distinct_items, item_counts
 from trialwise.operators.pairs import unordered_pairs
 from trialwise.operators.ranking import exclude_top_row, first_row, top_k, top_k_per_group
+from trialwise.plans import registry
 from trialwise.sources.tables import data_rows, snapshot
 
 _DATA = "NOT coalesce(lower(id) = 'id', false)"
@@ -48,8 +49,7 @@ ORDER BY n DESC, condition OFFSET 1
 
 def top_conditions_trimmed(trials: DataFrame, snapshot_year: int = 2021, k: int = 5) -> DataFrame:
     """Ranking of items after trimming surrounding white space; empty items dropped."""
-    counts = item_counts(snapshot(trials, snapshot_year), "conditions", "condition", trim=True, drop_empty=True)
-    return top_k(counts, k, "n", "condition")
+    return registry.top_conditions(trials, snapshot_year, k, trim=True, drop_empty=True)
 
 
 TOP_CONDITIONS_TRIMMED_SQL = f"""

@@ -69,9 +69,15 @@ GROUP BY type ORDER BY n DESC, type NULLS LAST
 """
 
 
-def top_conditions(trials: DataFrame, snapshot_year: int = 2021, k: int = 5) -> DataFrame:
-    """The k condition items mentioned most often (untrimmed, empty items counted)."""
-    counts = item_counts(snapshot(trials, snapshot_year), "conditions", "condition")
+def top_conditions(
+    trials: DataFrame, snapshot_year: int = 2021, k: int = 5, trim: bool = False, drop_empty: bool = False
+) -> DataFrame:
+    """The k condition items mentioned most often.
+
+    Items are counted as stored (untrimmed, empty items counted); trimming
+    surrounding white space and dropping empty items are opt-in.
+    """
+    counts = item_counts(snapshot(trials, snapshot_year), "conditions", "condition", trim=trim, drop_empty=drop_empty)
     return top_k(counts, k, "n", "condition")
 
 
