@@ -95,6 +95,10 @@ def test_register_snapshots_replaces_rerun_years(spark, sf001, scratch):
     )
     assert first == again
     assert spark.table("test_registry_2021").count() == first[2021]
+    from trialwise.plans import registry
+
+    via_view = registry.top_conditions(tables.published(spark, "test_registry", 2021)).collect()
+    assert via_view == registry.top_conditions(trials).collect()
     assert spark.sql("SELECT count(*) FROM test_registry WHERE snapshot_year = 2020").first()[0] == first[2020]
 
 

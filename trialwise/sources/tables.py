@@ -63,3 +63,10 @@ def snapshot_records(trials_df: DataFrame, snapshot_year: int) -> DataFrame:
 def preview(df: DataFrame, n: int = 20, order=None) -> DataFrame:
     """A bounded, stable sample of rows for inspection."""
     return (df.orderBy(*order) if order is not None else df).limit(n)
+
+
+def published(spark: SparkSession, table: str = "registry", year: int | None = None) -> DataFrame:
+    """Records from the catalog table written by ``catalog.register_snapshot_tables``:
+    the whole table, or the view of one snapshot year (which reads only that
+    year's partition).  The result can be passed to any analysis."""
+    return spark.table(table if year is None else f"{table}_{year}")
