@@ -57,11 +57,9 @@ def bipartite_components(
         )
         if (i + 1) % checkpoint_every == 0:
             jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), left).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), left).where(F.col("label") != F.col("old"))
         labels = jumped
-        if changed == 0:
+        if changed.isEmpty():
             return labels
     raise RuntimeError(f"components did not converge in {max_iter} rounds")
 
@@ -122,7 +120,8 @@ def weighted_pagerank(
     follow = edges.join(out_weight, src).select(*src, *dst, (F.col("w") / F.col("w_out")).alias("p"))
     to_teleport = weighted.where(F.col("w_out").isNull()).select(*as_src(keys), *as_dst(z), F.lit(1.0).alias("p"))
     from_teleport = weighted.select(*as_src(z), *as_dst(keys), F.lit(1.0 / n).alias("p"))
-    keep_teleport = weighted.limit(1).select(*as_src(z), *as_dst(z), F.lit(0.0).alias("p"))
+    one_row = edges.sparkSession.range(1)
+    keep_teleport = one_row.select(*as_src(z), *as_dst(z), F.lit(0.0).alias("p"))
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = (
         follow.unionByName(to_teleport)
@@ -137,7 +136,7 @@ def weighted_pagerank(
     start = F.lit(base) + damping * F.coalesce(F.col("w_out"), F.lit(0.0)) / total_w
     ranks = weighted.select(*key, start.alias("rank"))
     ranks = ranks.select(*key, (F.col("rank") / ranks.agg(F.sum("rank")).first()[0]).alias("rank"))
-    ranks = _cut(ranks.unionByName(weighted.limit(1).select(*z, F.lit(0.0).alias("rank"))).repartition(*key))
+    ranks = _cut(ranks.unionByName(one_row.select(*z, F.lit(0.0).alias("rank"))).repartition(*key))
 
     def step(r: DataFrame) -> DataFrame:
         # The rank vector is the hash-join build side; the transition table
