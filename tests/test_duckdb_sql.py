@@ -80,6 +80,8 @@ CASES = {
     "condition_root_trend": trends.CONDITION_ROOT_TREND_SQL,
     "stop_rate_by_root": trends.STOP_RATE_BY_ROOT_SQL,
     "sponsor_penalty_exposure": trends.SPONSOR_PENALTY_EXPOSURE_SQL,
+    "condition_first_seen": trends.CONDITION_FIRST_SEEN_SQL,
+    "status_by_completion_year": trends.STATUS_BY_COMPLETION_YEAR_SQL,
 }
 
 # Analyses whose row order is part of the result.
@@ -91,7 +93,7 @@ ORDERED = {
     "condition_counts_without_top", "top_conditions_trimmed", "unmatched_conditions_top", "mesh_root_counts",
     "sponsor_root_breadth", "condition_cooccurrence_top", "intervention_condition_pairs_top",
     "non_pharma_sponsors_null_safe", "normalized_non_pharma_sponsors", "penalties_by_year_group",
-    "new_studies_per_snapshot", "mesh_match_rate_by_snapshot", "streaming_late_records",
+    "new_studies_per_snapshot", "mesh_match_rate_by_snapshot", "streaming_late_records", "status_by_completion_year",
 }
 
 

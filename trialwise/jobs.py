@@ -415,3 +415,11 @@ def stop_rate_by_root(spark: SparkSession, root: str, snapshot_year: int = 2021)
 
 def sponsor_penalty_exposure(spark: SparkSession, root: str) -> DataFrame:
     return trends.sponsor_penalty_exposure(tables.trials(spark, root), tables.pharma(spark, root))
+
+
+def condition_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return trends.condition_first_seen(tables.trials(spark, root))
+
+
+def status_by_completion_year(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return trends.status_by_completion_year(tables.trials(spark, root), snapshot_year)

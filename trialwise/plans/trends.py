@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialwise.functions.amounts import parse_amount
+from trialwise.functions.dates import is_month_text
 from trialwise.functions.text import split_literal
 from trialwise.operators.joins import broadcast_if_small
 from trialwise.operators.lists import item_counts
@@ -135,3 +136,43 @@ FROM r LEFT JOIN p ON p.parent_company = r.sponsor
   AND p.penalty_year >= r.snapshot_year - 5 AND p.penalty_year < r.snapshot_year
 GROUP BY 1, 2, 3
 """
+
+
+def condition_first_seen(trials: DataFrame) -> DataFrame:
+    """Per non-empty condition item: the first and last snapshot year it is
+    mentioned in, the number of snapshot years, and its total mentions."""
+    counts = item_counts(data_rows(trials), "conditions", "condition", by=["snapshot_year"], drop_empty=True)
+    return counts.groupBy("condition").agg(
+        F.min("snapshot_year").alias("first_year"),
+        F.max("snapshot_year").alias("last_year"),
+        F.count(F.lit(1)).alias("n_years"),
+        F.sum("n").alias("n_mentions"),
+    )
+
+
+CONDITION_FIRST_SEEN_SQL = f"""
+SELECT condition, min(snapshot_year) AS first_year, max(snapshot_year) AS last_year,
+       count(DISTINCT snapshot_year) AS n_years, count(*) AS n_mentions
+FROM (SELECT snapshot_year, unnest(string_split(conditions, ',')) AS condition FROM trials WHERE {_DATA})
+WHERE condition <> ''
+GROUP BY condition
+"""
+
+
+def status_by_completion_year(trials: DataFrame, snapshot_year: int = 2021) -> DataFrame:
+    """A snapshot's records per planned completion year (strict month text)
+    and status: how studies due in each year ended up."""
+    rows = snapshot(trials, snapshot_year).where(is_month_text("completion"))
+    counts = rows.groupBy(
+        F.substring("completion", 5, 4).cast("int").alias("completion_year"), "status"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy("completion_year", F.col("status").asc_nulls_last())
+
+
+STATUS_BY_COMPLETION_YEAR_SQL = f"""
+SELECT CAST(substr(completion, 5, 4) AS INTEGER) AS completion_year, status, count(*) AS n
+FROM trials
+WHERE snapshot_year = 2021 AND {_DATA}
+  AND regexp_full_match(completion, '(?i)(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) [0-9]{{4}}')
+GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST
+"""
