@@ -14,6 +14,9 @@ BATCH_ANALYSES = [
     "mesh_ancestor_closure", "validate_snapshot_records", "current_study_state", "study_status_history",
     "snapshot_diff", "status_transitions", "new_studies_per_snapshot", "completion_slippage", "sponsor_status_profile",
     "pharma_sponsor_penalties", "quarantined_lines", "raw_line_fields", "top_conditions_by_snapshot",
+    "condition_root_trend", "stop_rate_by_root", "sponsor_penalty_exposure", "condition_first_seen",
+    "status_by_completion_year", "mesh_match_rate_by_snapshot", "sponsor_name_resolution",
+    "approx_condition_heavy_hitters", "approx_distinct_sponsors", "approx_duration_quantiles",
 ]
 
 
