@@ -210,3 +210,13 @@ def test_cluster_settings_scale_with_input():
     assert int(large["spark.sql.shuffle.partitions"]) == 25_600
     assert int(cluster_settings(1 << 50)["spark.sql.shuffle.partitions"]) == 50_000
     assert large["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_sort_by_hidden_key_and_preview(spark):
+    from trialwise.operators.ranking import sort_by_hidden_key
+    from trialwise.sources.tables import preview
+
+    df = spark.createDataFrame([("b", 2), ("a", 3), ("c", 1), (None, 0)], "k string, v long")
+    assert [r[0] for r in sort_by_hidden_key(df, [F.col("v").desc()], ["k"]).collect()] == ["a", "b", "c", None]
+    assert sort_by_hidden_key(df, [F.col("v")], ["k"]).columns == ["k"]
+    assert [r[0] for r in preview(df, 2, [F.col("k").asc_nulls_last()]).collect()] == ["a", "b"]
