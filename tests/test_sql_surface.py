@@ -2,7 +2,7 @@
 
 import pytest
 
-from trialwise.plans import registry, sql_surface
+from trialwise.plans import history, records, registry, sql_surface
 from trialwise.sources import tables
 
 
@@ -27,13 +27,21 @@ def dataframe_form(name, t, m, p, year, report_year):
         "top_interventions": lambda: registry.top_interventions(t, year),
         "monthly_share": lambda: registry.monthly_share(monthly),
         "monthly_series": lambda: registry.monthly_series(monthly),
+        "current_study_state": lambda: history.current_study_state(t),
+        "status_transitions": lambda: history.status_transitions(t),
+        "yearly_type_trend": lambda: records.yearly_type_trend(t),
     }[name]()
 
 
+UNORDERED = {"study_count", "current_study_state", "status_transitions"}
+
+
 @pytest.mark.parametrize("year,report_year", [(2021, 2021), (2023, 2022)])
 @pytest.mark.parametrize("name", sorted(sql_surface.STATEMENTS))
 def test_sql_matches_dataframe(spark, frames, name, year, report_year):
     t, m, p = frames
-    got = sql_surface.run_sql(spark, name, snapshot_year=year, report_year=report_year).collect()
-    want = dataframe_form(name, t, m, p, year, report_year).collect()
-    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    got = [tuple(r) for r in sql_surface.run_sql(spark, name, snapshot_year=year, report_year=report_year).collect()]
+    want = [tuple(r) for r in dataframe_form(name, t, m, p, year, report_year).collect()]
+    if name in UNORDERED:
+        got, want = sorted(got, key=str), sorted(want, key=str)
+    assert got == want

@@ -78,6 +78,37 @@ FROM (SELECT sort_array(collect_list(struct(month_no, month, n))) AS s FROM m)
 """,
 }
 
+_TIE = "loaded_at DESC, " + ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in ("id", "sponsor", "status", "start_date", "completion", "type", "submission", "conditions", "interventions")
+)
+_STUDY_ROWS = f"SELECT * FROM trials WHERE {_DATA} AND id IS NOT NULL"
+
+STATEMENTS.update(
+    {
+        "current_study_state": f"""
+SELECT id, sponsor, status, start_date, completion, type, submission, conditions, interventions, snapshot_year
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_year DESC, {_TIE}) AS rn FROM ({_STUDY_ROWS}))
+WHERE rn = 1
+""",
+        "status_transitions": f"""
+WITH rec AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, snapshot_year ORDER BY {_TIE}) AS rn
+                            FROM ({_STUDY_ROWS})) WHERE rn = 1),
+steps AS (SELECT snapshot_year AS to_year,
+                 lag(snapshot_year) OVER (PARTITION BY id ORDER BY snapshot_year) AS from_year,
+                 lag(status) OVER (PARTITION BY id ORDER BY snapshot_year) AS from_status,
+                 status AS to_status
+          FROM rec)
+SELECT to_year, from_status, to_status, count(*) AS n FROM steps WHERE from_year = to_year - 1
+GROUP BY to_year, from_status, to_status
+""",
+        "yearly_type_trend": f"""
+SELECT snapshot_year, type, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM trials WHERE {_DATA}
+GROUP BY snapshot_year, type ORDER BY snapshot_year, n_rows DESC, type ASC NULLS LAST
+""",
+    }
+)
+
 DEFAULTS = {
     "snapshot_year": 2021,
     "report_year": 2021,
