@@ -3,6 +3,7 @@
     python -m trialwise top_conditions /data/registry --show 10
     python -m trialwise run_registry_report /data/registry --output-root /data/reports
     python -m trialwise study_count /data/registry --snapshot-year 2022 --output /data/out/study_count
+    python -m trialwise top_conditions /data/registry --sql --k 10
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import inspect
 from pyspark.sql import SparkSession
 
 from trialwise import jobs
+from trialwise.plans import sql_surface
+from trialwise.sources import tables
 from trialwise.session import apply_settings, cluster_settings, local_session
 
 
@@ -26,6 +29,8 @@ def main() -> None:
     parser.add_argument("--output-root", help="output folder for jobs that write several results")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--sql", action="store_true", help="run the analysis through its Spark SQL form")
+    parser.add_argument("--k", type=int, help="number of rows of a ranking")
     parser.add_argument("--master", default=None, help="'local' for a local session; otherwise the configured cluster")
     parser.add_argument("--executor-cores", type=int, default=None,
                         help="total executor cores; sizes shuffles from the input size when given")
@@ -38,13 +43,23 @@ def main() -> None:
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         size = fs.getContentSummary(path).getLength()
         apply_settings(spark, cluster_settings(size, args.executor_cores))
-    fn = getattr(jobs, args.analysis)
-    params = inspect.signature(fn).parameters
-    kwargs = {}
-    for option, value in (("snapshot_year", args.snapshot_year), ("report_year", args.report_year), ("output_root", args.output_root)):
-        if value is not None and option in params:
-            kwargs[option] = value
-    result = fn(spark, args.tables_root, **kwargs)
+    options = (
+        ("snapshot_year", args.snapshot_year),
+        ("report_year", args.report_year),
+        ("output_root", args.output_root),
+        ("k", args.k),
+    )
+    if args.sql:
+        if args.analysis not in sql_surface.STATEMENTS:
+            parser.error(f"no SQL form for {args.analysis}; SQL forms: {', '.join(sorted(sql_surface.STATEMENTS))}")
+        root = args.tables_root
+        sql_surface.register_views(tables.trials(spark, root), tables.mesh(spark, root), tables.pharma(spark, root))
+        result = sql_surface.run_sql(spark, args.analysis, **{k: v for k, v in options if v is not None and k != "output_root"})
+    else:
+        fn = getattr(jobs, args.analysis)
+        params = inspect.signature(fn).parameters
+        kwargs = {k: v for k, v in options if v is not None and k in params}
+        result = fn(spark, args.tables_root, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
