@@ -153,3 +153,40 @@ def test_pipe_round_trip(spark, sf001, tmp_path):
     back = delimited.scan_pipe_delimited(spark, out)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, records.collect()), key=str)
     assert os.path.isdir(out)
+
+
+def test_null_safe_exclusion_removes_null_sponsor(golden):
+    from trialwise.plans import sponsors
+
+    trials, _, pharma = golden
+    # The penalties list holds a NULL parent, so the NULL sponsor goes too.
+    assert rows(sponsors.non_pharma_sponsors_null_safe(trials, pharma)) == [("North University", 4), ("City Clinic", 1)]
+
+
+def test_counts_without_top_drop_the_real_winner(golden):
+    from trialwise.plans import conditions
+
+    trials, _, _ = golden
+    assert rows(conditions.condition_counts_without_top(trials)) == [
+        ("Diabetes", 3), ("", 1), (" Renal Cell", 1), ("Carcinoma", 1), ("asthma", 1),
+    ]
+
+
+def test_trimmed_ranking(golden):
+    from trialwise.plans import conditions
+
+    trials, _, _ = golden
+    assert rows(conditions.top_conditions_trimmed(trials)) == [
+        ("Asthma", 4), ("Diabetes", 3), ("Carcinoma", 1), ("Renal Cell", 1), ("asthma", 1),
+    ]
+
+
+def test_ancestor_walk(golden):
+    from trialwise.plans import conditions
+
+    _, mesh, _ = golden
+    got = {(r[0], r[1]): (r[2], r[3]) for r in conditions.mesh_ancestor_closure(mesh).collect()}
+    assert got[("C08.100.001", "C08.100")] == (1, False)
+    assert got[("C08.100.001", "C08")] == (2, False)
+    assert got[("D03.600", "D03")] == (1, False)
+    assert len(got) == 11
