@@ -190,3 +190,30 @@ def test_ancestor_walk(golden):
     assert got[("C08.100.001", "C08")] == (2, False)
     assert got[("D03.600", "D03")] == (1, False)
     assert len(got) == 11
+
+
+def test_text_matched_months_keep_unparsed_text(golden):
+    from trialwise.plans import completions
+
+    trials, _, _ = golden
+    assert rows(completions.completed_by_month_text_match(trials)) == [("Jan", 2), ("Feb", 1), ("Apr", 1), ("TBD", 1)]
+
+
+def test_start_month_totals(golden):
+    from trialwise.plans import completions
+
+    trials, _, _ = golden
+    assert rows(completions.start_month_totals(trials)) == [
+        ("Jan", 1), ("Feb", 2), ("Mar", 2), ("Apr", 1), ("May", 1), ("Jun", 1), ("Jul", 1),
+    ]
+
+
+def test_validation_rules(golden):
+    from trialwise.plans import records
+
+    trials, _, _ = golden
+    got = {r[1]: r[2] for r in records.validate_snapshot_records(trials).collect()}
+    assert got == {
+        "header_row": 0, "null_id": 0, "null_sponsor": 1, "repeated_record": 1,
+        "conflicting_id": 1, "bad_completion": 1, "empty_condition_item": 1,
+    }
