@@ -104,3 +104,30 @@ def test_line_ingest_exactly_once(spark, odd, scratch):
     con = duck(odd)
     assert rows(records) == at_rest(con, INGEST_SNAPSHOT_LINES_SQL)
     assert rows(quarantine) == at_rest(con, QUARANTINED_LINES_SQL)
+
+
+def test_late_records_by_hand(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up arrivals in load order: the third 2021 record is loaded after
+    # loading of 2022 began (15 Jan 2023), so it is late.
+    def batch(rows):
+        cols = ["id", "sponsor", "status", "start_date", "completion", "type", "submission", "conditions",
+                "interventions"]
+        data = {c: [f"{c}{i}" for i in range(len(rows))] for c in cols}
+        data["snapshot_year"] = pa.array([y for y, _ in rows], pa.int32())
+        data["loaded_at"] = pa.array([t for _, t in rows], pa.timestamp("us"))
+        return pa.table(data)
+
+    src = f"{scratch}/arrivals"
+    os.makedirs(src)
+    first = [(2021, dt.datetime(2022, 1, 20)), (2021, dt.datetime(2022, 2, 10)), (2022, dt.datetime(2023, 1, 15))]
+    second = [(2022, dt.datetime(2023, 2, 1)), (2021, dt.datetime(2023, 3, 5))]
+    for i, rows_ in enumerate((first, second)):
+        path = f"{src}/part-{i}.parquet"
+        pq.write_table(batch(rows_), path)
+        os.utime(path, (2_000_000 + i, 2_000_000 + i))
+    got = rows(streams.late_records(spark, src, f"{scratch}/out", max_files_per_trigger=1))
+    assert got == [(2021, 3, 1), (2022, 2, 0)]
