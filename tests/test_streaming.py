@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import duck
 from trialwise.plans.history import CURRENT_STUDY_STATE_SQL
@@ -131,3 +132,31 @@ def test_late_records_by_hand(spark, scratch):
         os.utime(path, (2_000_000 + i, 2_000_000 + i))
     got = rows(streams.late_records(spark, src, f"{scratch}/out", max_files_per_trigger=1))
     assert got == [(2021, 3, 1), (2022, 2, 0)]
+
+
+def test_dedup_by_hand(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up arrivals: record A arrives twice in the first file and again a
+    # year later in the second; B differs from A only in its NULL sponsor.
+    cols = ["id", "sponsor", "status", "start_date", "completion", "type", "submission", "conditions", "interventions"]
+
+    def table(rows_):
+        data = {c: [r[0] if c == "id" else (r[1] if c == "sponsor" else "x") for r in rows_] for c in cols}
+        data["snapshot_year"] = pa.array([2021] * len(rows_), pa.int32())
+        data["loaded_at"] = pa.array([r[2] for r in rows_], pa.timestamp("us"))
+        return pa.table(data)
+
+    src = f"{scratch}/arrivals"
+    os.makedirs(src)
+    a1, a2, a3 = dt.datetime(2022, 1, 20), dt.datetime(2022, 1, 21), dt.datetime(2023, 1, 20)
+    files = [[("A", "S", a1), ("A", "S", a2), ("A", None, a2)], [("A", "S", a3)]]
+    for i, rows_ in enumerate(files):
+        path = f"{src}/part-{i}.parquet"
+        pq.write_table(table(rows_), path)
+        os.utime(path, (3_000_000 + i, 3_000_000 + i))
+    out = streams.dedup_records(spark, src, f"{scratch}/out", max_files_per_trigger=1)
+    got = [(r["sponsor"], r["loaded_at"]) for r in out.orderBy(F.col("sponsor").asc_nulls_first()).collect()]
+    assert got == [(None, a2), ("S", a1)]
