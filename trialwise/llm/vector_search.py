@@ -136,7 +136,7 @@ def _search(k: int):
         edges = np.frombuffer(row["edges"], np.int32).reshape(len(vectors), -1).astype(np.int64)
         queries = np.array([q["vector"] for q in row["queries"]], np.float32)
         level = np.concatenate([queries, np.zeros((len(queries), 1), np.float32)], 1)
-        found = beam_search(vectors, edges, np.frombuffer(row["entries"], np.int32).astype(np.int64), level, max(BEAM, 2 * k))
+        found = beam_search(vectors, edges, np.frombuffer(row["entries"], np.int32).astype(np.int64), level, max(96, 4 * k))
         scores = np.einsum("ijk,ik->ij", vectors[found][:, :, :-1].astype(float), queries.astype(float))
         out = []
         for q, near, score in zip(row["queries"], found, scores):
