@@ -59,7 +59,34 @@ def test_penalty_records_span_lines_and_bad_ones_are_set_aside(spark):
     assert set(got) == {2, 6}
     assert got[2]["company"] == 'Acme "West", LLC' and got[2]["description"] == "first line\nsecond, line"
     assert got[6]["case_id"] is None and got[6]["penalty_year"] is None
-    assert [r["first_line_no"] for r in penalties.quarantined_penalty_units(df).collect()] == [5]
+    assert [(r["first_line_no"], r["line_no"]) for r in penalties.quarantined_penalty_lines(df).collect()] == [(5, 5)]
+
+
+def test_penalty_record_of_many_lines_is_whole(spark):
+    # A made-up record whose description has 12,000 lines, some with quotes.
+    values = ["v"] * len(PHARMA_COLUMNS)
+    values[PHARMA_COLUMNS.index("description")] = "\n".join('"' if i % 3 else "text, more" for i in range(12_000))
+    text = [_quoted(PHARMA_COLUMNS), *_quoted(values).split("\n")]
+    df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(text)], PENALTY_LINES_SCHEMA)
+    (row,) = penalties.parse_penalty_lines(df).collect()
+    assert row["description"] == values[PHARMA_COLUMNS.index("description")]
+    assert penalties.quarantined_penalty_lines(df).count() == 0
+
+
+def test_applying_an_older_amendment_again_keeps_the_newer(spark, scratch):
+    def rows(*cases):
+        return spark.createDataFrame([tuple(c if n == "case_id" else "v" for n in PHARMA_COLUMNS) for c in cases], ", ".join(f"{n} string" for n in PHARMA_COLUMNS))
+
+    for file in ("A", "B", "A"):
+        table = penalties.apply_amendments(spark, rows("old"), rows(file), f"{scratch}/penalties")
+    assert sorted(r["case_id"] for r in table.collect()) == ["A", "B", "old"]
+
+
+def test_publishing_to_a_new_path_leaves_no_old_year(spark, sf001, scratch):
+    trials = tables.trials(spark, sf001)
+    catalog.register_snapshot_tables(spark, trials, f"{scratch}/first", "test_moved")
+    moved = catalog.register_snapshot_tables(spark, trials.where("snapshot_year = 2021"), f"{scratch}/second", "test_moved")
+    assert [r["snapshot_year"] for r in moved.collect()] == [2021]
 
 
 def test_unbalanced_quote_is_quarantined_without_gathering(spark):
@@ -68,8 +95,9 @@ def test_unbalanced_quote_is_quarantined_without_gathering(spark):
     text = [_quoted(PHARMA_COLUMNS), '"Broken', *[f"line {i}" for i in range(50)]]
     df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(text)], PENALTY_LINES_SCHEMA)
     assert penalties.parse_penalty_lines(df).count() == 0
-    bad = penalties.quarantined_penalty_units(df, max_record_lines=10).collect()
-    assert [(r["first_line_no"], r["n_lines"], r["text"]) for r in bad] == [(2, 51, None)]
+    bad = penalties.quarantined_penalty_lines(df).collect()
+    assert {(r["first_line_no"], r["n_lines"]) for r in bad} == {(2, 51)}
+    assert sorted(r["line_no"] for r in bad) == list(range(2, 53))
 
 
 def test_merge_laws(spark, sf01, scratch):

@@ -48,7 +48,7 @@ def at_rest(con, sql):
 
 # Jobs whose result does not depend on arrival order; the others rely on
 # records arriving in load order, as deliveries do.
-ORDER_FREE = {"status_counts", "completed_by_month", "sponsor_first_seen", "current_state_upsert"}
+ORDER_FREE = {"status_counts", "completed_by_month", "sponsor_first_seen", "current_state_upsert", "daily_load_volume"}
 
 JOBS = {
     "status_counts": (streams.status_counts, streams.STREAMING_STATUS_COUNTS_SQL),

@@ -41,6 +41,7 @@ LEGAL_FORMS = ("inc", "llc", "ltd", "plc", "corp", "corporation", "co", "company
 def organisation_key(name) -> Column:
     c = F.col(name) if isinstance(name, str) else name
     folded = F.translate(F.lower(c), ACCENTED, PLAIN)
+    folded = F.regexp_replace(folded, r"\p{M}", "")  # accents stored as characters of their own
     words = F.split(F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " ")), " ")
     kept = F.filter(words, lambda w: ~w.isin(*LEGAL_FORMS) & (w != ""))
     return F.nullif(F.array_join(kept, " "), F.lit(""))

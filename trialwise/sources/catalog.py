@@ -81,7 +81,9 @@ def register_snapshot_tables(spark: SparkSession, trials: DataFrame, path: str,
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet")
     elif _location(spark, name) != _location_of(spark, path):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        # A new entry knows no partition of the old location; the files there stay.
+        spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     published = spark.table(name)

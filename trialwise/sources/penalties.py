@@ -28,38 +28,46 @@ def _quote_count(col: str) -> F.Column:
     return F.length(F.col(col)) - F.length(F.replace(F.col(col), F.lit('"'), F.lit("")))
 
 
-MAX_RECORD_LINES = 10_000
-
-
 def _units(lines: DataFrame, header_line: int = 1) -> DataFrame:
-    """Physical lines with the candidate record (``__unit``) each belongs to."""
+    """Physical lines with the candidate record (``__unit``) each belongs to and
+    the number of fields, or parts of one, that it holds (``__fields``, NULL if
+    it is no run of quoted fields).
+
+    A line may begin or end inside a field, which the quotes before it tell; such
+    a side is closed before the line's shape is checked.
+    """
     body = lines.where(F.col("line_no") != header_line).select("line_no", "line")
     body = body.withColumn("__q", _quote_count("line"))
     body = running_total(body, "line_no", "__q", "__q_incl")
-    starts = body.withColumn(
-        "__start", (((F.col("__q_incl") - F.col("__q")) % 2) == 0).cast("int")
-    ).where(~((F.col("__start") == 1) & (F.col("line") == "")))
-    return running_total(starts, "line_no", "__start", "__unit").select("line_no", "line", "__unit")
+    inside, open_end = (F.col("__q_incl") - F.col("__q")) % 2 == 1, F.col("__q_incl") % 2 == 1
+    closed = F.concat(F.when(inside, '"x').otherwise(""), F.col("line"), F.when(open_end, 'x"').otherwise(""))
+    fields = F.when(closed.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), F.regexp_count(closed, F.lit(_FIELD)))
+    starts = body.select("line_no", "line", fields.alias("__fields"), (~inside).cast("int").alias("__start"))
+    starts = starts.where(~((F.col("__start") == 1) & (F.col("line") == "")))
+    return running_total(starts, "line_no", "__start", "__unit").select("line_no", "line", "__fields", "__unit")
 
 
 def _unit_sizes(units: DataFrame) -> DataFrame:
-    return units.groupBy("__unit").agg(F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no"))
+    """Lines of each candidate record and whether it is a record: a field that
+    goes on in the next line is counted in both."""
+    whole = (F.count("__fields") == F.count(F.lit(1))) & (F.sum("__fields") - F.count(F.lit(1)) + 1 == len(PHARMA_COLUMNS))
+    return units.groupBy("__unit").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no"), F.coalesce(whole, F.lit(False)).alias("is_record")
+    )
 
 
-def assemble_units(lines: DataFrame, header_line: int = 1, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
-    """Join physical lines into candidate records: (first_line_no, text).
+def assemble_units(lines: DataFrame, header_line: int = 1) -> DataFrame:
+    """Join physical lines into records: (first_line_no, text).
 
-    A line starts a unit when the quotes before it are balanced; blank lines
-    that start a unit are skipped.  Lines inside a unit keep their newline.
-    Lines are counted per unit first, and only units of at most
-    ``max_record_lines`` lines are gathered, so a stray unbalanced quote in a
-    corrupt file never pulls the rest of the file into one task; longer
-    units are quarantined (see :func:`quarantined_penalty_units`).
+    A line starts a record when the quotes before it are balanced; blank lines
+    that start one are skipped.  Lines inside a record keep their newline.
+    Only candidates whose lines add up to a record are gathered, however long,
+    so a stray quote in a corrupt file never pulls the rest of it into one task.
     """
     units = _units(lines, header_line)
-    bounded = _unit_sizes(units).where(F.col("n_lines") <= max_record_lines).select("__unit")
+    records = _unit_sizes(units).where("is_record").select("__unit")
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    grouped = units.join(bounded, "__unit", "left_semi").groupBy("__unit").agg(parts.alias("__parts"))
+    grouped = units.join(records, "__unit", "left_semi").groupBy("__unit").agg(parts.alias("__parts"))
     return grouped.select(
         F.col("__parts")[0]["line_no"].alias("first_line_no"),
         F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("text"),
@@ -86,19 +94,12 @@ def parse_penalty_lines(lines: DataFrame) -> DataFrame:
     return units.where(is_penalty_record("text")).select("first_line_no", *penalty_fields("text"))
 
 
-def quarantined_penalty_units(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
-    """Candidate records that are not 34 quoted fields, as (first_line_no,
-    n_lines, text); units longer than ``max_record_lines`` keep NULL text."""
+def quarantined_penalty_lines(lines: DataFrame) -> DataFrame:
+    """Lines of candidates that are not 34 quoted fields: (first_line_no,
+    n_lines, line_no, line), the first two telling the candidate."""
     units = _units(lines)
-    sizes = _unit_sizes(units)
-    bad = assemble_units(lines, max_record_lines=max_record_lines).where(~is_penalty_record("text"))
-    gathered = bad.join(sizes.select("first_line_no", "n_lines"), "first_line_no").select(
-        "first_line_no", "n_lines", "text"
-    )
-    too_long = sizes.where(F.col("n_lines") > max_record_lines).select(
-        "first_line_no", "n_lines", F.lit(None).cast("string").alias("text")
-    )
-    return gathered.unionByName(too_long)
+    bad = _unit_sizes(units).where("NOT is_record")
+    return units.join(bad, "__unit").select("first_line_no", "n_lines", "line_no", "line")
 
 
 def merge_penalties(base: DataFrame, updates: DataFrame) -> DataFrame:
@@ -135,23 +136,20 @@ def apply_amendments(spark, base: DataFrame, updates: DataFrame, table_root: str
     """Apply an amendment file to a stored penalties table, once.
 
     Step N of the table is the merge of the N-th distinct amendment file into
-    step N - 1 (step 0 merges into ``base``).  A ledger records the
-    fingerprint of each applied file; applying the same file again returns
-    the current table unchanged.  Every step is written once and kept.
+    step N - 1 (step 0 merges into ``base``), stored with the fingerprint of that
+    file, so that one commit holds both.  Applying a file again changes nothing.
+    Returns the newest table.  Every step is written once and kept.
     """
-    ledger = UnitFolders(spark, f"{table_root}/ledger", "step")
     data = UnitFolders(spark, f"{table_root}/data", "step")
-    schema = base.select(*PHARMA_COLUMNS).schema
-    applied = ledger.read_all("fingerprint string, step long").collect()
-    done = {r["fingerprint"]: r["step"] for r in applied}
+    schema = base.select(*PHARMA_COLUMNS, F.lit("").alias("applied_file")).schema
+    applied = {r[0] for r in data.read_all(schema).select("applied_file").distinct().collect()}
     fp = fingerprint(updates.select(*PHARMA_COLUMNS))
-    if fp in done:
-        return spark.read.schema(schema).parquet(dict(data.committed())[done[fp]])
-    step = len(done)
-    current = data.read_latest(schema, before=step) if step else base.select(*PHARMA_COLUMNS)
-    data.write(merge_penalties(current, updates), step)
-    ledger.write(spark.createDataFrame([(fp, step)], "fingerprint string, step long"), step)
-    return spark.read.schema(schema).parquet(dict(data.committed())[step])
+    if fp not in applied:
+        current = data.read_latest(schema)
+        merged = merge_penalties(base if current is None else current, updates)
+        data.write(merged.withColumn("applied_file", F.lit(fp)), len(data.committed()))
+    newest = data.read_latest(schema)
+    return newest.select(*PHARMA_COLUMNS)
 
 
 _TEXT = "string_agg(line, chr(10) ORDER BY line_no)"

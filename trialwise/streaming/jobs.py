@@ -23,7 +23,6 @@ from trialwise.streaming.common import (
     read_parquet_stream,
     run_until_caught_up,
     run_update_aggregation,
-    utc_instant,
 )
 
 
@@ -63,18 +62,14 @@ def sponsor_first_seen(spark: SparkSession, source: str, out_root: str, max_file
     return run_update_aggregation(spark, firsts, ["sponsor"], out_root)
 
 
-def daily_load_volume(
-    spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None, lateness: str = "2 days"
-) -> DataFrame:
+def daily_load_volume(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows per (UTC calendar day of load time, snapshot year).
 
-    A watermark on load time lets Spark drop the state of finished days.
+    State is one count per day and year, so it needs no watermark, and files
+    count in whatever order they arrive.
     """
     rows = read_parquet_stream(spark, source, TRIALS_SCHEMA, max_files_per_trigger)
-    timed = rows.withColumn("load_ts", utc_instant("loaded_at")).withWatermark("load_ts", lateness)
-    counts = timed.groupBy(
-        F.window("load_ts", "1 day"), F.to_date("loaded_at").alias("load_day"), "snapshot_year"
-    ).agg(F.count(F.lit(1)).alias("n")).drop("window")
+    counts = rows.groupBy(F.to_date("loaded_at").alias("load_day"), "snapshot_year").agg(F.count(F.lit(1)).alias("n"))
     final = run_update_aggregation(spark, counts, ["load_day", "snapshot_year"], out_root)
     return final.orderBy("load_day", "snapshot_year")
 
