@@ -67,29 +67,42 @@ def isin(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _example_terms(batches):
+def _term_labels(batches):
+    """In how many texts of this batch, and in how many of label 1, a term occurs."""
     for batch in slices(batches, "text"):
-        d, h, n, stem = terms(batch.column("text"))
-        at = np.searchsorted(d, np.arange(batch.num_rows + 1))
-        packed = [[x[a:b].tobytes() for a, b in zip(at[:-1], at[1:])] for x in (h, n.astype(np.int32), stem)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), *(pa.array(p, pa.binary()) for p in packed)], ["doc_id", "label", "term", "n", "stem"])
+        d, h, _, stem = terms(batch.column("text"))
+        found, example, at = np.unique(h, return_index=True, return_inverse=True)
+        label = batch.column("label").to_numpy()[d]
+        columns = [found.view(np.int64), stem[example].view(np.int64), np.bincount(at, minlength=len(found)), np.bincount(at, label, len(found)).astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["term", "stem", "n", "n1"])
 
 
-def telling(label: np.ndarray, example: np.ndarray, term: np.ndarray) -> np.ndarray:
+def telling_terms(sample: DataFrame) -> list:
     """Terms whose presence depends on the label (likelihood ratio of 15 or
-    more, about one chance in ten thousand), the most telling first."""
-    found, at = np.unique(term, return_inverse=True)
-    n1 = np.bincount(at, label[example], len(found))
-    n = np.bincount(at, minlength=len(found))
-    total, positive = len(label), label.sum()
+    more, about one chance in ten thousand), the most telling at most."""
+    total, positive = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    share = positive / max(total, 1)
+    n, n1 = F.col("n"), F.col("n1")
 
-    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0)
+    def part(seen: Column, expected: Column) -> Column:
+        return F.when((seen > 0) & (expected > 0), seen * F.log(seen / expected)).otherwise(0.0)
 
-    share = positive / max(total, 1)
-    ratio = 2 * (part(n1, n * share) + part(n - n1, n * (1 - share)) + part(positive - n1, (total - n) * share) + part(total - n - positive + n1, (total - n) * (1 - share)))
-    order = np.argsort(-ratio, kind="stable")[:MAX_TERMS]
-    return np.sort(found[order[ratio[order] >= 15]])
+    ratio = part(n1, n * share) + part(n - n1, n * (1 - share)) + part(positive - n1, (total - n) * share) + part(total - n - positive + n1, (total - n) * (1 - share))
+    counted = sample.mapInArrow(_term_labels, "term long, stem long, n long, n1 long").groupBy("term", "stem").agg(F.sum("n").alias("n"), F.sum("n1").alias("n1"))
+    return counted.withColumn("ratio", 2 * ratio).where("ratio >= 15").orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect()
+
+
+def _example_terms(known: np.ndarray, stems: np.ndarray):
+    def run(batches):
+        for batch in slices(batches, "text"):
+            d, h, n, _ = terms(batch.column("text"), stems)
+            hit = isin(h, known)
+            d, h, n = d[hit], h[hit], n[hit]
+            at = np.searchsorted(d, np.arange(batch.num_rows + 1))
+            packed = [[x[a:b].tobytes() for a, b in zip(at[:-1], at[1:])] for x in (h, n.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), *(pa.array(p, pa.binary()) for p in packed)], ["doc_id", "label", "term", "n"])
+
+    return run
 
 
 @dataclass
@@ -161,11 +174,9 @@ class ExampleIndex:
         return self.prior if vote < 0 else float(np.interp(vote, self.cuts, self.levels))
 
 
-def build(doc_id: np.ndarray, label: np.ndarray, example: np.ndarray, term: np.ndarray, count: np.ndarray, stem: np.ndarray) -> ExampleIndex:
-    known = telling(label, example, term)
-    hit = isin(term, known)
-    stems = np.unique(stem[hit])
-    example, count, at = example[hit], count[hit], np.searchsorted(known, term[hit])
+def build(doc_id: np.ndarray, label: np.ndarray, example: np.ndarray, term: np.ndarray, count: np.ndarray, known: np.ndarray, stems: np.ndarray) -> ExampleIndex:
+    """Index examples by their terms, all of them among the sorted ``known``."""
+    at = np.searchsorted(known, term)
     idf = np.log((len(label) + 1) / (np.bincount(at, minlength=len(known)) + 0.5))
     weight = (1 + np.log(count)) * idf[at]
     weight /= np.sqrt(np.bincount(example, weight * weight, len(label)))[example]
@@ -213,13 +224,14 @@ def _calibrate(index: ExampleIndex, example: np.ndarray, term: np.ndarray, count
 
 def fit(sample: DataFrame) -> ExampleIndex:
     """Index a bounded DataFrame of ``doc_id``, ``label`` and ``text``."""
-    rows = sample.mapInArrow(_example_terms, "doc_id long, label int, term binary, n binary, stem binary").collect()
+    found = telling_terms(sample)
+    known, stems = (np.unique(np.array([r[c] for r in found], np.int64).view(np.uint64)) for c in ("term", "stem"))
+    rows = sample.mapInArrow(_example_terms(known, stems), "doc_id long, label int, term binary, n binary").collect()
     term = [np.frombuffer(r.term, np.uint64) for r in rows]
     example = np.repeat(np.arange(len(rows)), [len(t) for t in term])
     count = np.concatenate([np.empty(0, np.int32), *(np.frombuffer(r.n, np.int32) for r in rows)])
     ids, label = np.array([r.doc_id for r in rows], np.int64), np.array([r.label for r in rows], float)
-    stem = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(r.stem, np.uint64) for r in rows)])
-    return build(ids, label, example, np.concatenate([np.empty(0, np.uint64), *term]), count, stem)
+    return build(ids, label, example, np.concatenate([np.empty(0, np.uint64), *term]), count, known, stems)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "toxic", sample: int = SAMPLE, threshold: float = 0.7) -> DataFrame:
