@@ -107,14 +107,20 @@ def _example_terms(known: np.ndarray, stems: np.ndarray):
 
 @dataclass
 class ExampleIndex:
-    """Examples with their labels in an inverted index with block maxima."""
+    """Examples with their labels in an inverted index with block maxima.
+
+    ``example`` (a place within its block) and ``value`` are the postings by term
+    and block; ``start`` says where those of each term and block begin.
+    """
 
     terms: np.ndarray
     stems: np.ndarray
     idf: np.ndarray
     doc_id: np.ndarray
     label: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    start: np.ndarray
+    example: np.ndarray
+    value: np.ndarray
     largest: np.ndarray
     neighbours: int = 15
     cuts: np.ndarray = field(default_factory=lambda: np.zeros(0))
@@ -124,24 +130,34 @@ class ExampleIndex:
     def nearest(self, term: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples and their cosines; ties go to the smaller position."""
         bound = weight @ self.largest[term]
+        order = np.argsort(-bound, kind="stable")
         best, score = np.empty(0, np.int64), np.empty(0)
-        k = self.neighbours
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < score[-1] - 1e-6:
-                break
-            sums = np.zeros(BLOCK)
-            for t, q in zip(term, weight):
-                start, example, value = self.postings[t]
-                lo, hi = start[block], start[block + 1]
-                if lo < hi:
-                    sums[example[lo:hi]] += q * value[lo:hi]
+        k, lo, size = self.neighbours, 0, 4
+        while True:
+            blocks = order[lo : lo + size]
+            least = score[-1] - 1e-6 if len(best) == k else 0.0
+            blocks = blocks[(bound[blocks] > 0) & (bound[blocks] >= least)]
+            if not len(blocks):
+                return best, score
+            sums = self.similarities(term, weight, blocks)
             hit = np.flatnonzero(sums > 0)
-            best, score = np.concatenate([best, hit + block * BLOCK]), np.concatenate([score, sums[hit]])
+            best = np.concatenate([best, blocks[hit // BLOCK] * BLOCK + hit % BLOCK])
+            score = np.concatenate([score, sums[hit]])
             keep = best != but
             best, score = best[keep], score[keep]
-            order = np.lexsort((best, -np.round(score, 6)))[:k]
-            best, score = best[order], score[order]
-        return best, score
+            nearest = np.lexsort((best, -np.round(score, 6)))[:k]
+            best, score = best[nearest], score[nearest]
+            lo, size = lo + size, size * 2
+
+    def similarities(self, term: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosines of all examples of some blocks, one block after the other."""
+        cell = term[:, None] * self.largest.shape[1] + blocks
+        start = self.start[cell].ravel()
+        n = self.start[cell + 1].ravel() - start
+        end = np.cumsum(n)
+        at = np.arange(end[-1]) + np.repeat(start - end + n, n)
+        place = np.repeat(np.tile(np.arange(len(blocks)) * BLOCK, len(term)), n)
+        return np.bincount(place + self.example[at], np.repeat(np.repeat(weight, len(blocks)), n) * self.value[at], len(blocks) * BLOCK)
 
     def vote(self, term: np.ndarray, count: np.ndarray, but: int = -1) -> tuple[float, np.ndarray]:
         """The share of similarity held by neighbours of label 1, and these
@@ -193,11 +209,8 @@ def build(doc_id: np.ndarray, label: np.ndarray, example: np.ndarray, term: np.n
     np.maximum.at(largest, (at, example // BLOCK), weight)
     order = np.lexsort((example, at))
     example, weight, at = example[order], weight[order], at[order]
-    first = np.searchsorted(at, np.arange(len(known) + 1))
-    postings = []
-    for a, b in zip(first[:-1], first[1:]):
-        postings.append((np.searchsorted(example[a:b], np.arange(blocks + 1) * BLOCK), example[a:b] % BLOCK, weight[a:b]))
-    index = ExampleIndex(known, stems, idf, doc_id, label, postings, largest)
+    cells = np.bincount(at * blocks + example // BLOCK, minlength=len(known) * blocks)
+    index = ExampleIndex(known, stems, idf, doc_id, label, np.concatenate([[0], np.cumsum(cells)]), example % BLOCK, weight, largest)
     _calibrate(index, example, at, count[order])
     return index
 
