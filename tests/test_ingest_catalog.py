@@ -168,3 +168,20 @@ def test_unit_folders_skip_committed_and_ignore_failed_attempts(spark, scratch):
     assert [n for n, _ in units.committed()] == [0, 1]
     assert units.read_all("k int, v string").count() == 3
     assert units.latest(before=1)[0] == 0
+
+
+def test_line_deliveries_are_stored_once(spark, scratch):
+    from trialwise.sources.lines import ingest_lines
+
+    # Made-up lines of two deliveries; the second has no valid record.
+    schema = "line_id long, file_name string, line_no long, line string"
+    good = "CT1|Org|Completed|Jan 2020|Jan 2021|Interventional|Jan 2020||Drug"
+    first = spark.createDataFrame([(1, "registry_2025_a", 1, good), (2, "registry_2025_a", 2, good), (3, "registry_2025_a", 3, "a|b")], schema)
+    second = spark.createDataFrame([(4, "registry_2025_b", 1, "x"), (5, None, None, None)], schema)
+    tables = f"{scratch}/registry", f"{scratch}/quarantine"
+    for delivery, n, bad in ((first, 2, 1), (second, 0, 1), (first, 2, 1)):
+        records, quarantine = ingest_lines(delivery, *tables)
+        assert records.count() == n and quarantine.where("line is not null").count() == bad
+    assert spark.read.parquet(tables[0]).count() == 2
+    assert spark.read.parquet(tables[1]).where("line is not null").count() == 2
+    assert records.columns[-3:] == ["snapshot_year", "file_name", "line_no"]

@@ -8,12 +8,14 @@ works the same for a batch table and for a stream of arriving lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialwise.functions.text import split_literal, strip_cr
 from trialwise.schemas import RECORD_COLUMNS
+from trialwise.sources import store
 
 FIELDS = len(RECORD_COLUMNS)
 
@@ -101,28 +103,31 @@ FROM trial_lines WHERE {_KIND_FILTER}
 """
 
 
+def _stored_once(rows: DataFrame, table: str, delivery: str, *partitions: str) -> DataFrame:
+    """Add ``rows`` to a table unless this delivery is there already; return
+    the delivery's rows as stored."""
+    spark = rows.sparkSession
+    unit = f"{table.rstrip('/')}/delivery={delivery}"
+    path = store.committed_attempt(spark, unit)
+    if path is None:
+        path = f"{unit}/attempt={uuid.uuid4().hex}"
+        rows.write.partitionBy(*partitions).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def ingest_lines(lines: DataFrame, registry_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Append parsed records to the registry table (partitioned by snapshot
-    year) and malformed lines to the quarantine table; return both as read
-    back.  The classified lines are kept for the two writes so the raw text
-    is scanned once."""
-    spark = lines.sparkSession
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = classified.where(F.col("kind") == "record").select(
-            *record_columns(), snapshot_year_of("file_name").alias("snapshot_year"), "file_name", "line_no"
-        )
-        records.hint("rebalance", "snapshot_year").write.mode("append").partitionBy("snapshot_year").parquet(registry_path)
-        bad = classified.where(F.col("kind") == "quarantine").select(
-            "line_id",
-            "file_name",
-            "line_no",
-            "line",
-            "n_fields",
-            F.when(F.col("n_fields") < FIELDS, F.lit("short")).otherwise(F.lit("long")).alias("reason"),
-        )
-        bad.write.mode("append").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    written = spark.read.parquet(registry_path).select(*RECORD_COLUMNS, "snapshot_year", "file_name", "line_no")
-    return written, spark.read.parquet(quarantine_path)
+    """Append one delivery's records to the registry table (partitioned by
+    snapshot year) and its malformed lines to the quarantine table; return both
+    as stored.
+
+    A delivery is known by a fingerprint of all its lines, so ingesting it again,
+    also after a run that stopped halfway, stores nothing twice.
+    """
+    mark = F.xxhash64("line_id", "file_name", "line_no", "line").cast("decimal(20,0)")
+    n, total = lines.agg(F.count("*"), F.coalesce(F.sum(mark), F.lit(0))).first()
+    delivery = f"{n}_{int(total) % (1 << 64):016x}"
+    records = parse_snapshot_lines(lines).hint("rebalance", "snapshot_year")
+    return (
+        _stored_once(records, registry_path, delivery, "snapshot_year"),
+        _stored_once(quarantined_lines(lines), quarantine_path, delivery),
+    )

@@ -18,7 +18,7 @@ from trialwise.operators.joins import broadcast_if_small
 from trialwise.plans.history import merge_current_state
 from trialwise.schemas import RECORD_COLUMNS, TRIAL_LINES_SCHEMA, TRIALS_SCHEMA
 from trialwise.sources import store
-from trialwise.sources.lines import classify_lines, record_columns, snapshot_year_of
+from trialwise.sources.lines import parse_snapshot_lines, quarantined_lines
 from trialwise.streaming.common import (
     read_parquet_stream,
     run_until_caught_up,
@@ -224,43 +224,24 @@ def current_state_upsert(
 def line_ingest(
     spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse arriving raw lines into registry records and quarantined lines.
+    """Parse arriving raw lines into a registry table and a table of
+    quarantined lines.
 
-    Parsing is stateless, so the exactly-once Parquet file sink is enough:
-    one pass writes both outcomes, partitioned by kind and snapshot year (so
-    records land as their snapshot year), and the sink's commit log makes
-    restarts neither lose nor repeat lines.
+    Parsing is stateless, so each table has a stream of its own into Spark's
+    Parquet file sink, whose commit log makes restarts neither lose nor repeat
+    lines.
     """
     lines = read_parquet_stream(spark, source, TRIAL_LINES_SCHEMA, max_files_per_trigger)
-    classified = classify_lines(lines).where(F.col("kind").isin("record", "quarantine"))
-    out = classified.select(
-        *record_columns(),
-        snapshot_year_of("file_name").alias("snapshot_year"),
-        "file_name",
-        "line_no",
-        "line_id",
-        "line",
-        "n_fields",
-        F.when(F.col("kind") == "record", F.lit(None).cast("string"))
-        .when(F.col("n_fields") < 9, F.lit("short"))
-        .otherwise(F.lit("long"))
-        .alias("reason"),
-        "kind",
-    )
-    path = f"{out_root}/lines"
-    writer = out.writeStream.format("parquet").partitionBy("kind", "snapshot_year").option("path", path)
-    run_until_caught_up(writer, f"{out_root}/_checkpoint")
-    if not store.exists(spark, f"{path}/_spark_metadata"):
-        empty = spark.createDataFrame([], out.schema)
-        return empty.select(*RECORD_COLUMNS), empty
-    written = spark.read.parquet(path)
-    records = written.where(F.col("kind") == "record").select(
-        *RECORD_COLUMNS, "snapshot_year", "file_name", "line_no"
-    )
-    quarantine = written.where(F.col("kind") == "quarantine").select(
-        "line_id", "file_name", "line_no", "line", "n_fields", "reason"
-    )
-    return records, quarantine
+
+    def stored(rows: DataFrame, name: str, *partitions: str) -> DataFrame:
+        path = f"{out_root}/{name}"
+        writer = rows.writeStream.format("parquet").partitionBy(*partitions).option("path", path)
+        run_until_caught_up(writer, f"{out_root}/_checkpoint_{name}")
+        if not store.exists(spark, f"{path}/_spark_metadata"):
+            return spark.createDataFrame([], rows.schema)
+        return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+    return stored(parse_snapshot_lines(lines), "registry", "snapshot_year"), stored(quarantined_lines(lines), "quarantine")
 
 
 # DuckDB SQL: each stream's final table equals a batch query at rest.
