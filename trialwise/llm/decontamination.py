@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,11 @@ from trialwise.llm.words import NON_ALNUM, plain, slices, words
 
 PASSAGE = 32
 #: Items that one pass over the corpus looks for; more take further passes.
-ITEMS = 20_000
-SKETCH, RANK = 96, 80
+ITEMS = 500
+#: Directions of the latent space: so many for each item, which rare words need to show in it, and at least.
+RANK = (2, 80)
+#: Passages, or windows, whose latent vectors are held at a time.
+STEPS = (256, 2048)
 NEAR = 0.35
 #: Window widths grow by this factor; an item is sought at the next width above its length.
 STEP = 1.2
@@ -32,7 +36,7 @@ STEP = 1.2
 
 def _positions(text: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, each document's range, and where known words are."""
-    w = words(text, separators=NON_ALNUM)
+    w = words(pc.utf8_lower(text), separators=NON_ALNUM)
     h = w.hashes()
     at = np.flatnonzero(isin(h, known))
     return h, w.first, at, np.searchsorted(known, h[at])
@@ -62,27 +66,35 @@ def _frequencies(known: np.ndarray):
 
 def _products(known: np.ndarray, idf: np.ndarray, probe: np.ndarray):
     """This task's part of ``A'A probe``, A having a row for each passage."""
+    weighted = (probe * idf[:, None]).astype(np.float32)
 
     def run(batches):
         total = np.zeros((len(known), probe.shape[1]))
         for batch in slices(batches, "text"):
             _, first, at, word = _positions(batch.column("text"), known)
-            if not len(at):
-                continue
-            passage = _passage_of(first, at)
-            new = np.flatnonzero(np.concatenate([[True], np.diff(passage) != 0]))
-            projected = np.add.reduceat(probe[word] * idf[word, None], new, axis=0)
-            rows = np.repeat(projected, np.diff([*new, len(at)]), axis=0)
-            order = np.argsort(word, kind="stable")
-            found, start = np.unique(word[order], return_index=True)
-            total[found] += np.add.reduceat(rows[order], start, axis=0) * idf[found, None]
+            new = np.flatnonzero(np.diff(_passage_of(first, at), prepend=-1))
+            for lo in range(0, len(new), STEPS[0]):
+                edge = np.append(new, len(at))[lo : lo + STEPS[0] + 1]
+                part = word[edge[0] : edge[-1]]
+                projected = np.add.reduceat(weighted[part], edge[:-1] - edge[0], axis=0)
+                order = np.argsort(part, kind="stable")
+                found, start = np.unique(part[order], return_index=True)
+                passage = np.repeat(np.arange(len(projected)), np.diff(edge))
+                total[found] += np.add.reduceat(projected[passage[order]], start, axis=0) * idf[found, None]
         some = np.flatnonzero(total.any(1))
-        columns = [pa.array(some, pa.int64()), *(pa.array(c) for c in total[some].T)]
-        yield pa.RecordBatch.from_arrays(columns, ["word", *(f"y{i}" for i in range(probe.shape[1]))])
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array([r.tobytes() for r in total[some]], pa.binary())], ["word", "sums"])
 
     return run
 
 
+def _add_products(batches):
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for word, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            total[word] = total.get(word, 0) + np.frombuffer(sums)
+    yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int64()), pa.array([r.tobytes() for r in total.values()], pa.binary())], ["word", "sums"])
+
+
 def directions(product: np.ndarray, probe: np.ndarray, rank: int) -> np.ndarray:
     """Leading right singular vectors of A from ``product = A'A probe`` (the
     single-pass form of the randomised decomposition)."""
@@ -107,29 +119,36 @@ class Benchmark:
     vectors: np.ndarray
     width: np.ndarray
 
-    def windows(self, text: pa.Array):
+    def windows(self, text: pa.Array, answer: float):
         """(document, item, position, cosine) of windows near an item, for every
-        telling word as the start of one window per window width."""
+        telling word as the start of one window per window width.  Where too few
+        telling words lie around for any item of that width, none is made."""
         h, first, at, word = _positions(text, self.known)
-        sums = np.concatenate([np.zeros((1, self.weight.shape[1])), np.cumsum(self.weight[word], axis=0)])
         document = np.searchsorted(first, at, "right") - 1
+        begin, last = first[document], first[document + 1]
+        widths = []
         for width in np.unique(self.width):
             items = np.flatnonzero(self.width == width)
-            end = np.searchsorted(at, np.minimum(at + width, first[document + 1]))
-            start = np.flatnonzero(end - np.arange(len(at)) >= min(3, min(len(self.telling[i]) for i in items)))
-            for lo in range(0, len(start), 8192):
-                part = start[lo : lo + 8192]
-                x = sums[end[part]] - sums[part]
-                x /= np.sqrt((x * x).sum(1, keepdims=True)) + 1e-12
-                cosine = x.astype(np.float32) @ self.vectors[items].T
+            around = np.searchsorted(at, np.minimum(at + width * 3 // 2 + 1, last)) - np.searchsorted(at, np.maximum(at - width // 2, begin))
+            start = np.flatnonzero(around >= answer * min(len(self.telling[i]) for i in items))
+            widths.append((items, start, np.searchsorted(at, np.minimum(at[start] + width, last[start]))))
+        for lo in range(0, len(at), STEPS[1]):
+            parts = [(items, start[a:b], end[a:b]) for items, start, end in widths for a, b in [np.searchsorted(start, [lo, lo + STEPS[1]])] if a < b]
+            if not parts:
+                continue
+            sums = np.zeros((max(end[-1] for _, _, end in parts) - lo + 1, self.weight.shape[1]), np.float32)
+            np.cumsum(self.weight[word[lo : lo + len(sums) - 1]], axis=0, out=sums[1:])
+            for items, start, end in parts:
+                x = sums[end - lo] - sums[start - lo]
+                cosine = x @ self.vectors[items].T / (np.sqrt(np.einsum("ij,ij->i", x, x))[:, None] + 1e-12)
                 row, column = np.nonzero(cosine >= NEAR)
-                yield h, first, document[part[row]], items[column], at[part[row]], cosine[row, column]
+                yield h, first, document[start[row]], items[column], at[start[row]], cosine[row, column]
 
     def confirmed(self, text: pa.Array, order: float, answer: float):
         """(document, item, first word, cosine, overlap) of confirmed passages,
         the best of each document and item."""
         best: dict = {}
-        for h, first, documents, items, positions, cosines in self.windows(text):
+        for h, first, documents, items, positions, cosines in self.windows(text, answer):
             for d, i, p, c in zip(documents.tolist(), items.tolist(), positions.tolist(), cosines.tolist()):
                 if best.get((d, i), (0, 0, 0))[2] == 1:
                     continue
@@ -158,7 +177,7 @@ def common_subsequence(a: list, b: list) -> int:
 
 
 def _prepare(texts: DataFrame, items: list) -> Benchmark | None:
-    w = words(plain(pa.array([r.text for r in items], pa.string())), separators=NON_ALNUM)
+    w = words(pc.utf8_lower(plain(pa.array([r.text for r in items], pa.string()))), separators=NON_ALNUM)
     h = w.hashes()
     sequence = [h[a:b] for a, b in zip(w.first[:-1], w.first[1:])]
     items, sequence = [r for r, s in zip(items, sequence) if len(s)], [s for s in sequence if len(s)]
@@ -177,13 +196,13 @@ def _prepare(texts: DataFrame, items: list) -> Benchmark | None:
         telling.append(own[np.argsort(seen[np.searchsorted(every, own)], kind="stable")][: max(3, len(own) // 2)])
     known = np.unique(np.concatenate(telling))
     idf = np.log((passages + 1) / (seen[np.searchsorted(every, known)] + 0.5))
-    probe = np.random.default_rng(3).normal(size=(len(known), min(SKETCH, len(known))))
-    names = [f"y{i}" for i in range(probe.shape[1])]
-    sums = texts.mapInArrow(_products(known, idf, probe), "word long, " + ", ".join(f"{c} double" for c in names))
+    rank = max(RANK[0] * len(items), RANK[1])
+    probe = np.random.default_rng(3).normal(size=(len(known), min(rank * 6 // 5, len(known))))
+    sums = texts.mapInArrow(_products(known, idf, probe), "word long, sums binary").repartition("word")
     product = np.zeros_like(probe)
-    for r in sums.groupBy("word").agg(*(F.sum(c).alias(c) for c in names)).collect():
-        product[r.word] = r[1:]
-    weight = directions(product, probe, RANK) * idf[:, None]
+    for r in sums.mapInArrow(_add_products, "word long, sums binary").toLocalIterator():
+        product[r.word] = np.frombuffer(r.sums)
+    weight = (directions(product, probe, rank) * idf[:, None]).astype(np.float32)
     vectors = []
     for s in sequence:
         s = s[isin(s, known)]
@@ -191,7 +210,7 @@ def _prepare(texts: DataFrame, items: list) -> Benchmark | None:
     vectors = np.stack(vectors)
     vectors /= np.sqrt((vectors**2).sum(1, keepdims=True)) + 1e-12
     width = np.ceil(STEP ** np.ceil(np.log([max(4, len(s)) for s in sequence]) / np.log(STEP))).astype(int)
-    return Benchmark([r.item_id for r in items], [s.tolist() for s in sequence], known, [set(t.tolist()) for t in telling], weight, vectors.astype(np.float32), width)
+    return Benchmark([r.item_id for r in items], [s.tolist() for s in sequence], known, [set(t.tolist()) for t in telling], weight, vectors, width)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, order: float = 0.6, answer: float = 0.5) -> DataFrame:
