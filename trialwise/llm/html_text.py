@@ -28,6 +28,8 @@ HIDDEN = frozenset("head script style template noscript iframe object svg math c
 RAW = frozenset("script style title textarea".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main form fieldset address li dt dd figcaption hr details summary tr caption".split())
+#: What a head can hold; anything else ends it and begins the body.
+IN_HEAD = frozenset("title meta link style script base noscript template basefont bgsound noframes".split())
 #: A start tag closes these open elements, looking no further up than the second set.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -64,9 +66,14 @@ def parse(page: str) -> Node:
         count.subtract(n.tag for n in open_nodes[depth:])
         del open_nodes[depth:]
 
+    def add_text(text: str) -> None:
+        if open_nodes[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            close(len(open_nodes) - 1)
+        open_nodes[-1].children.append(html.unescape(text))
+
     while (m := _TAG.search(page, at)) is not None:
         if m.start() > at:
-            open_nodes[-1].children.append(html.unescape(page[at : m.start()]))
+            add_text(page[at : m.start()])
         at = m.end()
         if not m[2]:
             continue
@@ -75,6 +82,8 @@ def parse(page: str) -> Node:
             if tag != "html" and count[tag]:
                 close(next(i for i in range(len(open_nodes) - 1, 0, -1) if open_nodes[i].tag == tag))
             continue
+        if open_nodes[-1].tag == "head" and tag not in IN_HEAD:
+            close(len(open_nodes) - 1)
         closes, within = IMPLIED_END.get(tag, ({"p"}, {"table", "td", "th"}) if tag in BLOCKS else ((), ()))
         for i in range(len(open_nodes) - 1, 0, -1) if any(count[t] > 0 for t in closes) else ():
             if open_nodes[i].tag in closes:
@@ -91,7 +100,7 @@ def parse(page: str) -> Node:
             open_nodes.append(node)
             count[tag] += 1
     if at < len(page):
-        open_nodes[-1].children.append(html.unescape(page[at:]))
+        add_text(page[at:])
     return root
 
 
