@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from trialwise.llm.words import plain
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg math canvas audio video select datalist textarea title".split())
+HIDDEN = frozenset("head script style template noscript iframe object svg canvas audio video datalist title annotation annotation-xml".split())
 #: Elements whose content runs to their end tag whatever it holds.
 RAW = frozenset("script style title textarea".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main form fieldset address li dt dd figcaption hr details summary tr caption".split())
 #: What a head can hold; anything else ends it and begins the body.
 IN_HEAD = frozenset("title meta link style script base noscript template basefont bgsound noframes".split())
+#: These begin on a line of their own, but leave an open paragraph open.
+OPTIONS = frozenset("option optgroup".split())
 #: A start tag closes these open elements, looking no further up than the second set.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -41,19 +43,44 @@ IMPLIED_END = {
     "thead": ({"thead", "tbody", "tfoot"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option"}, {"select", "datalist"}),
     "body": ({"head"}, {"html"}),
 }
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_START = re.compile(r"(?:^|\s)start\s*=\s*[\"']?(\d{1,9})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=>][^\s/=>]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_COMMENT = re.compile(r"/\*.*?\*/", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "holds_cells")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.attributes, self.children = tag, attributes, []
+        self.holds_cells = False  # rows or cells of the table it lies in
+
+    def named(self) -> dict[str, str]:
+        """Attributes by name; the first of a name counts."""
+        found: dict[str, str] = {}
+        for m in _ATTRIBUTE.finditer(self.attributes):
+            found.setdefault(m[1].lower(), html.unescape(m[2] or m[3] or m[4] or ""))
+        return found
+
+    def hidden(self) -> bool:
+        """Whether the element is of a hidden kind, marked as hidden or styled away."""
+        if self.tag in HIDDEN:
+            return True
+        if not _MAY_HIDE.search(self.attributes):
+            return False
+        named = self.named()
+        style = {}
+        for rule in _COMMENT.sub("", named.get("style", "")).lower().split(";"):
+            name, _, value = rule.partition(":")
+            style[name.strip()] = value.partition("!")[0].strip()
+        shown = style.get("display", "none" if "hidden" in named else "")
+        return shown == "none" or style.get("visibility") in ("hidden", "collapse")
 
 
 def parse(page: str) -> Node:
@@ -91,10 +118,21 @@ def parse(page: str) -> Node:
                 break
             if open_nodes[i].tag in within:
                 break
+        if tag in ("td", "th") and open_nodes[-1].tag in ("table", "thead", "tbody", "tfoot"):
+            open_nodes[-1].children.append(row := Node("tr"))
+            open_nodes.append(row)
+            count["tr"] += 1
         node = Node(tag, m[3])
         open_nodes[-1].children.append(node)
+        if tag in ("tr", "td", "th"):
+            for around in reversed(open_nodes):
+                if around.tag == "table" or around.holds_cells:
+                    break
+                around.holds_cells = True
         if tag in RAW:
             end = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
+            if tag == "textarea":
+                node.children.append(html.unescape(page[at : end.start() if end else len(page)]))
             at = end.end() if end else len(page)
         elif tag not in VOID and not m[3].endswith("/"):
             open_nodes.append(node)
@@ -130,19 +168,36 @@ class Page:
         return "\n".join(self.lines).strip("\n")
 
 
-def _table(node: Node) -> list[str]:
-    rows, parts = [], [node]
+def _table(table: Node) -> list[str]:
+    """What lies outside the cells, which browsers move before the table, then
+    captions and the rows."""
+    rows: list[list[str]] = []
+    stray, captions = [], []
+    parts: list = [(c, None) for c in reversed(table.children)]
+    loose = None  # the row of cells that lie in none
     while parts:
-        part = parts.pop()
+        part, row = parts.pop()
         if isinstance(part, str):
+            stray.append(part)
+        elif part.hidden():
             continue
-        if part.tag == "tr":
-            cells = [c for c in part.children if isinstance(c, Node) and c.tag in ("td", "th")]
-            rows.append([" ".join(render(c.children).split()) for c in cells])
-        elif part is node or part.tag in ("thead", "tbody", "tfoot"):
-            parts.extend(reversed(part.children))
+        elif part.tag in ("td", "th"):
+            if row is None:
+                if loose is None:
+                    rows.append(loose := [])
+                row = loose
+            row.append(" ".join(render(part.children).split()))
+        elif part.tag == "tr":
+            rows.append(row := [])
+            loose = None
+            parts.extend((c, row) for c in reversed(part.children))
+        elif part.holds_cells or part.tag in ("thead", "tbody", "tfoot"):
+            parts.extend((c, row) for c in reversed(part.children))
+        else:
+            (captions if part.tag == "caption" else stray).append(part)
     widths = [max((width(r[i]) for r in rows if i < len(r)), default=0) for i in range(max(map(len, rows), default=0))]
-    return ["  ".join(c + " " * (w - width(c)) for c, w in zip(r, widths)).rstrip() for r in rows if any(r)]
+    before = [line for part in (stray, captions) if any(isinstance(c, Node) or c.strip() for c in part) for line in render(part).split("\n") if line]
+    return before + ["  ".join(c + " " * (w - width(c)) for c, w in zip(r, widths)).rstrip() for r in rows if any(r)]
 
 
 def render(children: list) -> str:
@@ -158,34 +213,27 @@ def render(children: list) -> str:
             page.line.append(node if preserved else _SPACE.sub(" ", node))
         elif node.tag == "br":
             page.end_line()
-        elif node.tag in HIDDEN or _HIDDEN.search(node.attributes):
+        elif node.hidden():
             continue
         elif node.tag in ("ul", "ol", "table"):
             page.end_line(blank=True)
-            page.lines += _list(node) if node.tag != "table" else _table(node) + _around(node)
+            page.lines += _list(node) if node.tag != "table" else _table(node)
             page.end_line(blank=True)
         else:
-            if node.tag in BLOCKS:
+            if node.tag in BLOCKS or node.tag in OPTIONS or node.tag == "select":
                 blank = node.tag in SPACED
                 page.end_line(blank)
                 steps.append((lambda blank=blank: page.end_line(blank), False))
-            steps.extend((c, preserved or node.tag == "pre") for c in reversed(node.children))
+            steps.extend((c, preserved or node.tag in ("pre", "textarea")) for c in reversed(node.children))
     return page.text()
 
 
-def _around(table: Node) -> list[str]:
-    """What a table holds outside its rows: captions and misplaced text."""
-    rest = [c for c in table.children if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup")]
-    text = render(rest) if any(isinstance(c, Node) or c.strip() for c in rest) else ""
-    return text.split("\n") if text else []
-
-
 def _list(node: Node) -> list[str]:
-    start = _START.search(node.attributes)
+    start = re.match(r"\s*(\d{1,9})", node.named().get("start", ""), re.A)
     number, lines = int(start[1]) if start else 1, []
     for child in node.children:
         item = isinstance(child, Node) and child.tag == "li"
-        text = render(child.children) if item and not _HIDDEN.search(child.attributes) else "" if item else render([child])
+        text = render(child.children) if item and not child.hidden() else "" if item else render([child])
         if not text:
             continue
         mark = ("- " if node.tag == "ul" else f"{number}. ") if item else "  "
