@@ -24,9 +24,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[REMOVED]"}
-#: Characters on either side of an entity in which terms may reveal it.
-NEAR = 80
-_WORD = r"(?U)[\p{L}\p{N}_]{4,}"
+_WORD = r"(?U)[\p{L}\p{N}_]+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -54,18 +52,15 @@ def _holds(kind: str, found: Column) -> Column:
 
 
 def spans(text: Column, kind: str, pattern: Column) -> Column:
-    """Matches as (kind, start, end, value, near): code points, end exclusive,
-    and the text on both sides."""
+    """Matches as (kind, start, end, value): code points, end exclusive."""
     values, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,near:string>>")
+    empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
     start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), empty.alias("found"))
 
     def step(s: Column, value: Column) -> Column:
-        left, right = F.get(between, s["i"]), F.get(between, s["i"] + 1)
-        begin = s["at"] + F.length(left)
+        begin = s["at"] + F.length(F.get(between, s["i"]))
         end = begin + F.length(value)
-        near = F.concat(F.right(left, F.lit(NEAR)), F.lit(" "), F.left(right, F.lit(NEAR)))
-        one = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), value.alias("value"), near.alias("near"))
+        one = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), value.alias("value"))
         return F.struct(end.alias("at"), (s["i"] + 1).alias("i"), F.concat(s["found"], F.array(one)).alias("found"))
 
     found = F.aggregate(values, start, step)["found"]
@@ -73,31 +68,42 @@ def spans(text: Column, kind: str, pattern: Column) -> Column:
     return F.when(text.rlike(pattern) if isinstance(pattern, str) else F.size(values) > 0, kept).otherwise(empty)
 
 
+def _terms(docs: DataFrame) -> DataFrame:
+    """(doc_id, term) for every word outside of email addresses, numbers aside."""
+    text = F.regexp_replace(F.lower("text"), PATTERNS["email"], " ")
+    words = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))).alias("term"))
+    return words.where(~F.col("term").rlike("^[0-9]+$"))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame, folder: str, share: float = 0.9, contexts: int = 3) -> DataFrame:
     """(doc_id, terms): the terms in each document that reveal an entity.
 
     With p(e) the share of documents that hold entity e, and p(e|t) that among
     documents with term t, t reveals log(p(e|t) / p(e)) of the -log p(e) in e.
-    A term counts from ``share`` of it on, if it occurs near e in ``contexts``
-    different surroundings; copies of one text are a single one.
+    A term counts from ``share`` of it on, if it shares ``contexts`` different
+    texts with e, wherever in them both stand; copies of one text are a single one.
     """
     spark = docs.sparkSession
-    near = found.select("doc_id", F.explode("base").alias("m")).select("doc_id", F.concat_ws(":", "m.kind", F.lower("m.value")).alias("entity"), F.lower("m.near").alias("near"))
-    near = near.select("doc_id", "entity", "near", F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(_WORD), F.lit(0)))).alias("term"))
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("near").alias("contexts"), F.countDistinct("doc_id").alias("both"))
-    pairs.where((F.col("contexts") >= contexts) & ~F.col("term").rlike("^[0-9]+$")).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("entity string, term string, contexts long, both long").parquet(f"{folder}/pairs")
-    terms = pairs.select("term").distinct()
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    uses = docs.select("doc_id", F.explode(words).alias("term")).join(terms, "term") if not pairs.isEmpty() else docs.select("doc_id", F.lit("").alias("term")).limit(0)
-    uses.select("doc_id", "term").write.parquet(f"{folder}/uses")
-    uses = spark.read.schema("doc_id long, term string").parquet(f"{folder}/uses")
-    holders = near.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
     total = F.lit(float(max(docs.count(), 2)))
-    counted = pairs.join(uses.groupBy("term").agg(F.count("*").alias("n")), "term").join(holders, "entity")
+    held = found.select("doc_id", "digest", F.explode("base").alias("m")).select("doc_id", "digest", F.concat_ws(":", "m.kind", F.lower("m.value")).alias("entity")).distinct()
+    entities = held.groupBy("entity").agg(F.count("*").alias("holders"), F.countDistinct("digest").alias("texts")).where(F.col("texts") >= contexts)
+    # Even if all holders of e have t, t can't be in more documents than this and reveal enough.
+    most = F.col("holders") * F.pow(total / F.col("holders"), F.lit(1 - share)) * (1 + 1e-9)
+    held.join(entities.select("entity", "holders", most.alias("most")), "entity").write.parquet(f"{folder}/held")
+    held = spark.read.schema("entity string, doc_id long, digest string, holders long, most double").parquet(f"{folder}/held")
+    limit = held.agg(F.max("most")).first()[0]
+    if limit is None:
+        return spark.createDataFrame([], "doc_id long, terms array<string>")
+    counts = _terms(docs).groupBy("term").agg(F.count("*").alias("n")).where(F.col("n").between(contexts, limit))
+    within = _terms(docs.join(held.select("doc_id").distinct(), "doc_id", "left_semi")).distinct().join(counts, "term")
+    pairs = held.join(within, "doc_id").where(F.col("n") <= F.col("most"))
+    pairs = pairs.groupBy("entity", "term", "holders", "n").agg(F.count("*").alias("both"), F.countDistinct("digest").alias("texts"))
     information = F.log(F.col("both") / F.col("n") * total / F.col("holders")) / F.log(total / F.col("holders"))
-    telling = counted.where(information >= share).select("term").distinct()
-    return uses.join(telling, "term").groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    pairs.where((F.col("texts") >= contexts) & (information >= share)).select("term").distinct().write.parquet(f"{folder}/telling")
+    telling = spark.read.schema("term string").parquet(f"{folder}/telling")
+    if telling.isEmpty():
+        return spark.createDataFrame([], "doc_id long, terms array<string>")
+    return _terms(docs).join(telling, "term").groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def personal_data(docs: DataFrame, **options) -> DataFrame:
@@ -112,9 +118,9 @@ def personal_data(docs: DataFrame, **options) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*(spans(F.col("text"), kind, F.lit(p)) for kind, p in PATTERNS.items()))
     rows = docs.withColumn("text", text)
-    rows.select("doc_id", base.alias("base")).where(F.size("base") > 0).write.parquet(f"{folder}/found")
-    kinds = "array<struct<kind:string,start:int,end:int,value:string,near:string>>"
-    found = spark.read.schema(f"doc_id long, base {kinds}").parquet(f"{folder}/found")
+    rows.select("doc_id", F.sha2("text", 256).alias("digest"), base.alias("base")).where(F.size("base") > 0).write.parquet(f"{folder}/found")
+    kinds = "array<struct<kind:string,start:int,end:int,value:string>>"
+    found = spark.read.schema(f"doc_id long, digest string, base {kinds}").parquet(f"{folder}/found")
     terms = revealing_terms(found, rows.select("doc_id", "text"), folder, **options).withColumnRenamed("doc_id", "id")
     pattern = F.concat(F.lit(r"(?iuU)(?<![\p{L}\p{N}_])(?:"), F.array_join("known", "|"), F.lit(r")(?![\p{L}\p{N}_])"))
     none = F.array().cast(kinds)
