@@ -91,6 +91,20 @@ def prune(vectors: np.ndarray, of: np.ndarray, candidates: np.ndarray) -> np.nda
     return out
 
 
+def link_back(vectors: np.ndarray, edges: np.ndarray, now: np.ndarray) -> None:
+    """Offer every vector the links back to those of ``now`` that link to it."""
+    back = np.stack([edges[now].ravel(), np.repeat(now, edges.shape[1])])[:, edges[now].ravel() >= 0]
+    back = back[:, np.argsort(back[0], kind="stable")]
+    to, first, count = np.unique(back[0], return_index=True, return_counts=True)
+    for some in (count <= DEGREE, count > DEGREE):  # the few with many links need wider rows
+        if some.any():
+            n = count[some]
+            incoming = np.full((len(n), n.max()), -1)
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            incoming[np.repeat(np.arange(len(n)), n), place] = back[1][np.repeat(first[some], n) + place]
+            edges[to[some]] = prune(vectors, to[some], np.concatenate([edges[to[some]], incoming], 1))
+
+
 def build_graph(vectors: np.ndarray, seed: int = 1, batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """Edges of every vector, and the entries from which searches start."""
     rng = np.random.default_rng(seed)
@@ -103,14 +117,7 @@ def build_graph(vectors: np.ndarray, seed: int = 1, batch: int = 256) -> tuple[n
         now = order[lo : lo + batch]
         found = beam_search(vectors, edges, entries, vectors[now], BEAM)
         edges[now] = prune(vectors, now, np.concatenate([found, edges[now]], 1))
-        back = np.stack([edges[now].ravel(), np.repeat(now, DEGREE)])[:, edges[now].ravel() >= 0]
-        back = back[:, np.argsort(back[0], kind="stable")]
-        to, first, count = np.unique(back[0], return_index=True, return_counts=True)
-        incoming = np.full((len(to), DEGREE), -1)
-        place = np.arange(back.shape[1]) - np.repeat(first, count)
-        fits = place < DEGREE
-        incoming[np.repeat(np.arange(len(to)), count)[fits], place[fits]] = back[1][fits]
-        edges[to] = prune(vectors, to, np.concatenate([edges[to], incoming], 1))
+        link_back(vectors, edges, now)
     return edges, entries
 
 
