@@ -21,7 +21,9 @@ from trialwise.session import work_dir
 
 #: Words of one block, on average over all sources.
 BLOCK_WORDS = 1 << 16
+#: Shards at least, and words of one at most, on average, before there are more.
 SHARDS = 16
+SHARD_WORDS = 1 << 24
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -114,9 +116,12 @@ def shard_quotas(blocks: DataFrame, shards: int = SHARDS, seed: int = 1) -> Data
     return nodes.select("shard", F.explode("quotas").alias("q")).select("q.source", "shard", F.col("q.n").alias("quota"))
 
 
-def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3, shards: int = SHARDS, seed: int = 1) -> DataFrame:
+def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3, shards: int | None = None, seed: int = 1) -> DataFrame:
     """Decide what the mix takes of every document.
 
+    Without ``shards``, their number (a power of two) grows with the words of all
+    documents, so that a shard keeps a bounded size.
+
     Returns ``doc_id``, ``source``, ``size`` (words; 0 for NULL), ``source_size``,
     ``target`` and ``parts``: for each time the document is taken, the shard, the
     position in it and the number of ``words`` taken from its start.  A source's
@@ -130,6 +135,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats:
     sized = spark.read.schema("doc_id long, source string, size long").parquet(f"{folder}/sizes")
     total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     groups = -(-total // BLOCK_WORDS) or 1
+    shards = shards or max(SHARDS, 1 << (-(-total // SHARD_WORDS) - 1).bit_length() if total else 1)
     order = F.xxhash64("doc_id", F.lit(seed))
     rows = sized.withColumn("order", order).withColumn("block", F.pmod(order, F.lit(groups)))
     blocks = rows.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
