@@ -4,6 +4,7 @@ from trialwise.functions.amounts import parse_amount
 from trialwise.functions.dates import (
     MONTH_ABBREVIATIONS,
     calendar_rank,
+    date_ordinal,
     first_of_month,
     from_epoch,
     is_month_text,
@@ -12,6 +13,8 @@ from trialwise.functions.dates import (
     month_number,
     month_ordinal,
     month_text_epoch,
+    ordinal_date,
+    start_month_ordinal,
     to_epoch,
 )
 from trialwise.functions.text import (
@@ -31,6 +34,7 @@ from trialwise.functions.text import (
 __all__ = [
     "MONTH_ABBREVIATIONS",
     "calendar_rank",
+    "date_ordinal",
     "first_of_month",
     "from_epoch",
     "is_header",
@@ -41,9 +45,11 @@ __all__ = [
     "month_ordinal",
     "month_text_epoch",
     "name_key",
+    "ordinal_date",
     "not_header",
     "parse_amount",
     "split_literal",
+    "start_month_ordinal",
     "str_concat",
     "str_left",
     "str_replace",

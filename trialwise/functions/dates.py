@@ -71,6 +71,38 @@ def month_ordinal(col) -> Column:
     return F.when(is_month_text(c), year * 12 + month_index(F.substring(c, 1, 3)) - 1)
 
 
+# A whole value: full month name in any case, one space, a day, a comma and a year.
+_DAY_OF_MONTH_TEXT = (
+    r"^(?i:january|february|march|april|may|june|july|august|september|october|november|december)"
+    r" [0-9]{1,2}, [0-9]{4}\z"
+)
+
+
+def start_month_ordinal(col) -> Column:
+    """year * 12 + month - 1 of a start date, else NULL.
+
+    Start dates read like 'Mar 2019' or like 'March 3, 2019'; the latter must be
+    a real date.
+    """
+    c = _col(col)
+    month = month_index(F.substring(c, 1, 3))
+    year = F.right(c, F.lit(4)).try_cast("int")
+    day = F.regexp_extract(c, r" ([0-9]{1,2}),", 1).try_cast("int")
+    is_day = c.rlike(_DAY_OF_MONTH_TEXT) & day.between(1, F.day(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(is_day, year * 12 + month - 1).otherwise(month_ordinal(c))
+
+
+def date_ordinal(col) -> Column:
+    """year * 12 + month - 1 of a date."""
+    return F.year(col) * 12 + F.month(col) - 1
+
+
+def ordinal_date(ordinal) -> Column:
+    """The first day of the month with this ordinal."""
+    o = _col(ordinal)
+    return F.make_date(F.floor(o / 12).cast("int"), (o % 12 + 1).cast("int"), F.lit(1))
+
+
 def first_of_month(col) -> Column:
     """The first day of a strict month text as a DATE, else NULL."""
     c = _col(col)

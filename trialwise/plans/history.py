@@ -19,7 +19,7 @@ from trialwise.schemas import RECORD_COLUMNS
 from trialwise.sources.tables import data_rows
 
 _TIE = "loaded_at DESC, " + ", ".join(f"{c} NULLS FIRST" for c in RECORD_COLUMNS)
-_PER_YEAR = f"""rec AS (
+PER_YEAR_SQL = f"""rec AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id, snapshot_year ORDER BY {_TIE}) AS rn
     FROM trials WHERE NOT coalesce(lower(id) = 'id', false) AND id IS NOT NULL) WHERE rn = 1)"""
@@ -92,7 +92,7 @@ def study_status_history(trials: DataFrame) -> DataFrame:
 
 
 STUDY_STATUS_HISTORY_SQL = f"""
-WITH {_PER_YEAR},
+WITH {PER_YEAR_SQL},
 m AS (SELECT id, snapshot_year, status,
              CASE WHEN lag(snapshot_year) OVER w IS NULL OR lag(snapshot_year) OVER w <> snapshot_year - 1
                        OR status IS DISTINCT FROM lag(status) OVER w THEN 1 ELSE 0 END AS new_run,
@@ -132,7 +132,7 @@ def snapshot_diff(trials: DataFrame, old_year: int = 2023, new_year: int = 2024)
 
 
 SNAPSHOT_DIFF_SQL = f"""
-WITH {_PER_YEAR},
+WITH {PER_YEAR_SQL},
 a AS (SELECT * FROM rec WHERE snapshot_year = 2023),
 b AS (SELECT * FROM rec WHERE snapshot_year = 2024),
 j AS (SELECT coalesce(a.id, b.id) AS id, a.id IS NULL AS added, b.id IS NULL AS removed,
@@ -159,7 +159,7 @@ def status_transitions(trials: DataFrame) -> DataFrame:
 
 
 STATUS_TRANSITIONS_SQL = f"""
-WITH {_PER_YEAR},
+WITH {PER_YEAR_SQL},
 s AS (SELECT snapshot_year AS to_year, lag(snapshot_year) OVER w AS from_year,
              lag(status) OVER w AS from_status, status AS to_status
       FROM rec WINDOW w AS (PARTITION BY id ORDER BY snapshot_year))
@@ -240,7 +240,7 @@ def completion_slippage(trials: DataFrame) -> DataFrame:
 
 
 COMPLETION_SLIPPAGE_SQL = f"""
-WITH {_PER_YEAR},
+WITH {PER_YEAR_SQL},
 e AS (SELECT id, min(snapshot_year) AS first_year, max(snapshot_year) AS last_year,
              first(completion ORDER BY snapshot_year) AS fc, last(completion ORDER BY snapshot_year) AS lc
       FROM rec GROUP BY id HAVING min(snapshot_year) < max(snapshot_year)),

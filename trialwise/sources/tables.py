@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from trialwise.functions.text import not_header
 from trialwise.schemas import RECORD_COLUMNS
 
-TABLES = ("trials", "trial_lines", "mesh", "pharma", "penalty_lines")
+TABLES = (
+    "trials",
+    "trial_lines",
+    "mesh",
+    "pharma",
+    "penalty_lines",
+    "study_outcomes",
+    "condition_revisions",
+    "file_deliveries",
+)
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,6 +49,14 @@ def penalty_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "penalty_lines")
 
 
+def study_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "study_outcomes")
+
+
+def condition_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "condition_revisions")
+
+
 def data_rows(trials_df: DataFrame) -> DataFrame:
     """All rows except stray header rows (id 'Id' in any case)."""
     return trials_df.where(not_header("id"))
