@@ -7,9 +7,9 @@ import pytest
 
 from trialwise.schemas import TRIALS_SCHEMA
 from trialwise.session import local_session
+from trialwise.sources.tables import TABLES
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ("trials", "trial_lines", "mesh", "pharma", "penalty_lines")
 
 
 @pytest.fixture(scope="session")

@@ -8,8 +8,9 @@ import pytest
 
 from tests.conftest import duck
 from trialwise import jobs
-from trialwise.plans import completions, conditions, history, records, registry, report, sponsors, trends
-from trialwise.sources import catalog, lines, penalties
+from trialwise.plans import completions, conditions, history, outcomes, records, registry, report, sponsors, trends
+from trialwise.sources import catalog, lines, penalties, views
+from trialwise.streaming import deliveries
 from trialwise.streaming import jobs as streams
 
 CASES = {
@@ -82,6 +83,13 @@ CASES = {
     "sponsor_penalty_exposure": trends.SPONSOR_PENALTY_EXPOSURE_SQL,
     "condition_first_seen": trends.CONDITION_FIRST_SEEN_SQL,
     "status_by_completion_year": trends.STATUS_BY_COMPLETION_YEAR_SQL,
+    "sponsor_penalty_exposure_ranked": trends.SPONSOR_PENALTY_EXPOSURE_RANKED_SQL,
+    "overdue_studies": outcomes.OVERDUE_STUDIES_SQL,
+    "running_studies_by_month": outcomes.RUNNING_STUDIES_BY_MONTH_SQL,
+    "time_to_stop_by_type": outcomes.TIME_TO_STOP_BY_TYPE_SQL,
+    "root_stop_rate_trend": outcomes.ROOT_STOP_RATE_TREND_SQL,
+    "publish_analysis_views": views.PUBLISH_ANALYSIS_VIEWS_SQL,
+    "streaming_release_complete_files": deliveries.STREAMING_RELEASE_COMPLETE_FILES_SQL,
 }
 
 # Analyses whose row order is part of the result.
@@ -94,6 +102,7 @@ ORDERED = {
     "sponsor_root_breadth", "condition_cooccurrence_top", "intervention_condition_pairs_top",
     "non_pharma_sponsors_null_safe", "normalized_non_pharma_sponsors", "penalties_by_year_group",
     "new_studies_per_snapshot", "mesh_match_rate_by_snapshot", "streaming_late_records", "status_by_completion_year",
+    "sponsor_penalty_exposure_ranked", "overdue_studies", "running_studies_by_month",
 }
 
 

@@ -46,9 +46,11 @@ def at_rest(con, sql):
     return sorted((tuple(r) for r in con.execute(sql).fetchall()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-# Jobs whose result does not depend on arrival order; the others rely on
-# records arriving in load order, as deliveries do.
-ORDER_FREE = {"status_counts", "completed_by_month", "sponsor_first_seen", "current_state_upsert", "daily_load_volume"}
+# Jobs whose result does not depend on arrival order; removing repeated records
+# relies on records arriving in load order, as deliveries do.
+ORDER_FREE = {
+    "status_counts", "completed_by_month", "sponsor_first_seen", "current_state_upsert", "daily_load_volume", "late_records",
+}
 
 JOBS = {
     "status_counts": (streams.status_counts, streams.STREAMING_STATUS_COUNTS_SQL),
@@ -61,12 +63,11 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("arrival", ["load_order", "shuffled"])
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize(
+    "name, arrival", [(n, a) for n in sorted(JOBS) for a in ("load_order", "shuffled") if a == "load_order" or n in ORDER_FREE]
+)
 def test_stream_survives_restart_and_replay(spark, odd, scratch, name, arrival):
-    if arrival == "shuffled" and name not in ORDER_FREE:
-        pytest.skip("relies on load-order arrival")
-    order = [("loaded_at", "ascending")] if arrival == "load_order" else None
+    order = [("loaded_at", "ascending") if arrival == "load_order" else ("completion", "ascending")]
     job, sql = JOBS[name]
     src, out = f"{scratch}/arrivals", f"{scratch}/out"
     deliver(f"{odd}/trials.parquet", src, 0, 3, order)

@@ -16,16 +16,19 @@ from trialwise.plans import (
     conditions,
     graphs,
     history,
+    outcomes,
     records,
     registry,
+    rejoined,
     report,
     sponsors,
     trends,
 )
-from trialwise.models import forecast, names, risk, roots
+from trialwise.models import forecast, names, risk, roots, stop_time
 from trialwise.schemas import RECORD_COLUMNS
 from trialwise.session import work_dir
-from trialwise.sources import catalog, lines, penalties, store, tables
+from trialwise.sources import catalog, lines, penalties, store, tables, views
+from trialwise.streaming import deliveries
 from trialwise.streaming import jobs as streams
 
 
@@ -216,20 +219,23 @@ def penalties_by_year_group(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_study_state(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    """Merge every snapshot into a versioned current-state table and return
-    it; merging the same input again leaves the table unchanged."""
-    versions = store.UnitFolders(spark, state_root or work_dir(spark, "current_study_state"), "version")
+    """Merge every snapshot into a stored current-state table and return it;
+    merging the same input again leaves the table unchanged."""
+    state = store.PartitionedVersions(spark, state_root or work_dir(spark, "current_study_state"), "id")
+    latest = state.versions.latest()
+    trials = tables.trials(spark, root)
+    history.store_current_state(state, trials, 0 if latest is None else latest[0] + 1)
+    return state.read(trials.select(*history.STATE_COLUMNS).schema).select(*RECORD_COLUMNS, "snapshot_year")
+
+
+def study_status_history(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    """Extend a stored table of status runs by the given snapshots and return it."""
+    versions = store.UnitFolders(spark, history_root or work_dir(spark, "study_status_history"), "version")
     latest = versions.latest()
-    schema = tables.trials(spark, root).select(*RECORD_COLUMNS, "snapshot_year", "loaded_at").schema
-    previous = None if latest is None else spark.read.schema(schema).parquet(latest[1])
-    number = 0 if latest is None else latest[0] + 1
-    versions.write(history.merge_current_state(previous, tables.trials(spark, root)), number)
-    state = versions.read_latest(schema)
-    return state.select(*RECORD_COLUMNS, "snapshot_year")
-
-
-def study_status_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.study_status_history(tables.trials(spark, root))
+    previous = None if latest is None else spark.read.parquet(latest[1])
+    merged = history.merge_status_history(previous, tables.trials(spark, root))
+    versions.write(merged, 0 if latest is None else latest[0] + 1)
+    return versions.read_latest(merged.schema)
 
 
 def snapshot_diff(spark: SparkSession, root: str, old_year: int = 2023, new_year: int = 2024) -> DataFrame:
@@ -277,10 +283,13 @@ def raw_line_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_penalty_amendments(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
-    """Parse the amendment file and write the parsed records as a table."""
-    path = output_path or f"{work_dir(spark, 'ingest_penalty_amendments')}/amendments"
-    penalties.parse_penalty_lines(tables.penalty_lines(spark, root)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*penalties.INGESTED_COLUMNS)
+    """Parse the amendment file; write its records to the table ``amendments`` and the
+    lines that are none to ``quarantine``, both under ``output_path``."""
+    path = output_path or work_dir(spark, "ingest_penalty_amendments")
+    lines = tables.penalty_lines(spark, root)
+    penalties.parse_penalty_lines(lines).write.parquet(f"{path}/amendments")
+    penalties.quarantined_penalty_lines(lines).write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/amendments").select(*penalties.INGESTED_COLUMNS)
 
 
 def apply_penalty_amendments(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
@@ -423,3 +432,47 @@ def condition_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 def status_by_completion_year(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
     return trends.status_by_completion_year(tables.trials(spark, root), snapshot_year)
+
+
+def sponsor_penalty_exposure_ranked(spark: SparkSession, root: str) -> DataFrame:
+    return trends.sponsor_penalty_exposure_ranked(tables.trials(spark, root), tables.pharma(spark, root))
+
+
+def conditions_rejoined(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return rejoined.conditions_rejoined(tables.trials(spark, root), tables.mesh(spark, root), snapshot_year)
+
+
+def overdue_studies(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return outcomes.overdue_studies(tables.trials(spark, root), snapshot_year)
+
+
+def running_studies_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.running_studies_by_month(tables.trials(spark, root), tables.study_outcomes(spark, root))
+
+
+def time_to_stop_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.time_to_stop_by_type(tables.trials(spark, root), tables.study_outcomes(spark, root))
+
+
+def root_stop_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.root_stop_rate_trend(
+        tables.trials(spark, root), tables.mesh(spark, root), tables.condition_revisions(spark, root)
+    )
+
+
+def stop_time_model(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return stop_time.stop_time(tables.trials(spark, root), tables.study_outcomes(spark, root), snapshot_year)
+
+
+def publish_analysis_views(
+    spark: SparkSession, root: str, snapshot_year: int = 2021, report_year: int = 2021
+) -> DataFrame:
+    """Store the report's named views in the catalog and count their rows."""
+    paths = [tables.table_path(root, name) for name in ("trials", "mesh", "pharma")]
+    return views.publish_analysis_views(spark, *paths, snapshot_year, report_year)
+
+
+def streaming_release_complete_files(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out = _stream_out(spark, "streaming_release_complete_files", out_root)
+    paths = [tables.table_path(root, name) for name in ("trial_lines", "file_deliveries")]
+    return deliveries.release_complete_files(spark, *paths, out)

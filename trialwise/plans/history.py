@@ -16,6 +16,7 @@ from trialwise.functions.dates import first_of_month, month_ordinal
 from trialwise.operators.joins import broadcast_if_small
 from trialwise.operators.records import newest_record, pick_one, record_per_snapshot, record_tiebreak
 from trialwise.schemas import RECORD_COLUMNS
+from trialwise.sources.store import PartitionedVersions
 from trialwise.sources.tables import data_rows
 
 _TIE = "loaded_at DESC, " + ", ".join(f"{c} NULLS FIRST" for c in RECORD_COLUMNS)
@@ -46,12 +47,27 @@ SELECT {_COLS}, snapshot_year FROM (
 """
 
 
+STATE_COLUMNS = [*RECORD_COLUMNS, "snapshot_year", "loaded_at"]
+
+
+def store_current_state(state: PartitionedVersions, updates: DataFrame, version: int) -> None:
+    """Merge ``updates`` into a stored current-state table as its next ``version``.
+
+    The table lies in parts by a hash of the study id; parts without an updated
+    study are neither read nor written.
+    """
+    rows = study_rows(updates).select(*STATE_COLUMNS)
+    parts = [r[0] for r in rows.select(state.part()).distinct().collect()]  # at most the number of parts
+    previous = state.read(rows.schema, parts, before=version)
+    state.write(merge_current_state(previous, rows), version)
+
+
 def merge_current_state(state: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into a current-state table (nine text columns,
     snapshot_year and loaded_at): per id the larger snapshot year wins, then
     the later load, then the smaller record text.  Merging is associative and
     idempotent, so batches can arrive in any order and be replayed."""
-    cols = [*RECORD_COLUMNS, "snapshot_year", "loaded_at"]
+    cols = STATE_COLUMNS
     incoming = study_rows(updates).select(*cols)
     order = [F.col("snapshot_year").desc()] + record_tiebreak()
     if state is None:
@@ -67,7 +83,31 @@ def merge_current_state(state: DataFrame | None, updates: DataFrame) -> DataFram
 
 def study_status_history(trials: DataFrame) -> DataFrame:
     """Runs of consecutive snapshot years with the same status per study."""
-    recs = record_per_snapshot(study_rows(trials), cluster_by_id=True).select("id", "snapshot_year", "status")
+    return _status_runs(_yearly_status(trials))
+
+
+def merge_status_history(history: DataFrame | None, snapshots: DataFrame) -> DataFrame:
+    """Extend a stored history by one or more whole snapshots.
+
+    A year that the history covers already is replaced, so snapshots may come in any
+    order and again.  Stored runs are laid out by year, a few small rows per study,
+    beside the new snapshots' records; no older record is read again.
+    """
+    new = _yearly_status(snapshots)
+    if history is None:
+        return _status_runs(new)
+    years = F.sequence("valid_from", "valid_to")
+    known = history.select("id", F.explode(years).alias("snapshot_year"), "status")
+    given = snapshots.select("snapshot_year").distinct()
+    kept = known.join(F.broadcast(given), "snapshot_year", "left_anti")  # one row per year
+    return _status_runs(kept.select("id", "snapshot_year", "status").unionByName(new).repartition("id"))
+
+
+def _yearly_status(trials: DataFrame) -> DataFrame:
+    return record_per_snapshot(study_rows(trials), cluster_by_id=True).select("id", "snapshot_year", "status")
+
+
+def _status_runs(recs: DataFrame) -> DataFrame:
     w = Window.partitionBy("id").orderBy("snapshot_year")
     prev_year = F.lag("snapshot_year").over(w)
     prev_status = F.lag("status").over(w)

@@ -4,10 +4,11 @@ report year, each written to its own folder under an output root."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialwise.plans import registry
+from trialwise.operators.ranking import rank_order
+from trialwise.plans import records, registry
 from trialwise.schemas import RECORD_COLUMNS
 from trialwise.sources.tables import snapshot
 
@@ -45,6 +46,40 @@ def report_frames(
     }
 
 
+# Analyses that count groups, and the column that names these.
+_ANSWERS = {
+    "studies_by_type": "type",
+    "top_conditions": "condition",
+    "top_condition_roots": "root",
+    "top_non_pharma_sponsors": "sponsor",
+    "completed_by_month": "month",
+    "top_offending_companies": "company",
+    "top_failed_sponsors": "sponsor",
+    "top_interventions": "intervention",
+}
+
+
+def registry_answers(
+    trials: DataFrame, mesh: DataFrame, pharma: DataFrame, snapshot_year: int = 2021, report_year: int = 2021
+) -> DataFrame:
+    """The rows of all count analyses in one table: analysis, position, label, n.
+
+    Each analysis has a few rows (a ranking, the months of a year, the study types),
+    so numbering them in one task is cheap at any size.
+    """
+    frames = report_frames(trials, mesh, pharma, snapshot_year, report_year)
+    measures = ("n_rows", "n_ids", "n_distinct_rows")
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(m).alias("label"), F.col(m).alias("n")) for i, m in enumerate(measures)])
+    out = frames["study_count"].select(F.lit("study_count").alias("analysis"), F.inline(rows))
+    for name, label in _ANSWERS.items():
+        order = [F.col("month_no")] if name == "completed_by_month" else rank_order("n", label)
+        place = F.row_number().over(Window.orderBy(*order))
+        out = out.unionByName(
+            frames[name].select(F.lit(name).alias("analysis"), place.alias("position"), F.col(label).alias("label"), "n")
+        )
+    return out
+
+
 def run_registry_report(
     spark: SparkSession,
     trials: DataFrame,
@@ -57,6 +92,9 @@ def run_registry_report(
     """Write each analysis to ``<output_root>/<analysis>`` (replacing what a
     previous report wrote there) and return (analysis, n_rows written).
 
+    Before them, the snapshot's rule violations are counted and written to
+    ``<output_root>/validation``, so that a bad load shows beside its figures.
+
     The snapshot's rows are read once and kept on executor disks while the
     analyses run, instead of filtering the whole table once per analysis.
     """
@@ -65,6 +103,7 @@ def run_registry_report(
     rows = rows.persist(StorageLevel.DISK_ONLY)
     written = []
     try:
+        records.validate_snapshot_records(rows).coalesce(1).write.mode("overwrite").parquet(f"{root}/validation")
         for name, frame in report_frames(rows, mesh, pharma, snapshot_year, report_year).items():
             path = f"{root}/{name}"
             frame.coalesce(1).write.mode("overwrite").parquet(path)

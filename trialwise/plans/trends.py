@@ -176,3 +176,62 @@ WHERE snapshot_year = 2021 AND {_DATA}
   AND regexp_full_match(completion, '(?i)(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) [0-9]{{4}}')
 GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST
 """
+
+
+def sponsor_penalty_exposure_ranked(trials: DataFrame, pharma: DataFrame, window_years: int = 5) -> DataFrame:
+    """Drug-company sponsors of every snapshot, ranked by the penalties of the
+    snapshot year and the years before it, and by how often their studies stop.
+
+    Each penalty is counted towards the snapshot years whose window it falls into,
+    so sponsors and penalties meet on equal keys.
+    """
+    parents = broadcast_if_small(pharma.select(F.col("parent_company").alias("sponsor")).where("sponsor IS NOT NULL").distinct())
+    stopped = F.col("status").isin(*STOPPED_STATUSES)
+    records = data_rows(trials).groupBy("snapshot_year", "sponsor").agg(
+        F.count("*").alias("n_rows"), F.count_if(stopped).alias("n_stopped")
+    )
+    year = F.when(F.col("penalty_year").rlike(r"^[0-9]{4}\z"), F.col("penalty_year").try_cast("int"))
+    amount = parse_amount("penalty_amount_adjusted_for_eliminating_multiple_counting")
+    penalties = (
+        pharma.select(F.col("parent_company").alias("sponsor"), year.alias("year"), amount.alias("amount"))
+        .where("sponsor IS NOT NULL AND year IS NOT NULL")
+        .groupBy("sponsor", "year")
+        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+        .select("sponsor", "n", "amount", F.explode(F.sequence("year", F.col("year") + (window_years - 1))).alias("snapshot_year"))
+        .groupBy("snapshot_year", "sponsor")
+        .agg(F.sum("n").alias("n_penalties"), F.sum("amount").alias("penalty_total"))
+    )
+    rows = records.join(parents, "sponsor", "left_semi").join(penalties, ["snapshot_year", "sponsor"], "left")
+    zero = F.lit(0).cast("long")
+    rows = rows.select(
+        "snapshot_year",
+        "sponsor",
+        "n_rows",
+        "n_stopped",
+        (F.col("n_stopped") / F.col("n_rows")).alias("stop_rate"),
+        F.coalesce("n_penalties", zero).alias("n_penalties"),
+        F.coalesce("penalty_total", zero).alias("penalty_total"),
+    )
+
+    def rank(measure: str):
+        return F.rank().over(Window.partitionBy("snapshot_year").orderBy(F.col(measure).desc()))
+
+    ranked = rows.withColumn("penalty_rank", rank("penalty_total")).withColumn("stop_rank", rank("stop_rate"))
+    return ranked.orderBy("snapshot_year", "penalty_rank", "sponsor")
+
+
+SPONSOR_PENALTY_EXPOSURE_RANKED_SQL = f"""
+WITH r AS (SELECT snapshot_year, sponsor, count(*) AS n_rows,
+                  count(*) FILTER (WHERE status IN ('Withdrawn', 'Terminated')) AS n_stopped
+           FROM trials WHERE {_DATA} AND sponsor IN (SELECT parent_company FROM pharma WHERE parent_company IS NOT NULL)
+           GROUP BY 1, 2),
+p AS (SELECT parent_company, CASE WHEN regexp_full_match(penalty_year, '[0-9]{{4}}') THEN CAST(penalty_year AS INTEGER) END AS year,
+             replace(replace(penalty_amount_adjusted_for_eliminating_multiple_counting, '$', ''), ',', '') AS amount
+      FROM pharma),
+t AS (SELECT r.*, n_stopped / n_rows AS stop_rate, count(parent_company) AS n_penalties,
+             CAST(coalesce(sum(CASE WHEN regexp_full_match(amount, '[0-9]+') THEN TRY_CAST(amount AS BIGINT) END), 0) AS BIGINT) AS penalty_total
+      FROM r LEFT JOIN p ON parent_company = sponsor AND year BETWEEN snapshot_year - 4 AND snapshot_year GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY snapshot_year ORDER BY penalty_total DESC) AS INTEGER) AS penalty_rank,
+       CAST(rank() OVER (PARTITION BY snapshot_year ORDER BY stop_rate DESC) AS INTEGER) AS stop_rank
+FROM t ORDER BY snapshot_year, penalty_rank, sponsor
+"""

@@ -88,3 +88,12 @@ PENALTY_LINES_SCHEMA = T.StructType(
         T.StructField("line", T.StringType(), True),
     ]
 )
+
+FILE_DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("delivered_at", T.TimestampNTZType(), True),
+        T.StructField("n_lines", T.LongType(), True),
+    ]
+)

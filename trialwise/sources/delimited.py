@@ -14,16 +14,21 @@ from trialwise.schemas import MESH_SCHEMA, PHARMA_SCHEMA, RECORD_SCHEMA
 
 
 def scan_pipe_delimited(
-    spark: SparkSession, path: str, schema: T.StructType | None = RECORD_SCHEMA, mode: str = "PERMISSIVE"
+    spark: SparkSession, path: str, schema: T.StructType | None = RECORD_SCHEMA, mode: str = "DROPMALFORMED"
 ) -> DataFrame:
     """Read '|'-separated files with a header line.  Quotes are ordinary
     text (quoting is off); empty fields become NULL.  With ``schema=None``
-    column names come from the header, all as strings."""
+    column names come from the header, all as strings.
+
+    Lines with more or fewer fields than columns are no records and are left out;
+    ``mode="PERMISSIVE"`` pads or cuts them, ``"FAILFAST"`` stops at the first.
+    """
     reader = (
         spark.read.option("sep", "|")
         .option("header", True)
         .option("quote", "")
         .option("mode", mode)
+        .option("columnPruning", False)  # count the fields of every line, whatever columns are read
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -81,6 +86,21 @@ def skip_header(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_csv(df: DataFrame, path: str, records_per_file: int = 0) -> None:
+    """Write comma-separated files with a header and every field quoted, as
+    :func:`scan_csv` reads them.  Several files (``records_per_file``) can be read
+    in parallel even if their records span lines."""
+    (
+        df.write.option("header", True)
+        .option("quoteAll", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", records_per_file)
+        .csv(path)
+    )
+
+
 def snapshot_file(root: str, year: int, template: str = "clinicaltrial_{year}.csv") -> str:
     return f"{root.rstrip('/')}/{template.format(year=year)}"
 

@@ -58,6 +58,11 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def malformed_reason() -> F.Column:
+    """Why a classified line is no record."""
+    return F.when(F.col("n_fields") < FIELDS, F.lit("short")).otherwise(F.lit("long"))
+
+
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Non-blank, non-header lines without exactly nine fields, with a reason."""
     classified = classify_lines(lines)
@@ -67,7 +72,7 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         "n_fields",
-        F.when(F.col("n_fields") < FIELDS, F.lit("short")).otherwise(F.lit("long")).alias("reason"),
+        malformed_reason().alias("reason"),
     )
 
 

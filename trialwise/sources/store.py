@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -91,3 +92,31 @@ class UnitFolders:
     def read_latest(self, schema, before: int | None = None) -> DataFrame | None:
         unit = self.latest(before)
         return None if unit is None else self.spark.read.schema(schema).parquet(unit[1])
+
+
+class PartitionedVersions:
+    """A table in hash parts of its key, of which each version holds only the parts
+    it changed; the table is the newest committed copy of every part."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, parts: int = 64):
+        self.versions = UnitFolders(spark, root, "version")
+        self.spark, self.key, self.parts = spark, key, parts
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
+    def write(self, df: DataFrame, number: int) -> bool:
+        """Write whole parts as version ``number``, unless it is committed already."""
+        rows = df.withColumn("part", self.part())
+        return self.versions.write(rows.hint("rebalance", "part"), number, partition_by=("part",))
+
+    def read(self, schema, parts: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """The table, or some of its parts, as of the version ``before``."""
+        newest: dict[str, str] = {}
+        for number, path in self.versions.committed():
+            if before is None or number < before:
+                newest |= {name: f"{path}/{name}" for name in child_dirs(self.spark, path) if name.startswith("part=")}
+        paths = [path for name, path in newest.items() if parts is None or int(name.split("=")[1]) in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trialwise.functions.dates import is_month_text, month_index, month_name
 from trialwise.functions.text import not_header
 from trialwise.operators.joins import broadcast_if_small
-from trialwise.plans.history import merge_current_state
+from trialwise.plans.history import STATE_COLUMNS, store_current_state
 from trialwise.schemas import RECORD_COLUMNS, TRIAL_LINES_SCHEMA, TRIALS_SCHEMA
 from trialwise.sources import store
 from trialwise.sources.lines import parse_snapshot_lines, quarantined_lines
@@ -160,65 +160,58 @@ def dedup_records(spark: SparkSession, source: str, out_root: str, max_files_per
 def late_records(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows per snapshot year and rows loaded after the next year's loading began.
 
-    Each batch updates the first load time seen per year (earlier batches'
-    minima plus this batch's) and counts its rows of year Y loaded after the
-    first load of Y+1.  Rows arrive in load order, so a late row never
-    arrives before the first row of the next year.
+    Files may arrive in any order.  The moment from which a year's rows are late can
+    still move back as earlier loads of the next year come in, but never forward.
+    So each batch counts what is late by the moment known so far, and keeps the
+    other rows' load times (as counts) until the end decides.
     """
     units = store.UnitFolders(spark, f"{out_root}/partials", "batch")
     rows = read_parquet_stream(spark, source, TRIALS_SCHEMA, max_files_per_trigger)
-    partial_schema = "snapshot_year int, n_rows bigint, n_late bigint, first_loaded timestamp_ntz"
+    partial_schema = "snapshot_year int, loaded_at timestamp_ntz, first_loaded timestamp_ntz, n bigint"
+
+    def late_from(firsts: DataFrame) -> DataFrame:
+        """Per year, the first load of the year after it (one row per year)."""
+        starts = firsts.groupBy((F.col("snapshot_year") - 1).alias("snapshot_year"))
+        return broadcast_if_small(starts.agg(F.min("first_loaded").alias("late_from")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if units.is_committed(batch_id):
             return
-        mins = batch.groupBy("snapshot_year").agg(F.min("loaded_at").alias("first_loaded"))
         earlier = [p for n, p in units.committed() if n < batch_id]
+        firsts = batch.select("snapshot_year", F.col("loaded_at").alias("first_loaded"))
         if earlier:
-            prev = spark.read.schema(partial_schema).parquet(*earlier).select("snapshot_year", "first_loaded")
-            mins = mins.unionByName(prev).groupBy("snapshot_year").agg(F.min("first_loaded").alias("first_loaded"))
-        next_start = mins.select((F.col("snapshot_year") - 1).alias("snapshot_year"), F.col("first_loaded").alias("t_next"))
-        counted = batch.join(broadcast_if_small(next_start), "snapshot_year", "left").groupBy("snapshot_year").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(F.coalesce(F.col("loaded_at") > F.col("t_next"), F.lit(False))).alias("n_late"),
-            F.min("loaded_at").alias("first_loaded"),
-        )
-        units.write(counted, batch_id)
+            firsts = firsts.unionByName(spark.read.schema(partial_schema).parquet(*earlier).select(*firsts.columns))
+        settled = F.when(~F.coalesce(F.col("loaded_at") > F.col("late_from"), F.lit(False)), F.col("loaded_at"))
+        counted = batch.join(late_from(firsts), "snapshot_year", "left").groupBy("snapshot_year", settled.alias("open_at"))
+        counted = counted.agg(F.min("loaded_at").alias("first_loaded"), F.count("*").alias("n"))
+        units.write(counted.select("snapshot_year", F.col("open_at").alias("loaded_at"), "first_loaded", "n"), batch_id)
 
     run_until_caught_up(rows.writeStream.foreachBatch(write), f"{out_root}/_checkpoint")
     partials = units.read_all(partial_schema)
-    totals = partials.groupBy("snapshot_year").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late")
+    late = F.col("loaded_at").isNull() | F.coalesce(F.col("loaded_at") > F.col("late_from"), F.lit(False))
+    totals = partials.join(late_from(partials), "snapshot_year", "left").groupBy("snapshot_year").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("n_late")
     )
     return totals.orderBy("snapshot_year")
 
 
-_STATE_COLUMNS = [*RECORD_COLUMNS, "snapshot_year", "loaded_at"]
-
-
 def current_state_upsert(
     spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Merge each batch into a current-state table keyed by id.
 
-    Version N of the table is the merge of batch N into the newest committed
-    version before N; a replayed batch whose version exists is skipped.
+    Version N of the table holds the parts that batch N changed; a replayed batch
+    whose version exists is skipped.
     """
-    versions = store.UnitFolders(spark, f"{out_root}/state", "version")
+    state = store.PartitionedVersions(spark, f"{out_root}/state", "id")
     rows = read_parquet_stream(spark, source, TRIALS_SCHEMA, max_files_per_trigger)
-    state_schema = rows.select(*_STATE_COLUMNS).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if versions.is_committed(batch_id):
-            return
-        previous = versions.read_latest(state_schema, before=batch_id)
-        versions.write(merge_current_state(previous, batch), batch_id)
+        if not state.versions.is_committed(batch_id):
+            store_current_state(state, batch, batch_id)
 
     run_until_caught_up(rows.writeStream.foreachBatch(write), f"{out_root}/_checkpoint")
-    final = versions.read_latest(state_schema)
-    if final is None:
-        final = spark.createDataFrame([], state_schema)
-    return final.select(*RECORD_COLUMNS, "snapshot_year")
+    return state.read(rows.select(*STATE_COLUMNS).schema).select(*RECORD_COLUMNS, "snapshot_year")
 
 
 def line_ingest(
