@@ -8,7 +8,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialwise.llm import decontamination, html_text, language_model, mixing, near_duplicates, personal_data, quality, token_counts, toxicity, vector_search
+from trialwise.llm import (
+    decontamination,
+    html_text,
+    language_model,
+    lexical_search,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    sharding,
+    source_divergence,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from trialwise.llm.labelled import fold
 
 
@@ -71,3 +85,22 @@ def score_language_model(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False))
     scored = language_model.language_model_scores(_table(spark, root, "documents"), held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How every source's word use differs from the other sources of its language."""
+    return source_divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Forty shards of nearly equal bytes; adding a shard moves documents between all of
+    them, so none is said to grow."""
+    placed = sharding.document_shards(_table(spark, root, "documents"), shards=40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

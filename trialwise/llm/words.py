@@ -99,6 +99,13 @@ class Words:
     first: np.ndarray
     sums: np.ndarray
 
+    @classmethod
+    def over(cls, raw: np.ndarray, start: np.ndarray, end: np.ndarray, first: np.ndarray | None = None) -> Words:
+        """Words at known places."""
+        sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _power("up", len(raw) + 1)[: len(raw)], out=sums[1:])
+        return cls(raw, start, end, np.array([0, len(start)]) if first is None else first, sums)
+
     def hashes(self, length: int | None = None) -> np.ndarray:
         """A 64-bit hash of every word, or of its first ``length`` bytes."""
         end = self.end if length is None else np.minimum(self.end, self.start + length)
@@ -129,9 +136,7 @@ def words(text: pa.Array, separators: bytes = WHITESPACE, lower: bool = True) ->
     before = np.concatenate([[False], inside[:-1]])
     start = np.flatnonzero(inside & (edge | ~before))
     end = np.flatnonzero(before & (edge | ~inside))
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _power("up", len(raw) + 1)[: len(raw)], out=sums[1:])
-    return Words(raw, start, end, np.searchsorted(start, offsets), sums)
+    return Words.over(raw, start, end, np.searchsorted(start, offsets))
 
 
 def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
