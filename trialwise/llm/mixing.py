@@ -17,10 +17,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialwise.operators.joins import broadcast_if_small
 from trialwise.session import work_dir
 
 #: Words of one block, on average over all sources.
 BLOCK_WORDS = 1 << 16
+#: Blocks at most; beyond them, each holds more words.
+BLOCKS = 1 << 20
 #: Shards at least, and words of one at most, on average, before there are more.
 SHARDS = 16
 SHARD_WORDS = 1 << 24
@@ -116,29 +119,17 @@ def shard_quotas(blocks: DataFrame, shards: int = SHARDS, seed: int = 1) -> Data
     return nodes.select("shard", F.explode("quotas").alias("q")).select("q.source", "shard", F.col("q.n").alias("quota"))
 
 
-def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3, shards: int | None = None, seed: int = 1) -> DataFrame:
-    """Decide what the mix takes of every document.
-
-    Without ``shards``, their number (a power of two) grows with the words of all
-    documents, so that a shard keeps a bounded size.
+def _block_plan(sized: DataFrame, weights: tuple[int, ...], repeats: int, shards: int | None, seed: int) -> tuple[DataFrame, int]:
+    """What the mix takes of every source's blocks, and the number of groups that the
+    hash of a document's id tells apart.
 
-    Returns ``doc_id``, ``source``, ``size`` (words; 0 for NULL), ``source_size``,
-    ``target`` and ``parts``: for each time the document is taken, the shard, the
-    position in it and the number of ``words`` taken from its start.  A source's
-    parts add up to its target, rounded to a word, so at most one document per
-    source is cut.  Repeated rows are documents of their own; an empty table has
-    an empty plan; documents without words have no parts.
+    Blocks grow with the corpus, so that their number, and with it the work of ordering
+    a source's blocks, stays bounded.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "mixing")
-    docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).write.parquet(f"{folder}/sizes")
-    sized = spark.read.schema("doc_id long, source string, size long").parquet(f"{folder}/sizes")
     total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    groups = -(-total // BLOCK_WORDS) or 1
+    groups = -(-total // max(BLOCK_WORDS, total // BLOCKS)) if total else 1
     shards = shards or max(SHARDS, 1 << (-(-total // SHARD_WORDS) - 1).bit_length() if total else 1)
-    order = F.xxhash64("doc_id", F.lit(seed))
-    rows = sized.withColumn("order", order).withColumn("block", F.pmod(order, F.lit(groups)))
-    blocks = rows.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
+    blocks = sized.groupBy("source", _block(groups, seed).alias("block")).agg(F.sum("size").alias("block_size"))
     sources = source_targets(blocks.groupBy("source").agg(F.sum("block_size").alias("source_size")), weights, repeats)
 
     # Each source's blocks in permuted order, once for every time they may be taken.
@@ -159,11 +150,25 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats:
     plan = known.select("source", "block", "source_size", "target").alias("k").join(
         uses.alias("u"), F.col("k.source").eqNullSafe(F.col("u.source")) & (F.col("k.block") == F.col("u.block")), "left"
     )
-    plan = plan.select(F.col("k.source").alias("s"), F.col("k.block").alias("b"), "source_size", "target", "uses")
+    return plan.select(F.col("k.source").alias("s"), F.col("k.block").alias("b"), "source_size", "target", "uses"), groups
+
+
+def _block(groups: int, seed: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups))
 
-    within = Window.partitionBy("source", "block").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+
+def _planned(rows: DataFrame, docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3, shards: int | None = None, seed: int = 1) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``parts`` to ``rows``, which have the ids, sources
+    and sizes of ``docs``, and may have more."""
+    spark = docs.sparkSession
+    folder = work_dir(spark, "mixing")
+    docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).write.parquet(f"{folder}/sizes")
+    sized = spark.read.schema("doc_id long, source string, size long").parquet(f"{folder}/sizes")
+    plan, groups = _block_plan(sized, weights, repeats, shards, seed)
+    rows = (sized if rows is None else rows).withColumn("block", _block(groups, seed))
+    within = Window.partitionBy("source", "block").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("offset", F.sum("size").over(within) - F.col("size"))
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+    rows = rows.join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
     parts = F.transform(
         F.coalesce("uses", F.array().cast("array<struct<copy:int,shard:bigint,taken:bigint>>")),
         lambda u: F.struct(
@@ -172,7 +177,24 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats:
             F.greatest(F.lit(0), F.least(F.col("size"), u["taken"] - F.col("offset"))).alias("words"),
         ),
     )
-    return rows.select("doc_id", "source", "size", "source_size", "target", F.filter(parts, lambda p: p["words"] > 0).alias("parts"))
+    return rows.withColumn("parts", F.filter(parts, lambda p: p["words"] > 0))
+
+
+def mixing_plan(docs: DataFrame, **options) -> DataFrame:
+    """Decide what the mix takes of every document.
+
+    Options are ``weights``, ``repeats``, ``shards`` and ``seed``.  Without ``shards``, their
+    number (a power of two) grows with the words of all documents, so that a shard keeps a
+    bounded size.
+
+    Returns ``doc_id``, ``source``, ``size`` (words; 0 for NULL), ``source_size``,
+    ``target`` and ``parts``: for each time the document is taken, the shard, the
+    position in it and the number of ``words`` taken from its start.  A source's
+    parts add up to its target, rounded to a word, so at most one document per
+    source is cut.  Repeated rows are documents of their own; an empty table has
+    an empty plan; documents without words have no parts.
+    """
+    return _planned(None, docs, **options).select("doc_id", "source", "size", "source_size", "target", "parts")
 
 
 def mixed_sizes(docs: DataFrame, **options) -> DataFrame:
@@ -181,13 +203,24 @@ def mixed_sizes(docs: DataFrame, **options) -> DataFrame:
     return mixing_plan(docs, **options).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "parts")
 
 
+def _head(text: Column, words: Column) -> Column:
+    """The first ``words`` words, with the white space before and between them."""
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    blank = F.coalesce(text.rlike(r"^[\x20\x09-\x0D]"), F.lit(False)).cast("int")  # a piece without a word
+    return F.array_join(F.slice(pieces, F.lit(1), words.cast("int") + blank), "")
+
+
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents: a row for each time one is taken, with ``shard`` and
-    ``position``, in shards that are shuffled inside.  A document that is cut
-    keeps the white space between its words."""
-    plan = mixing_plan(docs, **options).where(F.size("parts") > 0).select(F.col("doc_id").alias("id"), "size", "parts")
-    rows = docs.join(plan.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id"))).withColumn("part", F.explode("parts"))
-    head = F.array_join(F.slice(F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"), F.lit(1), F.col("part.words").cast("int")), "")
-    text = F.when(F.col("part.words") < F.col("size"), head).otherwise(F.col("text"))
-    out = rows.withColumn("text", text).select(*docs.columns, "part.shard", "part.position")
+    ``position``, in shards that are shuffled inside.
+
+    A document that is cut keeps the white space between its words.  Every row is planned
+    where it stands, so repeated rows are taken as often as the plan says.  Columns
+    ``shard`` and ``position`` that the documents have already are left out.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    taken = _planned(rows, docs, **options).select("doc", "size", F.explode("parts").alias("part"))
+    text = F.when(F.col("part.words") < F.col("size"), _head(F.col("doc.text"), F.col("part.words"))).otherwise(F.col("doc.text"))
+    kept = [text.alias(c) if c == "text" else F.col(f"doc.{c}") for c in docs.columns if c not in ("shard", "position")]
+    out = taken.select(*kept, "part.shard", "part.position")
     return out.repartition("shard").sortWithinPartitions("shard", "position")

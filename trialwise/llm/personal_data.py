@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialwise.operators.joins import broadcast_if_small
 from trialwise.session import work_dir
 
 #: Patterns by kind.  A match starts where no earlier start could reach further
@@ -24,6 +25,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[REMOVED]"}
+#: Matches of a text that are folded at once.
+CHUNK = 128
+_SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 _WORD = r"(?U)[\p{L}\p{N}_]+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -51,21 +55,56 @@ def _holds(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _in_chunks(items: Column, advance, fold) -> Column:
+    """Fold an array with a running position in pieces, so that little is copied however
+    many items there are.
+
+    ``advance`` gives the position after a piece from the one before it, and ``fold`` the
+    result of a piece from where it begins and ends; returns the array of results.
+    """
+    pieces = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / CHUNK).cast("int"))
+    chunks = F.when(F.size(items) > 0, F.transform(pieces, lambda c: F.slice(items, c * CHUNK + 1, CHUNK)))
+
+    def results(chunks: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin:int,end:int>>").alias("places"))
+
+        def place(s: Column, chunk: Column) -> Column:
+            end = advance(s["at"], chunk)
+            one = F.struct(s["at"].alias("begin"), end.alias("end"))
+            return F.struct(end.alias("at"), F.concat(s["places"], F.array(one)).alias("places"))
+
+        places = F.aggregate(chunks, start, place)["places"]
+        return F.zip_with(chunks, places, lambda chunk, p: fold(chunk, p["begin"], p["end"]))
+
+    return _let(chunks, results)
+
+
 def spans(text: Column, kind: str, pattern: Column) -> Column:
     """Matches as (kind, start, end, value): code points, end exclusive."""
-    values, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), empty.alias("found"))
+    between, values = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
+    pairs = F.filter(F.arrays_zip(between.alias("gap"), values.alias("value")), lambda m: m["value"].isNotNull())
+    none = F.array().cast(_SPANS)
 
-    def step(s: Column, value: Column) -> Column:
-        begin = s["at"] + F.length(F.get(between, s["i"]))
-        end = begin + F.length(value)
-        one = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), (s["i"] + 1).alias("i"), F.concat(s["found"], F.array(one)).alias("found"))
+    def advance(at: Column, pairs: Column) -> Column:
+        return F.aggregate(pairs, at, lambda s, m: s + F.length(m["gap"]) + F.length(m["value"]))
 
-    found = F.aggregate(values, start, step)["found"]
+    def step(s: Column, m: Column) -> Column:
+        begin = s["at"] + F.length(m["gap"])
+        end = begin + F.length(m["value"])
+        one = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), m["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(s["found"], F.array(one)).alias("found"))
+
+    def fold(pairs: Column, begin: Column, end: Column) -> Column:
+        return F.aggregate(pairs, F.struct(begin.alias("at"), none.alias("found")), step)["found"]
+
+    found = F.flatten(_let(pairs, lambda items: _in_chunks(items, advance, fold)))
     kept = F.filter(found, lambda m: _holds(kind, m["value"])) if kind in PATTERNS else found
-    return F.when(text.rlike(pattern) if isinstance(pattern, str) else F.size(values) > 0, kept).otherwise(empty)
+    return F.when(F.regexp_count(text, pattern) > 0, kept).otherwise(none)
 
 
 def _terms(docs: DataFrame) -> DataFrame:
@@ -103,30 +142,37 @@ def revealing_terms(found: DataFrame, docs: DataFrame, folder: str, share: float
     telling = spark.read.schema("term string").parquet(f"{folder}/telling")
     if telling.isEmpty():
         return spark.createDataFrame([], "doc_id long, terms array<string>")
-    return _terms(docs).join(telling, "term").groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    return _terms(docs).join(broadcast_if_small(telling), "term").groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
-def personal_data(docs: DataFrame, **options) -> DataFrame:
-    """Add ``base`` (spans that patterns find, by kind and start) and ``terms``
-    (spans of terms that reveal such data) to every document.
-
-    Options are those of :func:`revealing_terms`.  NULL and empty texts have no
-    spans.  Repeated rows are treated alike.  Rows without an id get no terms.
-    """
+def _found(docs: DataFrame, **options) -> DataFrame:
+    """Every row as ``doc``, with its ``text``, ``base`` and ``terms`` beside it, so that
+    no column of the documents can clash with one needed here."""
     spark = docs.sparkSession
     folder = work_dir(spark, "personal-data")
     text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", text.alias("text"))
     base = F.concat(*(spans(F.col("text"), kind, F.lit(p)) for kind, p in PATTERNS.items()))
-    rows = docs.withColumn("text", text)
     rows.select("doc_id", F.sha2("text", 256).alias("digest"), base.alias("base")).where(F.size("base") > 0).write.parquet(f"{folder}/found")
-    kinds = "array<struct<kind:string,start:int,end:int,value:string>>"
-    found = spark.read.schema(f"doc_id long, digest string, base {kinds}").parquet(f"{folder}/found")
-    terms = revealing_terms(found, rows.select("doc_id", "text"), folder, **options).withColumnRenamed("doc_id", "id")
+    found = spark.read.schema(f"doc_id long, digest string, base {_SPANS}").parquet(f"{folder}/found")
+    terms = revealing_terms(found, rows, folder, **options).select(F.col("doc_id").alias("id"), F.col("terms").alias("known"))
     pattern = F.concat(F.lit(r"(?iuU)(?<![\p{L}\p{N}_])(?:"), F.array_join("known", "|"), F.lit(r")(?![\p{L}\p{N}_])"))
-    none = F.array().cast(kinds)
-    joined = docs.join(terms.withColumnRenamed("terms", "known"), F.col("doc_id") == F.col("id"), "left").drop("id")
-    kept = [c for c in docs.columns if c not in ("base", "terms")]
-    return joined.select(*kept, F.concat(*(spans(text, kind, F.lit(p)) for kind, p in PATTERNS.items())).alias("base"), F.when(F.col("known").isNotNull(), spans(text, "term", pattern)).otherwise(none).alias("terms"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("key"), text.alias("text"))
+    joined = whole.join(terms, F.col("key") == F.col("id"), "left")
+    known = F.when(F.col("known").isNotNull(), spans(F.col("text"), "term", pattern)).otherwise(F.array().cast(_SPANS))
+    return joined.select("doc", "text", base.alias("base"), known.alias("terms"))
+
+
+def personal_data(docs: DataFrame, **options) -> DataFrame:
+    """Add ``base`` (spans that patterns find, by kind and start) and ``terms``
+    (spans of terms that reveal such data) to every document.
+
+    Options are those of :func:`revealing_terms`.  NULL and empty texts have no
+    spans.  Repeated rows are treated alike.  Rows without an id get no terms.  Columns
+    ``base`` and ``terms`` that the documents have already are left out.
+    """
+    kept = [F.col(f"doc.{c}") for c in docs.columns if c not in ("base", "terms")]
+    return _found(docs, **options).select(*kept, "base", "terms")
 
 
 def listed(found: Column) -> Column:
@@ -145,18 +191,39 @@ def _count(kind: str) -> Column:
     return F.size(F.filter("base", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
-def mask_personal_data(docs: DataFrame, **options) -> DataFrame:
-    """Replace every span by the name of its kind; overlapping ones by one name."""
+def masked(text: Column, found: Column) -> Column:
+    """Replace the spans in ``text`` by the names of their kinds.
+
+    Each chunk of spans cuts its own stretch from the text first, so that a long text
+    isn't searched from its start for every span.
+    """
     masks = F.create_map(*(F.lit(x) for pair in MASKS.items() for x in pair))
-    in_order = F.array_sort(F.transform(F.concat("base", "terms"), lambda m: F.struct(m["start"], m["end"], m["kind"])))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    in_order = F.array_sort(F.transform(found, lambda m: F.struct(m["start"], m["end"], m["kind"])))
 
-    def step(s: Column, m: Column) -> Column:
-        parts = F.concat(s["parts"], F.array(F.substring(F.col("text"), s["at"] + 1, m["start"] - s["at"]), masks[m["kind"]]))
-        return F.struct(F.greatest(s["at"], m["end"]).alias("at"), F.when(m["start"] >= s["at"], parts).otherwise(s["parts"]).alias("parts"))
+    def advance(at: Column, spans: Column) -> Column:
+        return F.greatest(at, F.array_max(F.transform(spans, lambda m: m["end"])))
 
-    folded = F.aggregate(in_order, start, step)
-    masked = F.transform(F.array(folded), lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))[0]
-    found = personal_data(docs, **options)
-    text = F.when(F.size("base") + F.size("terms") > 0, masked).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(docs.columns)
+    def fold(spans: Column, begin: Column, end: Column) -> Column:
+        def cut(stretch: Column) -> Column:
+            def step(s: Column, m: Column) -> Column:
+                gap = F.substring(stretch, s["at"] - begin + 1, m["start"] - s["at"])
+                parts = F.when(m["start"] >= s["at"], F.concat(s["parts"], F.array(gap, masks[m["kind"]]))).otherwise(s["parts"])
+                return F.struct(F.greatest(s["at"], m["end"]).alias("at"), parts.alias("parts"))
+
+            start = F.struct(begin.alias("at"), F.array().cast("array<string>").alias("parts"))
+            return F.array_join(F.aggregate(spans, start, step)["parts"], "")
+
+        return _let(F.substring(text, begin + 1, end - begin), cut)
+
+    pieces = _let(in_order, lambda spans: _in_chunks(spans, advance, fold))
+    rest = F.substring(text, F.array_max(F.transform(found, lambda m: m["end"])) + 1, F.length(text))
+    return F.when(F.size(found) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)
+
+
+def mask_personal_data(docs: DataFrame, **options) -> DataFrame:
+    """Replace every span by the name of its kind; overlapping ones by one name.
+
+    Texts without spans, NULL included, and all other columns stay as they are.
+    """
+    hidden = F.when(F.col("doc.text").isNotNull(), masked(F.col("text"), F.concat("base", "terms")))
+    return _found(docs, **options).select(*[hidden.alias(c) if c == "text" else F.col(f"doc.{c}") for c in docs.columns])

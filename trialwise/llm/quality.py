@@ -167,3 +167,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column, label:
     model = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, label, held_out, sample)))
     scores = scored(lambda text: model.value.probability(text))
     return docs.withColumn("score", scores("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_bad_documents(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = SAMPLE, threshold: float = 0.5) -> DataFrame:
+    """Keep the documents that score at least ``threshold``, as they are, with a model
+    that learns from all labels.  Without labels all documents stay."""
+    model = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, label, F.lit(False), sample)))
+    scores = scored(lambda text: model.value.probability(text))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), scores("text").alias("score"))
+    return rows.where(F.col("score") >= threshold).select("doc.*")
