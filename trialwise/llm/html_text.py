@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -47,7 +48,11 @@ IMPLIED_END = {
     "optgroup": ({"option"}, {"select", "datalist"}),
     "body": ({"head"}, {"html"}),
 }
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+#: Levels of lists and tables within each other that are indented and aligned.
+DEEP = 20
+#: Columns are aligned up to this width; longer cells run on.
+CELL = 40
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/=>][^\s/=>]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
 _MAY_HIDE = re.compile("hidden|style", re.I)
 _COMMENT = re.compile(r"/\*.*?\*/", re.S)
@@ -83,8 +88,44 @@ class Node:
         return shown == "none" or style.get("visibility") in ("hidden", "collapse")
 
 
+class TagEnds:
+    """Where tags end: at the first ``>`` outside of quotes.
+
+    Places of quotes and brackets are listed once, and what follows a quoted value is
+    worked out once, so a page full of tags that never end takes no longer than others.
+    """
+
+    def __init__(self, page: str):
+        self.marks = {c: [m.start() for m in re.finditer(c, page)] for c in "\"'>"}
+        self.known: dict[int, int] = {}
+
+    def _next(self, mark: str, at: int) -> int | None:
+        places = self.marks[mark]
+        i = bisect_left(places, at)
+        return places[i] if i < len(places) else None
+
+    def find(self, at: int) -> int:
+        """The end of the tag whose name ends at ``at``, or -1."""
+        passed, end = [], None
+        while end is None:
+            if at in self.known:
+                end = self.known[at]
+                break
+            passed.append(at)
+            place, mark = min(((p, c) for c in self.marks if (p := self._next(c, at)) is not None), default=(-1, ">"))
+            if mark == ">":
+                end = place
+            elif (close := self._next(mark, place + 1)) is None:
+                end = -1
+            else:
+                at = close + 1
+        self.known |= dict.fromkeys(passed, end)
+        return end
+
+
 def parse(page: str) -> Node:
-    """The page's tree.  Unknown and stray end tags are passed over."""
+    """The page's tree.  Unknown and stray end tags are passed over, and a tag that
+    never ends is text."""
     root = Node("html")
     open_nodes, at = [root], 0
     count = Counter({"html": 1})  # of open elements, so that a search is made only for what is there
@@ -98,13 +139,18 @@ def parse(page: str) -> Node:
             close(len(open_nodes) - 1)
         open_nodes[-1].children.append(html.unescape(text))
 
-    while (m := _TAG.search(page, at)) is not None:
+    ends, seek = TagEnds(page), 0
+    while (m := _TAG.search(page, max(at, seek))) is not None:
+        end = ends.find(m.end()) if m[2] else m.end() - 1
+        if end < 0:
+            seek = m.end()
+            continue
         if m.start() > at:
             add_text(page[at : m.start()])
-        at = m.end()
+        at = end + 1
         if not m[2]:
             continue
-        tag = m[2].lower()
+        tag, attributes = m[2].lower(), page[m.end() : end]
         if m[1]:
             if tag != "html" and count[tag]:
                 close(next(i for i in range(len(open_nodes) - 1, 0, -1) if open_nodes[i].tag == tag))
@@ -122,7 +168,7 @@ def parse(page: str) -> Node:
             open_nodes[-1].children.append(row := Node("tr"))
             open_nodes.append(row)
             count["tr"] += 1
-        node = Node(tag, m[3])
+        node = Node(tag, attributes)
         open_nodes[-1].children.append(node)
         if tag in ("tr", "td", "th"):
             for around in reversed(open_nodes):
@@ -130,11 +176,11 @@ def parse(page: str) -> Node:
                     break
                 around.holds_cells = True
         if tag in RAW:
-            end = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.I).search(page, at)
             if tag == "textarea":
                 node.children.append(html.unescape(page[at : end.start() if end else len(page)]))
             at = end.end() if end else len(page)
-        elif tag not in VOID and not m[3].endswith("/"):
+        elif tag not in VOID and not attributes.endswith("/"):
             open_nodes.append(node)
             count[tag] += 1
     if at < len(page):
@@ -163,15 +209,21 @@ class Page:
         if blank and self.lines and self.lines[-1]:
             self.lines.append("")
 
-    def text(self) -> str:
+    def all(self) -> list[str]:
+        """All lines, without blank ones at either end."""
         self.end_line()
-        return "\n".join(self.lines).strip("\n")
+        lines = "\n".join(self.lines).strip("\n")
+        return lines.split("\n") if lines else []
 
 
-def _table(table: Node) -> list[str]:
+def _table(table: Node, depth: int) -> list[str]:
     """What lies outside the cells, which browsers move before the table, then
-    captions and the rows."""
-    rows: list[list[str]] = []
+    captions and the rows.
+
+    Cells stand side by side in aligned columns.  A row in which one holds several lines,
+    paragraphs or a list, gives each cell lines of its own.
+    """
+    rows: list[list[list[str]]] = []
     stray, captions = [], []
     parts: list = [(c, None) for c in reversed(table.children)]
     loose = None  # the row of cells that lie in none
@@ -186,7 +238,7 @@ def _table(table: Node) -> list[str]:
                 if loose is None:
                     rows.append(loose := [])
                 row = loose
-            row.append(" ".join(render(part.children).split()))
+            row.append(render(part.children, depth + 1))
         elif part.tag == "tr":
             rows.append(row := [])
             loose = None
@@ -195,14 +247,30 @@ def _table(table: Node) -> list[str]:
             parts.extend((c, row) for c in reversed(part.children))
         else:
             (captions if part.tag == "caption" else stray).append(part)
-    widths = [max((width(r[i]) for r in rows if i < len(r)), default=0) for i in range(max(map(len, rows), default=0))]
-    before = [line for part in (stray, captions) if any(isinstance(c, Node) or c.strip() for c in part) for line in render(part).split("\n") if line]
-    return before + ["  ".join(c + " " * (w - width(c)) for c, w in zip(r, widths)).rstrip() for r in rows if any(r)]
+    plain_rows = [[" ".join(cell) for cell in r] for r in rows if all(len(cell) < 2 for cell in r)]
+    widths: list[int] = []
+    for r in plain_rows:
+        widths += [0] * (len(r) - len(widths))
+        for i, cell in enumerate(r):
+            widths[i] = max(widths[i], width(cell)) if len(cell) <= CELL else widths[i]
+    lines = [line for part in (stray, captions) if any(isinstance(c, Node) or c.strip() for c in part) for line in render(part, depth + 1) if line]
+    side_by_side = iter(plain_rows)
+    for r in rows:
+        if any(len(cell) > 1 for cell in r):
+            lines += [line for cell in r for line in cell]
+        elif any(cells := next(side_by_side)):
+            last = max(i for i, c in enumerate(cells) if c)  # nothing is padded after it
+            lines.append("  ".join(c + " " * (w - width(c)) for c, w in zip(cells[: last + 1], widths)).rstrip())
+    return lines
+
 
+def render(children: list, depth: int = 0) -> list[str]:
+    """The lines that some nodes show.
 
-def render(children: list) -> str:
-    """The text that some nodes show.  The walk keeps its own stack, so pages
-    may be nested to any depth."""
+    The walk keeps its own stack, so pages may be nested to any depth.  Only lists and
+    tables are worked out apart, and from ``DEEP`` levels on they are read like other
+    blocks: an item or row begins a line, without further indentation or alignment.
+    """
     page = Page()
     steps: list = [(c, False) for c in reversed(children)]
     while steps:
@@ -215,36 +283,56 @@ def render(children: list) -> str:
             page.end_line()
         elif node.hidden():
             continue
-        elif node.tag in ("ul", "ol", "table"):
+        elif node.tag in ("ul", "ol", "table") and depth < DEEP:
             page.end_line(blank=True)
-            page.lines += _list(node) if node.tag != "table" else _table(node)
+            page.lines += _list(node, depth) if node.tag != "table" else _table(node, depth)
             page.end_line(blank=True)
         else:
             if node.tag in BLOCKS or node.tag in OPTIONS or node.tag == "select":
-                blank = node.tag in SPACED
+                blank = node.tag in SPACED and depth < DEEP
                 page.end_line(blank)
                 steps.append((lambda blank=blank: page.end_line(blank), False))
-            steps.extend((c, preserved or node.tag in ("pre", "textarea")) for c in reversed(node.children))
-    return page.text()
+            elif node.tag in ("td", "th"):
+                steps.append(("  ", False))
+            inner = _marked(node) if node.tag in ("ul", "ol") else node.children
+            steps.extend((c, preserved or node.tag in ("pre", "textarea")) for c in reversed(inner))
+    return page.all()
 
 
-def _list(node: Node) -> list[str]:
+def _first_number(node: Node) -> int:
     start = re.match(r"\s*(\d{1,9})", node.named().get("start", ""), re.A)
-    number, lines = int(start[1]) if start else 1, []
+    return int(start[1]) if start else 1
+
+
+def _marked(node: Node) -> list:
+    """A list's children, with each item's bullet or number as its first text."""
+    number, out = _first_number(node), []
+    for child in node.children:
+        if isinstance(child, Node) and child.tag == "li":
+            item = Node("li", child.attributes)
+            item.children = ["- " if node.tag == "ul" else f"{number}. ", *child.children]
+            number += 1
+            child = item
+        out.append(child)
+    return out
+
+
+def _list(node: Node, depth: int) -> list[str]:
+    number, lines = _first_number(node), []
     for child in node.children:
         item = isinstance(child, Node) and child.tag == "li"
-        text = render(child.children) if item and not child.hidden() else "" if item else render([child])
-        if not text:
+        own = render(child.children, depth + 1) if item and not child.hidden() else [] if item else render([child], depth + 1)
+        own = [line for line in own if line]
+        if not own:
             continue
         mark = ("- " if node.tag == "ul" else f"{number}. ") if item else "  "
         number += item
-        own = [line for line in text.split("\n") if line]
         lines += [mark + own[0], *(" " * len(mark) + line for line in own[1:])]
     return lines
 
 
 def visible_text(page: str) -> str:
-    return render([parse(page)]) if page else ""
+    return "\n".join(render([parse(page)])) if page else ""
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
