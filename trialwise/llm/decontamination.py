@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trialwise.llm.toxicity import isin
 from trialwise.llm.words import NON_ALNUM, plain, slices, words
+from trialwise.session import work_dir
 
 PASSAGE = 32
 #: Items that one pass over the corpus looks for; more take further passes.
@@ -30,16 +31,58 @@ RANK = (2, 80)
 #: Passages, or windows, whose latent vectors are held at a time.
 STEPS = (256, 2048)
 NEAR = 0.35
+#: Marked words read at a time.
+RUN = 1 << 19
 #: Window widths grow by this factor; an item is sought at the next width above its length.
 STEP = 1.2
 
 
-def _positions(text: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, each document's range, and where known words are."""
-    w = words(pc.utf8_lower(text), separators=NON_ALNUM)
-    h = w.hashes()
-    at = np.flatnonzero(isin(h, known))
-    return h, w.first, at, np.searchsorted(known, h[at])
+_MARKED = "doc_id long, n long, at array<int>, word array<int>"
+
+
+def _mark(every: np.ndarray):
+    """Where the benchmark's words stand in each document, the only words that any later
+    step looks at: ``n`` words in all, and the place and number of each marked one."""
+
+    def run(batches):
+        for batch in slices(batches, "text"):
+            w = words(pc.utf8_lower(batch.column("text")), separators=NON_ALNUM)
+            h = w.hashes()
+            at = np.flatnonzero(isin(h, every))
+            ends = np.searchsorted(at, w.first)
+            place = at - np.repeat(w.first[:-1], np.diff(ends))
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(v, pa.int32())) for v in (place, np.searchsorted(every, h[at]))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(w.counts()), *lists], ["doc_id", "n", "at", "word"])
+
+    return run
+
+
+@dataclass
+class Marked:
+    """Marked words of consecutive documents, with places counted through."""
+
+    ids: pa.Array
+    first: np.ndarray
+    at: np.ndarray
+    word: np.ndarray
+
+    def known(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and new numbers of the words that have one (others are -1)."""
+        word = number[self.word]
+        return self.at[word >= 0], word[word >= 0]
+
+
+def _marked(batches):
+    """Read marked documents in runs of bounded size."""
+    for batch in batches:
+        size = pc.list_value_length(batch.column("at")).to_numpy(zero_copy_only=False)
+        run = np.cumsum(size) // RUN
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(batch)]
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
+            part = batch.slice(lo, hi - lo)
+            first = np.concatenate([[0], np.cumsum(part.column("n").to_numpy())])
+            at, word = (part.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("at", "word"))
+            yield Marked(part.column("doc_id"), first, at + np.repeat(first[:-1], size[lo:hi]), word)
 
 
 def _passage_of(first: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -48,31 +91,32 @@ def _passage_of(first: np.ndarray, at: np.ndarray) -> np.ndarray:
     return document * (1 << 32) + (at - first[document]) // PASSAGE
 
 
-def _frequencies(known: np.ndarray):
-    """In how many passages each known word occurs."""
+def _frequencies(size: int):
+    """In how many passages each of ``size`` marked words occurs."""
 
     def run(batches):
-        total, passages = np.zeros(len(known), np.int64), 0
-        for batch in slices(batches, "text"):
-            _, first, at, word = _positions(batch.column("text"), known)
-            pairs = np.unique(np.stack([_passage_of(first, at), word]), axis=1) if len(at) else np.zeros((2, 0), np.int64)
-            total += np.bincount(pairs[1], minlength=len(known))
-            passages += int((-(-np.diff(first) // PASSAGE)).sum())
+        total, passages = np.zeros(size, np.int64), 0
+        for m in _marked(batches):
+            passage = _passage_of(m.first, m.at)
+            new = np.cumsum(np.diff(passage, prepend=-1) != 0)
+            pairs = pa.array(new * size + m.word).unique().to_numpy()
+            total += np.bincount(pairs % size, minlength=size)
+            passages += int((-(-np.diff(m.first) // PASSAGE)).sum())
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([*some, -1], pa.int64()), pa.array([*total[some], passages], pa.int64())], ["word", "n"])
 
     return run
 
 
-def _products(known: np.ndarray, idf: np.ndarray, probe: np.ndarray):
+def _products(number: np.ndarray, idf: np.ndarray, probe: np.ndarray):
     """This task's part of ``A'A probe``, A having a row for each passage."""
     weighted = (probe * idf[:, None]).astype(np.float32)
 
     def run(batches):
-        total = np.zeros((len(known), probe.shape[1]))
-        for batch in slices(batches, "text"):
-            _, first, at, word = _positions(batch.column("text"), known)
-            new = np.flatnonzero(np.diff(_passage_of(first, at), prepend=-1))
+        total = np.zeros(probe.shape)
+        for m in _marked(batches):
+            at, word = m.known(number)
+            new = np.flatnonzero(np.diff(_passage_of(m.first, at), prepend=-1))
             for lo in range(0, len(new), STEPS[0]):
                 edge = np.append(new, len(at))[lo : lo + STEPS[0] + 1]
                 part = word[edge[0] : edge[-1]]
@@ -109,21 +153,22 @@ def directions(product: np.ndarray, probe: np.ndarray, rank: int) -> np.ndarray:
 
 @dataclass
 class Benchmark:
-    """Items, the telling words among theirs, and both in latent space."""
+    """Items as numbers of marked words, the telling ones among these (``number`` gives
+    their row in ``weight``, or -1), and both in latent space."""
 
     item_id: list
-    sequence: list[np.ndarray]
-    known: np.ndarray
-    telling: list[np.ndarray]
+    sequence: list[list[int]]
+    number: np.ndarray
+    telling: list[set[int]]
     weight: np.ndarray
     vectors: np.ndarray
     width: np.ndarray
 
-    def windows(self, text: pa.Array, answer: float):
+    def windows(self, m: Marked, answer: float):
         """(document, item, position, cosine) of windows near an item, for every
         telling word as the start of one window per window width.  Where too few
         telling words lie around for any item of that width, none is made."""
-        h, first, at, word = _positions(text, self.known)
+        (at, word), first = m.known(self.number), m.first
         document = np.searchsorted(first, at, "right") - 1
         begin, last = first[document], first[document + 1]
         widths = []
@@ -142,19 +187,20 @@ class Benchmark:
                 x = sums[end - lo] - sums[start - lo]
                 cosine = x @ self.vectors[items].T / (np.sqrt(np.einsum("ij,ij->i", x, x))[:, None] + 1e-12)
                 row, column = np.nonzero(cosine >= NEAR)
-                yield h, first, document[start[row]], items[column], at[start[row]], cosine[row, column]
+                yield document[start[row]], items[column], at[start[row]], cosine[row, column]
 
-    def confirmed(self, text: pa.Array, order: float, answer: float):
+    def confirmed(self, m: Marked, order: float, answer: float):
         """(document, item, first word, cosine, overlap) of confirmed passages,
         the best of each document and item."""
         best: dict = {}
-        for h, first, documents, items, positions, cosines in self.windows(text, answer):
+        first = m.first
+        for documents, items, positions, cosines in self.windows(m, answer):
             for d, i, p, c in zip(documents.tolist(), items.tolist(), positions.tolist(), cosines.tolist()):
                 if best.get((d, i), (0, 0, 0))[2] == 1:
                     continue
                 want, telling = self.sequence[i], self.telling[i]
                 lo, hi = max(int(first[d]), p - len(want) // 2), min(int(first[d + 1]), p + len(want) * 3 // 2 + 1)
-                window = h[lo:hi].tolist()
+                window = m.word[slice(*np.searchsorted(m.at, [lo, hi]))].tolist()  # no other word can match
                 if len(telling.intersection(window)) < answer * len(telling):
                     continue
                 overlap = common_subsequence(want, window) / len(want)
@@ -176,16 +222,18 @@ def common_subsequence(a: list, b: list) -> int:
     return len(a) - row.bit_count()
 
 
-def _prepare(texts: DataFrame, items: list) -> Benchmark | None:
+def _sequences(items: list) -> tuple[list, list[np.ndarray], np.ndarray]:
+    """Ids and words of the items that have any, and all their words in order."""
     w = words(pc.utf8_lower(plain(pa.array([r.text for r in items], pa.string()))), separators=NON_ALNUM)
     h = w.hashes()
-    sequence = [h[a:b] for a, b in zip(w.first[:-1], w.first[1:])]
-    items, sequence = [r for r, s in zip(items, sequence) if len(s)], [s for s in sequence if len(s)]
-    if not items:
-        return None
-    every = np.unique(np.concatenate(sequence))
-    counted = texts.mapInArrow(_frequencies(every), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    seen = np.zeros(len(every))
+    every = np.unique(h)
+    sequence = [np.searchsorted(every, h[a:b]) for a, b in zip(w.first[:-1], w.first[1:])]
+    return [r.item_id for r, s in zip(items, sequence) if len(s)], [s for s in sequence if len(s)], every
+
+
+def _prepare(marked: DataFrame, ids: list, sequence: list[np.ndarray], size: int) -> Benchmark:
+    counted = marked.mapInArrow(_frequencies(size), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    seen = np.zeros(size)
     passages = sum(r.n for r in counted if r.word < 0)
     for r in counted:
         if r.word >= 0:
@@ -193,24 +241,22 @@ def _prepare(texts: DataFrame, items: list) -> Benchmark | None:
     telling = []
     for s in sequence:  # the rarer half of an item's words
         own = np.unique(s)
-        telling.append(own[np.argsort(seen[np.searchsorted(every, own)], kind="stable")][: max(3, len(own) // 2)])
+        telling.append(own[np.argsort(seen[own], kind="stable")][: max(3, len(own) // 2)])
     known = np.unique(np.concatenate(telling))
-    idf = np.log((passages + 1) / (seen[np.searchsorted(every, known)] + 0.5))
-    rank = max(RANK[0] * len(items), RANK[1])
+    number = np.full(size, -1)
+    number[known] = np.arange(len(known))
+    idf = np.log((passages + 1) / (seen[known] + 0.5))
+    rank = max(RANK[0] * len(ids), RANK[1])
     probe = np.random.default_rng(3).normal(size=(len(known), min(rank * 6 // 5, len(known))))
-    sums = texts.mapInArrow(_products(known, idf, probe), "word long, sums binary").repartition("word")
+    sums = marked.mapInArrow(_products(number, idf, probe), "word long, sums binary").repartition("word")
     product = np.zeros_like(probe)
     for r in sums.mapInArrow(_add_products, "word long, sums binary").toLocalIterator():
         product[r.word] = np.frombuffer(r.sums)
     weight = (directions(product, probe, rank) * idf[:, None]).astype(np.float32)
-    vectors = []
-    for s in sequence:
-        s = s[isin(s, known)]
-        vectors.append(weight[np.searchsorted(known, s)].sum(0))
-    vectors = np.stack(vectors)
+    vectors = np.stack([weight[number[s][number[s] >= 0]].sum(0) for s in sequence])
     vectors /= np.sqrt((vectors**2).sum(1, keepdims=True)) + 1e-12
     width = np.ceil(STEP ** np.ceil(np.log([max(4, len(s)) for s in sequence]) / np.log(STEP))).astype(int)
-    return Benchmark([r.item_id for r in items], [s.tolist() for s in sequence], known, [set(t.tolist()) for t in telling], weight, vectors, width)
+    return Benchmark(ids, [s.tolist() for s in sequence], number, [set(t.tolist()) for t in telling], weight, vectors, width)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, order: float = 0.6, answer: float = 0.5) -> DataFrame:
@@ -228,26 +274,27 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, order: float = 0.6
     """
     spark = docs.sparkSession
     schema = f"doc_id long, item_id {benchmark.schema['item_id'].dataType.simpleString()}, start long, cosine double, overlap double"
-    texts = docs.select("text")
     found = spark.createDataFrame([], schema)
     blocks = max(1, -(-benchmark.count() // ITEMS))
     for block in range(blocks):
         items = benchmark.select("item_id", "text").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        prepared = _prepare(texts, items.orderBy("item_id", "text").collect())
-        if prepared is None:
+        ids, sequence, every = _sequences(items.orderBy("item_id", "text").collect())
+        if not ids:
             continue
-        shared = spark.sparkContext.broadcast(prepared)
+        path = f"{work_dir(spark, 'decontamination')}/marked"
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_mark(every), _MARKED).write.parquet(path)
+        marked = spark.read.schema(_MARKED).parquet(path)
+        shared = spark.sparkContext.broadcast(_prepare(marked, ids, sequence, len(every)))
 
         def search(batches, shared=shared):
             names = ["doc_id", "item_id", "start", "cosine", "overlap"]
-            for batch in slices(batches, "text"):
-                best = shared.value.confirmed(batch.column("text"), order, answer)
-                ids = batch.column("doc_id").to_pylist()
-                rows = [(ids[d], shared.value.item_id[i], *what) for (d, i), what in best.items()]
+            for m in _marked(batches):
+                best = shared.value.confirmed(m, order, answer)
+                rows = [(m.ids[d].as_py(), shared.value.item_id[i], *what) for (d, i), what in best.items()]
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=pa.schema(kinds))
 
         kinds = [("doc_id", pa.int64()), ("item_id", pa.int64()), ("start", pa.int64()), ("cosine", pa.float64()), ("overlap", pa.float64())]
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, schema))
+        found = found.unionByName(marked.mapInArrow(search, schema))
     return found
 
 

@@ -19,6 +19,7 @@ from trialwise.session import work_dir
 
 SHARD = 12_000
 QUERIES = 1_000
+MOST_TASKS = 1 << 14
 DEGREE = 32
 BEAM = 64
 RELAX = 1.2
@@ -154,6 +155,22 @@ def _search(k: int):
     return run
 
 
+def spread(rows: DataFrame, cells: int, *keys: str) -> DataFrame:
+    """Deal ``cells`` groups of rows over as many tasks, however few bytes they have:
+    the work in them is what counts.  Spare tasks make it rare that two groups share one."""
+    return rows.repartition(min(4 * cells, MOST_TASKS), *keys)
+
+
+def search_cells(graphs: DataFrame, asked: DataFrame, shards: int, blocks: int) -> DataFrame:
+    """Every block of queries beside every graph of vectors of its length.
+
+    Each block gets a row per shard, so that blocks and graphs meet on the shard, and the
+    pairs are dealt over all tasks.
+    """
+    everywhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
+    return spread(graphs.join(everywhere, ["size", "shard"]), shards * blocks, "size", "shard", "block")
+
+
 def nearest_vectors(embeddings: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """For each row for which ``queries``, a condition on ``vec_id``, is true, the
     ``k`` other rows found with the largest inner product.
@@ -174,11 +191,11 @@ def nearest_vectors(embeddings: DataFrame, queries: Column, k: int = 20) -> Data
     shards = -(-rows.count() // SHARD) or 1
     placed = nodes.select(F.size("vector").alias("size"), F.pmod("key", F.lit(shards)).alias("shard"), "vector", "ids")
     schema = "size int, shard long, vectors binary, edges binary, entries binary, ids array<array<long>>"
-    placed.groupBy("size", "shard").applyInArrow(_graph, schema).write.parquet(f"{folder}/graphs")
+    spread(placed, shards, "size", "shard").groupBy("size", "shard").applyInArrow(_graph, schema).write.parquet(f"{folder}/graphs")
     graphs = spark.read.schema(schema).parquet(f"{folder}/graphs")
     asked = rows.where(queries).select("vec_id", "vector", F.size("vector").alias("size")).dropDuplicates(["vec_id"])
     blocks = -(-asked.count() // QUERIES) or 1
     asked = asked.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    found = graphs.join(asked, "size").groupBy("size", "shard", "block").applyInArrow(_search(k), "query_id long, vec_id long, score double")
+    found = search_cells(graphs, asked, shards, blocks).groupBy("size", "shard", "block").applyInArrow(_search(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
