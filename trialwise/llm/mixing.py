@@ -27,6 +27,7 @@ BLOCKS = 1 << 20
 #: Shards at least, and words of one at most, on average, before there are more.
 SHARDS = 16
 SHARD_WORDS = 1 << 24
+_USES = "array<struct<copy:int,shard:bigint,taken:bigint>>"
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -165,12 +166,14 @@ def _planned(rows: DataFrame, docs: DataFrame, weights: tuple[int, ...] = (1, 2,
     docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).write.parquet(f"{folder}/sizes")
     sized = spark.read.schema("doc_id long, source string, size long").parquet(f"{folder}/sizes")
     plan, groups = _block_plan(sized, weights, repeats, shards, seed)
+    plan.write.parquet(f"{folder}/plan")
+    plan = spark.read.schema(f"s string, b long, source_size long, target double, uses {_USES}").parquet(f"{folder}/plan")
     rows = (sized if rows is None else rows).withColumn("block", _block(groups, seed))
     within = Window.partitionBy("source", "block").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("offset", F.sum("size").over(within) - F.col("size"))
     rows = rows.join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
     parts = F.transform(
-        F.coalesce("uses", F.array().cast("array<struct<copy:int,shard:bigint,taken:bigint>>")),
+        F.coalesce("uses", F.array().cast(_USES)),
         lambda u: F.struct(
             u["shard"].alias("shard"),
             F.xxhash64("doc_id", u["copy"], F.lit(seed + 3)).alias("position"),
