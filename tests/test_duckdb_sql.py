@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import duck
 from trialwise import jobs
-from trialwise.plans import completions, conditions, history, outcomes, records, registry, report, sponsors, trends
+from trialwise.plans import comparisons, completions, conditions, history, outcomes, records, registry, report, restated, sponsors, trends
 from trialwise.sources import catalog, lines, penalties, views
 from trialwise.streaming import deliveries
 from trialwise.streaming import jobs as streams
@@ -88,6 +88,10 @@ CASES = {
     "running_studies_by_month": outcomes.RUNNING_STUDIES_BY_MONTH_SQL,
     "time_to_stop_by_type": outcomes.TIME_TO_STOP_BY_TYPE_SQL,
     "root_stop_rate_trend": outcomes.ROOT_STOP_RATE_TREND_SQL,
+    "competing_studies": comparisons.COMPETING_STUDIES_SQL,
+    "double_registrations": comparisons.DOUBLE_REGISTRATIONS_SQL,
+    "sponsor_stop_rate_adjusted": comparisons.SPONSOR_STOP_RATE_ADJUSTED_SQL,
+    "published_report_restated": restated.PUBLISHED_REPORT_RESTATED_SQL,
     "publish_analysis_views": views.PUBLISH_ANALYSIS_VIEWS_SQL,
     "streaming_release_complete_files": deliveries.STREAMING_RELEASE_COMPLETE_FILES_SQL,
 }

@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialwise.plans import (
     approx,
+    comparisons,
     completions,
     conditions,
     graphs,
     history,
+    master,
     outcomes,
     records,
     registry,
     rejoined,
     report,
+    restated,
     sponsors,
     trends,
 )
@@ -476,3 +479,33 @@ def streaming_release_complete_files(spark: SparkSession, root: str, out_root: s
     out = _stream_out(spark, "streaming_release_complete_files", out_root)
     paths = [tables.table_path(root, name) for name in ("trial_lines", "file_deliveries")]
     return deliveries.release_complete_files(spark, *paths, out)
+
+
+def competing_studies(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.competing_studies(tables.trials(spark, root), tables.study_outcomes(spark, root))
+
+
+def double_registrations(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.double_registrations(tables.trials(spark, root))
+
+
+def sponsor_stop_rate_adjusted(spark: SparkSession, root: str, snapshot_year: int = 2021) -> DataFrame:
+    return comparisons.sponsor_stop_rate_adjusted(tables.trials(spark, root), tables.mesh(spark, root), snapshot_year)
+
+
+def published_report_restated(spark: SparkSession, root: str) -> DataFrame:
+    return restated.published_report_restated(tables.trials(spark, root), tables.mesh(spark, root), tables.pharma(spark, root))
+
+
+def study_master(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the master table to the new folder ``path`` and read it from there."""
+    studies = master.study_master(
+        tables.trials(spark, root),
+        tables.study_outcomes(spark, root),
+        tables.condition_revisions(spark, root),
+        tables.mesh(spark, root),
+        tables.pharma(spark, root),
+    )
+    target = path or f"{work_dir(spark, 'study_master')}/studies"
+    studies.write.parquet(target)
+    return spark.read.schema(studies.schema).parquet(target)

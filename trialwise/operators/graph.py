@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from trialwise.session import checkpoint_dir, work_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` as written to the session's checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -32,9 +33,7 @@ def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> tuple[DataFrame,
     return spark.table(name), name
 
 
-def bipartite_components(
-    edges: DataFrame, left: str, right: str, max_iter: int = 100, checkpoint_every: int = 1
-) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Component label of every left node of a bipartite graph: the smallest
     left node reachable through shared right nodes.
 
@@ -43,9 +42,9 @@ def bipartite_components(
     shortens long chains to a logarithmic number of rounds.  Stops when no
     label changes.  Returns (left, label) for left nodes that have edges.
     """
-    e = _cut(edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct())
-    labels = _cut(e.select(left).distinct().withColumn("label", F.col(left)))
-    for i in range(max_iter):
+    e = cut_lineage(edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct())
+    labels = cut_lineage(e.select(left).distinct().withColumn("label", F.col(left)))
+    while True:
         via_right = e.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
         reached = e.join(via_right, right).groupBy(left).agg(F.min("rlabel").alias("reached"))
         step = labels.join(reached, left, "left").select(
@@ -55,13 +54,11 @@ def bipartite_components(
         jumped = step.join(hops, "label", "left").select(
             left, F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label")
         )
-        if (i + 1) % checkpoint_every == 0:
-            jumped = _cut(jumped)
+        jumped = cut_lineage(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), left).where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge in {max_iter} rounds")
 
 
 _TELEPORT = "\u0000teleport"
@@ -103,7 +100,7 @@ def weighted_pagerank(
     out_weight = edges.groupBy(*src).agg(F.sum("w").alias("w_out"))
     real = nodes.select(*key).distinct()
     weighted = real.join(out_weight.select(*[F.col(s).alias(k) for s, k in zip(src, key)], "w_out"), key, "left")
-    weighted = _cut(weighted)
+    weighted = cut_lineage(weighted)
     n = weighted.count()
     if n == 0:
         return real.select(*key, F.lit(0.0).alias("rank"))
@@ -136,7 +133,7 @@ def weighted_pagerank(
     start = F.lit(base) + damping * F.coalesce(F.col("w_out"), F.lit(0.0)) / total_w
     ranks = weighted.select(*key, start.alias("rank"))
     ranks = ranks.select(*key, (F.col("rank") / ranks.agg(F.sum("rank")).first()[0]).alias("rank"))
-    ranks = _cut(ranks.unionByName(one_row.select(*z, F.lit(0.0).alias("rank"))).repartition(*key))
+    ranks = cut_lineage(ranks.unionByName(one_row.select(*z, F.lit(0.0).alias("rank"))).repartition(*key))
 
     def step(r: DataFrame) -> DataFrame:
         # The rank vector is the hash-join build side; the transition table
@@ -160,7 +157,7 @@ def weighted_pagerank(
         current = ranks
         for _ in range(steps_per_round):
             current = step(current)
-        current = _cut(current)
+        current = cut_lineage(current)
         done += steps_per_round
         delta = (
             current.join(ranks.withColumnRenamed("rank", "old"), key)

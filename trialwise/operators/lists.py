@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialwise.functions.text import split_literal, trim_space
+from trialwise.functions.text import name_key, split_literal, trim_space
 
 
 def explode_list(
@@ -56,3 +56,10 @@ def distinct_items(col: str, sep: str = ",") -> F.Column:
     """The non-empty items of a list, each once, in code-point order."""
     items = F.filter(split_literal(col, sep), lambda x: x != "")
     return F.array_sort(F.array_distinct(items))
+
+
+def distinct_keys(col: str, sep: str = ",") -> F.Column:
+    """The comparison keys of a list's items, each once, empty ones dropped; none for a
+    NULL list."""
+    keys = F.filter(F.array_distinct(F.transform(split_literal(col, sep), name_key)), lambda k: k != "")
+    return F.coalesce(keys, F.array().cast("array<string>"))

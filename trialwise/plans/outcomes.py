@@ -80,6 +80,21 @@ FROM r WHERE n_stopped > 0
 """
 
 
+def study_spans(trials: DataFrame, outcomes: DataFrame, *columns: str) -> DataFrame:
+    """The first and last month in which each study runs, beside ``columns`` of its
+    record; withdrawn studies and those without a readable span are left out."""
+    studies = current_study_state(trials).where(~F.col("status").eqNullSafe("Withdrawn"))
+    return (
+        studies.join(study_ends(outcomes), F.col("id") == F.col("study_id"), "left")
+        .select(
+            *columns,
+            start_month_ordinal("start_date").alias("first"),
+            F.coalesce(date_ordinal("ended_on"), month_ordinal("completion")).alias("last"),
+        )
+        .where("first <= last")
+    )
+
+
 def running_studies_by_month(trials: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Studies of each type running, starting and ending in every month.
 
@@ -87,13 +102,8 @@ def running_studies_by_month(trials: DataFrame, outcomes: DataFrame) -> DataFram
     study adds two counts, however long it runs; months in which nothing starts or
     ends repeat the count before them.
     """
-    studies = current_study_state(trials).where(~F.col("status").eqNullSafe("Withdrawn"))
-    spans = studies.join(study_ends(outcomes), F.col("id") == F.col("study_id"), "left").select(
-        "type",
-        start_month_ordinal("start_date").alias("first"),
-        F.coalesce(date_ordinal("ended_on"), month_ordinal("completion")).alias("last"),
-    )
-    spans = spans.where("first <= last").groupBy("type", "first", "last").agg(F.count("*").alias("n"))
+    spans = study_spans(trials, outcomes, "type")
+    spans = spans.groupBy("type", "first", "last").agg(F.count("*").alias("n"))
     zero = F.lit(0).cast("long")
     edges = F.array(
         F.struct(F.col("first").alias("at"), F.col("n").alias("n_started"), zero.alias("n_ended")),
@@ -118,13 +128,14 @@ def running_studies_by_month(trials: DataFrame, outcomes: DataFrame) -> DataFram
     )
 
 
+STUDY_SPANS_SQL = f"""{_STUDIES},
+spans AS (SELECT *, coalesce(date_trunc('month', ended_on)::DATE, planned) AS last_month
+          FROM studies WHERE status IS DISTINCT FROM 'Withdrawn' AND first_month <= last_month)"""
 RUNNING_STUDIES_BY_MONTH_SQL = f"""
-WITH {_STUDIES},
-s AS (SELECT type, first_month, coalesce(date_trunc('month', ended_on)::DATE, planned) AS last_month
-      FROM studies WHERE status IS DISTINCT FROM 'Withdrawn'),
+WITH {STUDY_SPANS_SQL},
 m AS (SELECT type, first_month, last_month,
              unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS month
-      FROM s WHERE first_month <= last_month)
+      FROM spans)
 SELECT month, type, count(*) AS n_running, count(*) FILTER (WHERE month = first_month) AS n_started,
        count(*) FILTER (WHERE month = last_month) AS n_ended
 FROM m GROUP BY month, type ORDER BY month, type NULLS LAST

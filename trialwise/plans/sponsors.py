@@ -14,7 +14,7 @@ from trialwise.plans.registry import STOPPED_STATUSES, parent_companies
 from trialwise.sources.tables import snapshot
 
 _DATA = "NOT coalesce(lower(id) = 'id', false)"
-_KEY_SQL = r"lower(regexp_replace({c}, '^[\s\p{{Z}}\x0B\x85]+|[\s\p{{Z}}\x0B\x85]+$', '', 'g'))"
+KEY_SQL = r"lower(regexp_replace({c}, '^[\s\p{{Z}}\x0B\x85]+|[\s\p{{Z}}\x0B\x85]+$', '', 'g'))"
 _AMOUNT_SQL = (
     "CASE WHEN regexp_full_match(replace(replace({c}, '$', ''), ',', ''), '[0-9]+') "
     "THEN TRY_CAST(replace(replace({c}, '$', ''), ',', '') AS BIGINT) END"
@@ -54,10 +54,10 @@ def normalized_non_pharma_sponsors(
 
 
 NORMALIZED_NON_PHARMA_SPONSORS_SQL = f"""
-SELECT {_KEY_SQL.format(c='sponsor')} AS sponsor_key, count(*) AS n FROM trials
+SELECT {KEY_SQL.format(c='sponsor')} AS sponsor_key, count(*) AS n FROM trials
 WHERE snapshot_year = 2021 AND {_DATA} AND sponsor IS NOT NULL
-  AND {_KEY_SQL.format(c='sponsor')} NOT IN (
-      SELECT {_KEY_SQL.format(c='parent_company')} FROM pharma WHERE parent_company IS NOT NULL)
+  AND {KEY_SQL.format(c='sponsor')} NOT IN (
+      SELECT {KEY_SQL.format(c='parent_company')} FROM pharma WHERE parent_company IS NOT NULL)
 GROUP BY 1 ORDER BY n DESC, sponsor_key LIMIT 10
 """
 
