@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import duck
 from trialwise import jobs
-from trialwise.plans import comparisons, completions, conditions, history, outcomes, records, registry, report, restated, sponsors, trends
+from trialwise.plans import comparisons, completions, conditions, history, outcomes, records, registry, report, restated, sponsors, trends, update
 from trialwise.sources import catalog, lines, penalties, views
 from trialwise.streaming import deliveries
 from trialwise.streaming import jobs as streams
@@ -92,6 +92,7 @@ CASES = {
     "double_registrations": comparisons.DOUBLE_REGISTRATIONS_SQL,
     "sponsor_stop_rate_adjusted": comparisons.SPONSOR_STOP_RATE_ADJUSTED_SQL,
     "published_report_restated": restated.PUBLISHED_REPORT_RESTATED_SQL,
+    "yearly_update_report": update.YEARLY_UPDATE_REPORT_SQL,
     "publish_analysis_views": views.PUBLISH_ANALYSIS_VIEWS_SQL,
     "streaming_release_complete_files": deliveries.STREAMING_RELEASE_COMPLETE_FILES_SQL,
 }

@@ -26,6 +26,7 @@ from trialwise.plans import (
     restated,
     sponsors,
     trends,
+    update,
 )
 from trialwise.models import forecast, names, risk, roots, stop_time
 from trialwise.schemas import RECORD_COLUMNS
@@ -509,3 +510,11 @@ def study_master(spark: SparkSession, root: str, path: str | None = None) -> Dat
     target = path or f"{work_dir(spark, 'study_master')}/studies"
     studies.write.parquet(target)
     return spark.read.schema(studies.schema).parquet(target)
+
+
+def yearly_update_report(spark: SparkSession, root: str, tables_root: str | None = None, old_year: int = 2024, new_year: int = 2025) -> DataFrame:
+    """Take the delivered snapshot and penalty amendments into the tables under
+    ``tables_root`` and return how the rankings moved."""
+    names = ("trials", "mesh", "pharma", "trial_lines", "penalty_lines")
+    given = [tables.read_table(spark, root, name) for name in names]
+    return update.yearly_update(spark, *given, tables_root or work_dir(spark, "yearly_update_report"), old_year, new_year)

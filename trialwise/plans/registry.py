@@ -185,14 +185,14 @@ GROUP BY 1, 2 ORDER BY 1
 """
 
 
+def offending_company_counts(pharma: DataFrame, offense_group: str = HEALTHCARE_OFFENSES) -> DataFrame:
+    """Penalties per company in one offence group."""
+    return pharma.where(F.col("offense_group") == F.lit(offense_group)).groupBy("company").agg(F.count(F.lit(1)).alias("n"))
+
+
 def top_offending_companies(pharma: DataFrame, offense_group: str = HEALTHCARE_OFFENSES, k: int = 10) -> DataFrame:
     """Companies (not parents) with most penalties in one offence group."""
-    counts = (
-        pharma.where(F.col("offense_group") == F.lit(offense_group))
-        .groupBy("company")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return top_k(counts, k, "n", "company")
+    return top_k(offending_company_counts(pharma, offense_group), k, "n", "company")
 
 
 TOP_OFFENDING_COMPANIES_SQL = """
@@ -202,13 +202,17 @@ GROUP BY company ORDER BY n DESC, company NULLS LAST LIMIT 10
 """
 
 
+def failed_sponsor_counts(trials: DataFrame, snapshot_year: int, statuses: Sequence[str] = STOPPED_STATUSES) -> DataFrame:
+    """Withdrawn or terminated records per sponsor."""
+    rows = snapshot(trials, snapshot_year).where(F.col("status").isin(*statuses))
+    return rows.groupBy("sponsor").agg(F.count(F.lit(1)).alias("n"))
+
+
 def top_failed_sponsors(
     trials: DataFrame, snapshot_year: int = 2021, statuses: Sequence[str] = STOPPED_STATUSES, k: int = 10
 ) -> DataFrame:
     """Sponsors with most withdrawn or terminated records."""
-    rows = snapshot(trials, snapshot_year).where(F.col("status").isin(*statuses))
-    counts = rows.groupBy("sponsor").agg(F.count(F.lit(1)).alias("n"))
-    return top_k(counts, k, "n", "sponsor")
+    return top_k(failed_sponsor_counts(trials, snapshot_year, statuses), k, "n", "sponsor")
 
 
 TOP_FAILED_SPONSORS_SQL = f"""

@@ -108,7 +108,7 @@ FROM trial_lines WHERE {_KIND_FILTER}
 """
 
 
-def _stored_once(rows: DataFrame, table: str, delivery: str, *partitions: str) -> DataFrame:
+def stored_once(rows: DataFrame, table: str, delivery: str, *partitions: str) -> DataFrame:
     """Add ``rows`` to a table unless this delivery is there already; return
     the delivery's rows as stored."""
     spark = rows.sparkSession
@@ -120,6 +120,13 @@ def _stored_once(rows: DataFrame, table: str, delivery: str, *partitions: str) -
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def delivery_id(lines: DataFrame, *columns: str) -> str:
+    """A fingerprint of all lines of a delivery, whatever their order."""
+    mark = F.xxhash64(*columns).cast("decimal(20,0)")
+    n, total = lines.agg(F.count("*"), F.coalesce(F.sum(mark), F.lit(0))).first()
+    return f"{n}_{int(total) % (1 << 64):016x}"
+
+
 def ingest_lines(lines: DataFrame, registry_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Append one delivery's records to the registry table (partitioned by
     snapshot year) and its malformed lines to the quarantine table; return both
@@ -128,11 +135,9 @@ def ingest_lines(lines: DataFrame, registry_path: str, quarantine_path: str) ->
     A delivery is known by a fingerprint of all its lines, so ingesting it again,
     also after a run that stopped halfway, stores nothing twice.
     """
-    mark = F.xxhash64("line_id", "file_name", "line_no", "line").cast("decimal(20,0)")
-    n, total = lines.agg(F.count("*"), F.coalesce(F.sum(mark), F.lit(0))).first()
-    delivery = f"{n}_{int(total) % (1 << 64):016x}"
+    delivery = delivery_id(lines, "line_id", "file_name", "line_no", "line")
     records = parse_snapshot_lines(lines).hint("rebalance", "snapshot_year")
     return (
-        _stored_once(records, registry_path, delivery, "snapshot_year"),
-        _stored_once(quarantined_lines(lines), quarantine_path, delivery),
+        stored_once(records, registry_path, delivery, "snapshot_year"),
+        stored_once(quarantined_lines(lines), quarantine_path, delivery),
     )
