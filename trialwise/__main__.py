@@ -19,6 +19,22 @@ from trialwise.sources import tables
 from trialwise.session import apply_settings, cluster_settings, local_session
 
 
+#: What jobs call the folder in which they keep their tables or results.
+FOLDER_PARAMETERS = {"output_root", "out_root", "tables_root", "table_root", "state_root", "history_root", "output_path", "path"}
+
+
+def job_options(job, options: dict) -> dict:
+    """The given options under the names of the job's parameters; raises ValueError for
+    one that the job doesn't take."""
+    params = inspect.signature(job).parameters
+    folder = next((name for name in params if name in FOLDER_PARAMETERS), "output_root")
+    named = {folder if k == "output_root" else k: v for k, v in options.items() if v is not None}
+    unknown = [k.replace("_", "-") for k in named if k not in params]
+    if unknown:
+        raise ValueError(f"{job.__name__} takes no --{unknown[0]}")
+    return named
+
+
 def main() -> None:
     names = sorted(n for n, f in vars(jobs).items() if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
     parser = argparse.ArgumentParser(prog="python -m trialwise")
@@ -26,7 +42,7 @@ def main() -> None:
     parser.add_argument("tables_root", help="folder holding <table>.parquet datasets")
     parser.add_argument("--snapshot-year", type=int)
     parser.add_argument("--report-year", type=int)
-    parser.add_argument("--output-root", help="output folder for jobs that write several results")
+    parser.add_argument("--output-root", help="folder of the tables or results that a job keeps; a stream stopped before goes on from there")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--sql", action="store_true", help="run the analysis through its Spark SQL form")
@@ -35,6 +51,13 @@ def main() -> None:
     parser.add_argument("--executor-cores", type=int, default=None,
                         help="total executor cores; sizes shuffles from the input size when given")
     args = parser.parse_args()
+    options = {name: getattr(args, name) for name in ("snapshot_year", "report_year", "output_root", "k")}
+    job = getattr(jobs, args.analysis)
+    if not args.sql:
+        try:
+            options = job_options(job, options)
+        except ValueError as error:
+            parser.error(str(error))
 
     spark = local_session() if args.master == "local" else SparkSession.builder.getOrCreate()
     if args.executor_cores:
@@ -43,23 +66,14 @@ def main() -> None:
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         size = fs.getContentSummary(path).getLength()
         apply_settings(spark, cluster_settings(size, args.executor_cores))
-    options = (
-        ("snapshot_year", args.snapshot_year),
-        ("report_year", args.report_year),
-        ("output_root", args.output_root),
-        ("k", args.k),
-    )
     if args.sql:
         if args.analysis not in sql_surface.STATEMENTS:
             parser.error(f"no SQL form for {args.analysis}; SQL forms: {', '.join(sorted(sql_surface.STATEMENTS))}")
         root = args.tables_root
         sql_surface.register_views(tables.trials(spark, root), tables.mesh(spark, root), tables.pharma(spark, root))
-        result = sql_surface.run_sql(spark, args.analysis, **{k: v for k, v in options if v is not None and k != "output_root"})
+        result = sql_surface.run_sql(spark, args.analysis, **{k: v for k, v in options.items() if v is not None and k != "output_root"})
     else:
-        fn = getattr(jobs, args.analysis)
-        params = inspect.signature(fn).parameters
-        kwargs = {k: v for k, v in options if v is not None and k in params}
-        result = fn(spark, args.tables_root, **kwargs)
+        result = job(spark, args.tables_root, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
