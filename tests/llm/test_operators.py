@@ -4,10 +4,11 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from trialwise.llm import decontamination, html_text, language_model, mixing, near_duplicates, personal_data, quality, token_counts, toxicity, vector_search
+from trialwise.llm import decontamination, html_text, language_model, mixing, near_duplicates, personal_data, quality, token_counts, toxicity, vector_search, words
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -274,6 +275,35 @@ def test_word_order_counts_after_rare_words(spark, monkeypatch, common, frequent
     assert score[2] == pytest.approx(score[0]) and all(s < 0 for s in score.values())
 
 
+def test_word_order_counts_among_frequent_words(spark):
+    rng = np.random.default_rng(4)
+    passage = [prose(rng, 1) + str(i) for i in range(40)]
+    texts = [f"{prose(rng, 30)} {' '.join(passage)} {prose(rng, 30)}" for _ in range(40)]
+    docs = table(spark, [*texts, " ".join(passage), " ".join(rng.permutation(passage))])
+    score = {r.doc_id: r.score for r in language_model.language_model_scores(docs, F.col("doc_id") >= 40).collect()}
+    assert score[40] > score[41] + 10
+
+
+def test_contexts_reach_across_words_but_not_texts():
+    text = np.frombuffer(b"ab cde fg \nhi \n", np.uint8)
+    four, six = language_model.contexts_across(text)
+    for i in range(len(text)):
+        past = bytes(text[:i]).split(b"\n")[-1][::-1]
+        assert int(four[i]).to_bytes(4, "little").rstrip(b"\0") == past[:4]
+        assert int(six[i]).to_bytes(6, "little").rstrip(b"\0") == past[:6]
+
+
+@pytest.mark.parametrize("passage", [1, 3, 1 << 12])
+def test_texts_are_read_alike_wherever_they_stand(monkeypatch, passage):
+    monkeypatch.setattr(language_model, "PASSAGE", passage)
+    texts = ["ab cde fg", "", "a b c d", "ab cde fg"]
+    reader = language_model.Reader(language_model.prefix_code(np.ones(256)), 14)
+    opinions = np.random.default_rng(5).integers(-99, 99, (language_model.ACROSS, 2 << 14)).astype(np.int8)
+    logs = reader.read(words.words(words.plain(pa.array(texts))), opinions)
+    assert len(logs) == 14 and list(logs[:4]) == list(logs[10:])
+    assert logs[4] == reader.read(words.words(words.plain(pa.array([""]))), opinions)[0]
+
+
 def test_experts_are_mixed_as_word_by_word():
     rng = np.random.default_rng(2)
     logs, first = -rng.exponential(5, (2, 50)), np.array([0, 0, 20, 21, 50, 50])
