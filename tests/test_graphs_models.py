@@ -2,9 +2,11 @@
 held-out data."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from trialwise.models import forecast, names, risk, roots
+from trialwise.operators import graph
 from trialwise.plans import graphs
 from trialwise.sources import tables
 
@@ -70,6 +72,26 @@ def test_rank_matches_dense_solve(spark, sf001):
     assert max(abs(got[k] - exact[i]) / exact[i] for k, i in index.items()) < 1e-4
 
 
+def test_rank_spreads_only_nodes_with_many_edges(spark, monkeypatch):
+    tables_written = []
+    bucketed = graph._bucketed
+
+    def keep(df, keys, buckets):
+        tables_written.append(df.groupBy("src").agg(F.countDistinct("part").alias("parts"), F.count("*").alias("n")).collect())
+        return bucketed(df, keys, buckets)
+
+    monkeypatch.setattr(graph, "_bucketed", keep)
+    pairs = [("hub", f"n{i}", 1.0 + i % 3) for i in range(40)] + [("n1", "n2", 2.0)]
+    edges = spark.createDataFrame(pairs + [(b, a, w) for a, b, w in pairs], "src_k string, dst_k string, w double")
+    nodes = spark.createDataFrame([(x,) for x in ["hub", "alone", *(f"n{i}" for i in range(40))]], "k string")
+    one, several = (
+        {r.k: r["rank"] for r in graph.weighted_pagerank(nodes, edges, ["k"], edges_per_part=size).collect()} for size in (1000, 10)
+    )
+    assert one == pytest.approx(several) and len(one) == 42 and sum(one.values()) == pytest.approx(1)
+    assert all(r.parts == 1 for r in tables_written[0])
+    assert all((r.parts > 1) == (r.n > 10) for r in tables_written[1])
+
+
 def test_stop_risk_beats_chance_on_held_out_population(spark, sf01):
     scored = risk.termination_risk(tables.trials(spark, sf01)).cache()
     assert scored.count() > 100

@@ -61,7 +61,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             return labels
 
 
-_TELEPORT = "\u0000teleport"
+#: The virtual node through which walkers teleport; others count from 0.
+_TELEPORT = -1
 
 
 def weighted_pagerank(
@@ -72,7 +73,7 @@ def weighted_pagerank(
     rel_tol: float = 2e-5,
     max_iter: int = 400,
     steps_per_round: int = 10,
-    salts: int = 16,
+    edges_per_part: int = 1 << 16,
 ) -> DataFrame:
     """Stationary rank of a random walk with uniform teleport.
 
@@ -83,10 +84,11 @@ def weighted_pagerank(
     without edges always teleport.  Returns the key columns and ``rank``
     (summing to 1).
 
-    The transition table is written once, bucketed by (source, salt) where
-    the salt comes from the destination, so each step shuffles only the rank
-    vector (replicated once per salt) and a node with a huge share of the
-    edges is spread over ``salts`` tasks instead of one.  The rank of nodes without
+    Steps know nodes by numbers; keys come back with the result.  The transition
+    table is written once, bucketed by (source, part).  Nearly all nodes have one
+    part; only one with more than ``edges_per_part`` edges has several, so that they
+    spread over tasks.  A step shuffles the rank vector, a row per node and part,
+    and what flows to each destination.  The rank of nodes without
     edges reaches everyone through a virtual teleport node (edges from every
     such node to it and from it to every node), so a step is a plain join
     and aggregation; ``steps_per_round`` steps are chained lazily between
@@ -97,60 +99,55 @@ def weighted_pagerank(
     """
     src = [f"src_{k}" for k in key]
     dst = [f"dst_{k}" for k in key]
-    out_weight = edges.groupBy(*src).agg(F.sum("w").alias("w_out"))
+    spark = edges.sparkSession
+    out = edges.groupBy(*[F.col(s).alias(k) for s, k in zip(src, key)]).agg(F.sum("w").alias("w_out"), F.count("*").alias("n_out"))
     real = nodes.select(*key).distinct()
-    weighted = real.join(out_weight.select(*[F.col(s).alias(k) for s, k in zip(src, key)], "w_out"), key, "left")
+    parts_of = (F.coalesce("n_out", F.lit(1)) / edges_per_part).cast("int") + 1
+    weighted = real.join(out, key, "left").select(*key, "w_out", parts_of.alias("parts"), F.monotonically_increasing_id().alias("id"))
     weighted = cut_lineage(weighted)
     n = weighted.count()
     if n == 0:
         return real.select(*key, F.lit(0.0).alias("rank"))
     total_w = weighted.agg(F.coalesce(F.sum("w_out"), F.lit(0.0))).first()[0] or 1.0
-    z = [F.lit(_TELEPORT).alias(k) if i == 0 else F.lit("").alias(k) for i, k in enumerate(key)]
-
-    def as_src(cols):
-        return [c.alias(s) for c, s in zip(cols, src)]
-
-    def as_dst(cols):
-        return [c.alias(d) for c, d in zip(cols, dst)]
-
-    keys = [F.col(k) for k in key]
-    follow = edges.join(out_weight, src).select(*src, *dst, (F.col("w") / F.col("w_out")).alias("p"))
-    to_teleport = weighted.where(F.col("w_out").isNull()).select(*as_src(keys), *as_dst(z), F.lit(1.0).alias("p"))
-    from_teleport = weighted.select(*as_src(z), *as_dst(keys), F.lit(1.0 / n).alias("p"))
-    one_row = edges.sparkSession.range(1)
-    keep_teleport = one_row.select(*as_src(z), *as_dst(z), F.lit(0.0).alias("p"))
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = (
-        follow.unionByName(to_teleport)
-        .unionByName(from_teleport)
-        .unionByName(keep_teleport)
-        .withColumn("salt", F.pmod(F.xxhash64(*dst), F.lit(salts)).cast("int"))
+    teleport, teleport_parts = F.lit(_TELEPORT).cast("long"), F.lit(n // edges_per_part + 1)
+
+    sources = weighted.select(*[F.col(k).alias(s) for k, s in zip(key, src)], F.col("id").alias("src"), F.col("parts").alias("src_parts"), "w_out")
+    targets = weighted.select(*[F.col(k).alias(d) for k, d in zip(key, dst)], F.col("id").alias("dst"), F.col("parts").alias("dst_parts"))
+    columns = ["src", "src_parts", "dst", "dst_parts", "p"]
+    follow = edges.join(sources, src).join(targets, dst).withColumn("p", F.col("w") / F.col("w_out")).select(*columns)
+    to_teleport = weighted.where(F.col("w_out").isNull()).select("id", "parts", teleport, teleport_parts, F.lit(1.0))
+    from_teleport = weighted.select(teleport, teleport_parts, "id", "parts", F.lit(1.0 / n))
+    one_row = spark.range(1)
+    keep_teleport = one_row.select(teleport, teleport_parts, teleport, teleport_parts, F.lit(0.0))
+    every = follow.union(to_teleport).union(from_teleport).union(keep_teleport)
+    part = F.pmod(F.xxhash64("dst"), F.col("src_parts")).cast("int")
+    trans, trans_table = _bucketed(
+        every.select("src", part.alias("part"), "dst", F.col("dst_parts").cast("int").alias("parts"), "p"),
+        ["src", "part"],
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
-    trans, trans_table = _bucketed(salted, [*src, "salt"], parts)
 
     base = (1.0 - damping) / n
-    is_teleport = F.col(key[0]) == _TELEPORT
+    is_teleport = F.col("id") == _TELEPORT
     start = F.lit(base) + damping * F.coalesce(F.col("w_out"), F.lit(0.0)) / total_w
-    ranks = weighted.select(*key, start.alias("rank"))
-    ranks = ranks.select(*key, (F.col("rank") / ranks.agg(F.sum("rank")).first()[0]).alias("rank"))
-    ranks = cut_lineage(ranks.unionByName(one_row.select(*z, F.lit(0.0).alias("rank"))).repartition(*key))
+    ranks = weighted.select("id", "parts", start.alias("rank"))
+    ranks = ranks.select("id", "parts", (F.col("rank") / ranks.agg(F.sum("rank")).first()[0]).alias("rank"))
+    ranks = cut_lineage(ranks.union(one_row.select(teleport, teleport_parts.cast("int"), F.lit(0.0))).repartition("id"))
 
     def step(r: DataFrame) -> DataFrame:
         # The rank vector is the hash-join build side; the transition table
         # is already partitioned by source, so it is neither shuffled nor
         # sorted in any step.
         incoming = r.select(
-            *[F.col(k).alias(s) for k, s in zip(key, src)],
-            "rank",
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+            F.col("id").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
         ).hint("shuffle_hash")
         flow = (
-            trans.join(incoming, [*src, "salt"])
-            .groupBy(*dst)
+            trans.join(incoming, ["src", "part"])
+            .groupBy(F.col("dst").alias("id"), "parts")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-            .select(*[F.col(d).alias(k) for d, k in zip(dst, key)], "inflow")
         )
-        return flow.select(*key, F.when(is_teleport, F.col("inflow")).otherwise(F.lit(base) + damping * F.col("inflow")).alias("rank"))
+        rank = F.when(is_teleport, F.col("inflow")).otherwise(F.lit(base) + damping * F.col("inflow"))
+        return flow.select("id", "parts", rank.alias("rank"))
 
     done = 0
     while done < max_iter:
@@ -160,7 +157,7 @@ def weighted_pagerank(
         current = cut_lineage(current)
         done += steps_per_round
         delta = (
-            current.join(ranks.withColumnRenamed("rank", "old"), key)
+            current.join(ranks.select("id", F.col("rank").alias("old")), "id")
             .where(~is_teleport)
             .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")))
             .first()[0]
@@ -172,5 +169,5 @@ def weighted_pagerank(
         raise RuntimeError(f"rank did not converge in {max_iter} steps")
     # The final ranks are checkpointed, so the edge table's catalog entry can
     # go (an external table: its files stay in the run's folder).
-    edges.sparkSession.sql(f"DROP TABLE IF EXISTS {trans_table}")
-    return ranks.where(~is_teleport).select(*key, "rank")
+    spark.sql(f"DROP TABLE IF EXISTS {trans_table}")
+    return weighted.join(ranks, "id").select(*key, "rank")
