@@ -173,6 +173,30 @@ def test_benchmark_items_of_rare_words_are_found_among_common_ones(spark):
     assert np.linalg.matrix_rank(prepared.vectors[:100]) == 100  # every item shows in a direction of its own
 
 
+def test_windows_lie_only_where_an_item_can_be_confirmed():
+    rng = np.random.default_rng(6)
+    sequence = [list(range(6 * i, 6 * i + 6)) for i in range(10)]
+    vectors = np.repeat(np.eye(10, dtype=np.float32), 6, axis=0)
+    benchmark = decontamination.Benchmark(
+        list(range(10)), sequence, np.arange(60), [set(s) for s in sequence], vectors, np.eye(10, dtype=np.float32), np.full(10, 7)
+    )
+    apart = [6 * i + k for k in range(2) for i in range(10)]  # no item has three words close together
+    word = np.array([*apart, *sequence[4], *apart, *rng.integers(0, 60, 400)])
+    first = np.array([0, 20, 46, len(word)])
+    marked = decontamination.Marked(pa.array([1, 2, 3]), first, np.arange(len(word)), word)
+    documents = np.concatenate([d for d, *_ in benchmark.windows(marked, 0.5)])
+    assert 0 not in documents and 1 in documents
+    possible = {
+        (d, p)
+        for d, (lo, hi) in enumerate(zip(first[:-1], first[1:]))
+        for p in range(lo, hi)
+        for s in sequence
+        if np.isin(word[max(lo, p - 3) : min(hi, p + 10)], s).sum() >= 3
+    }
+    ((_, start, _),) = benchmark.starts(marked, 0.5)
+    assert {(np.searchsorted(first, p, "right") - 1, p) for p in start} == possible
+
+
 def test_vector_search_finds_true_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(400, 8)).astype(np.float32)

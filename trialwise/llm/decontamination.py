@@ -11,6 +11,7 @@ carry what the item asks for.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +29,7 @@ PASSAGE = 32
 ITEMS = 500
 #: Directions of the latent space: so many for each item, which rare words need to show in it, and at least.
 RANK = (2, 80)
-#: Passages, or windows, whose latent vectors are held at a time.
+#: Passages, or words of windows, whose latent vectors are held at a time.
 STEPS = (256, 2048)
 NEAR = 0.35
 #: Marked words read at a time.
@@ -164,30 +165,46 @@ class Benchmark:
     vectors: np.ndarray
     width: np.ndarray
 
-    def windows(self, m: Marked, answer: float):
-        """(document, item, position, cosine) of windows near an item, for every
-        telling word as the start of one window per window width.  Where too few
-        telling words lie around for any item of that width, none is made."""
+    def starts(self, m: Marked, answer: float):
+        """For every window width its items, and the telling words around which enough telling
+        words of one of these items lie; nowhere else can one be confirmed."""
         (at, word), first = m.known(self.number), m.first
         document = np.searchsorted(first, at, "right") - 1
-        begin, last = first[document], first[document + 1]
-        widths = []
+        by_word = np.argsort(word, kind="stable")
+        group = np.searchsorted(word[by_word], np.arange(len(self.weight) + 1))
         for width in np.unique(self.width):
             items = np.flatnonzero(self.width == width)
-            around = np.searchsorted(at, np.minimum(at + width * 3 // 2 + 1, last)) - np.searchsorted(at, np.maximum(at - width // 2, begin))
-            start = np.flatnonzero(around >= answer * min(len(self.telling[i]) for i in items))
-            widths.append((items, start, np.searchsorted(at, np.minimum(at[start] + width, last[start]))))
-        for lo in range(0, len(at), STEPS[1]):
-            parts = [(items, start[a:b], end[a:b]) for items, start, end in widths for a, b in [np.searchsorted(start, [lo, lo + STEPS[1]])] if a < b]
-            if not parts:
-                continue
-            sums = np.zeros((max(end[-1] for _, _, end in parts) - lo + 1, self.weight.shape[1]), np.float32)
-            np.cumsum(self.weight[word[lo : lo + len(sums) - 1]], axis=0, out=sums[1:])
-            for items, start, end in parts:
-                x = sums[end - lo] - sums[start - lo]
+            edges = [np.zeros((2, 0), np.int64)]
+            for i in items:
+                need, size = max(1, math.ceil(answer * len(self.telling[i]))), len(self.sequence[i])
+                own = np.sort(np.concatenate([by_word[group[k] : group[k + 1]] for k in self.number[list(self.telling[i])]]))
+                a, b = own[: max(0, len(own) - need + 1)], own[need - 1 :]  # so many words in a row
+                close = (document[a] == document[b]) & (at[b] - at[a] <= size // 2 + size * 3 // 2)
+                a, b = a[close], b[close]
+                begin = np.maximum(at[b] - size * 3 // 2, first[document[b]])
+                end = np.minimum(at[a] + size // 2 + 1, first[document[a] + 1])
+                edges.append(np.searchsorted(at, [begin, end]))
+            opened, closed = (np.bincount(e, minlength=len(at) + 1) for e in np.concatenate(edges, axis=1))
+            start = np.flatnonzero(np.cumsum(opened - closed)[:-1] > 0)
+            yield items, start, np.searchsorted(at, np.minimum(at[start] + width, first[document[start] + 1]))
+
+    def windows(self, m: Marked, answer: float):
+        """(document, item, position, cosine) of windows near an item, for every one of
+        :meth:`starts`."""
+        at, word = m.known(self.number)
+        for items, starts, ends in self.starts(m, answer):
+            new = ends - np.maximum(starts, np.append(0, ends[:-1])[: len(ends)])  # words that no earlier window holds
+            cuts = np.flatnonzero(np.diff(np.cumsum(new) // STEPS[1], prepend=-1, append=-1))
+            for lo, hi in zip(cuts[:-1], cuts[1:]):
+                start, end, n = starts[lo:hi], ends[lo:hi], new[lo:hi].copy()
+                n[0] = end[0] - start[0]
+                upto = np.cumsum(n)
+                sums = np.zeros((upto[-1] + 1, self.weight.shape[1]), np.float32)
+                np.cumsum(self.weight[word[np.arange(upto[-1]) + np.repeat(end - upto, n)]], axis=0, out=sums[1:])
+                x = sums[upto] - sums[upto - (end - start)]
                 cosine = x @ self.vectors[items].T / (np.sqrt(np.einsum("ij,ij->i", x, x))[:, None] + 1e-12)
                 row, column = np.nonzero(cosine >= NEAR)
-                yield document[start[row]], items[column], at[start[row]], cosine[row, column]
+                yield np.searchsorted(m.first, at[start[row]], "right") - 1, items[column], at[start[row]], cosine[row, column]
 
     def confirmed(self, m: Marked, order: float, answer: float):
         """(document, item, first word, cosine, overlap) of confirmed passages,
