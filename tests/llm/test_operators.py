@@ -328,6 +328,19 @@ def test_texts_are_read_alike_wherever_they_stand(monkeypatch, passage):
     assert logs[4] == reader.read(words.words(words.plain(pa.array([""]))), opinions)[0]
 
 
+def test_repeated_text_is_counted_in_full():
+    reader = language_model.Reader(language_model.prefix_code(np.ones(256)), 14)
+    once, often = (np.zeros((language_model.ACROSS, 2 << 14), np.float32) for _ in range(2))
+    reader.count(words.words(words.plain(pa.array(["ab cde fg"]))), once)
+    reader.count(words.words(words.plain(pa.array(["ab cde fg"] * 50))), often)
+    assert once.sum() == language_model.ACROSS * 8 * len("ab cde fg \n") and np.array_equal(often, 50 * once)
+    plain = np.zeros_like(once)
+    for _, tables in reader.decisions(words.words(words.plain(pa.array(["ab cde fg"])))):
+        for row, at in zip(plain, tables):
+            np.add.at(row, at, 1)
+    assert np.array_equal(once, plain)
+
+
 def test_experts_are_mixed_as_word_by_word():
     rng = np.random.default_rng(2)
     logs, first = -rng.exponential(5, (2, 50)), np.array([0, 0, 20, 21, 50, 50])

@@ -105,18 +105,12 @@ def contexts(raw: np.ndarray, first: np.ndarray) -> np.ndarray:
 def contexts_across(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The last four and the last six bytes before every byte of running text, whatever
     words they lie in.  Nothing reaches across a line end."""
-    n = np.arange(len(text))
-    new = np.append(True, text[:-1] == 10)[: len(text)]
-    reach = np.minimum(n - np.maximum.accumulate(np.where(new, n, 0)), 6)
-
-    def earlier(x, by):
-        return np.concatenate([np.zeros(by, np.uint64), x])[: len(x)]
-
-    one = earlier(text.astype(np.uint64), 1)
-    two = one | earlier(one, 1) << np.uint64(8)
-    six = two | earlier(two, 2) << np.uint64(16) | earlier(two, 4) << np.uint64(32)
-    six &= np.array([(1 << 8 * k) - 1 for k in range(7)], np.uint64)[reach]
-    return six & np.uint64(0xFFFFFFFF), six
+    past = np.ndarray(len(text), ">u8", np.concatenate([np.zeros(8, np.uint8), text]), strides=(1,)).astype(np.uint64)
+    after = np.flatnonzero(text[:-1] == 10) + 1
+    for reach in range(6):
+        near = after[: np.searchsorted(after, len(text) - reach)] + reach
+        past[near] &= np.uint64((1 << 8 * reach) - 1)
+    return past & np.uint64(0xFFFFFFFF), past & np.uint64(0xFFFFFFFFFFFF)
 
 
 @dataclass
@@ -196,13 +190,11 @@ class Reader:
             row[0::2] = -row[1::2]
         return out
 
-    def passages(self, w: Words) -> Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]:
+    def passages(self, w: Words) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """Texts, some words at a time, with a space after each word and a line end after
-        each text: the range of every word's or end's decisions, and these decisions'
-        places in each predictor's table."""
-        length, begin, node, answer = self.code
+        each text: the range of every word's or end's bytes, these bytes, and where each
+        predictor's table holds their contexts."""
         mask = np.uint64((2 << self.bits) - 2)
-        steps = 2 * (510 - node) + answer  # a context's first steps lie side by side
         raw = np.append(w.raw, np.uint8(0))
         start, end, word = (np.insert(x, w.first[1:], 0) for x in (w.start, w.end, w.hashes()))
         for lo in range(0, len(start), PASSAGE):
@@ -214,24 +206,48 @@ class Reader:
             text = raw[at]
             text[first[1:] - 1] = np.where(e > s, 32, 10)
             before = np.append(np.uint64(0), word[lo - lead : lo + PASSAGE][:-1])  # a text's end is 0
-            pair = w.so_far(s, size, at) + np.repeat(before, size)
+            pair = w.so_far(s, size, at, before)
             context = [c[first[lead] :] for c in (*contexts_across(text), pair)]
             text = text[first[lead] :]
+            places = [((c + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(63 - self.bits) & mask).view(np.int64) for c in context]
+            yield first[lead:] - first[lead], text, places
+
+    def steps(self) -> np.ndarray:
+        """How far from its context's place each step of the code lies, first steps side by side."""
+        return 2 * (510 - self.code[2]) + self.code[3]
+
+    def decisions(self, w: Words) -> Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]:
+        """For :meth:`passages` the range of every word's or end's decisions, and these
+        decisions' places in each predictor's table."""
+        length, begin, steps = *self.code[:2], self.steps()
+        for first, text, places in self.passages(w):
             n = length[text]
             ends = np.cumsum(n)
             of = np.repeat(np.arange(len(text)), n)
             step = (begin[text] - ends + n).take(of, mode="clip")
             step += np.arange(len(step))
             step = steps.take(step, mode="clip")
-            context = [((c + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(63 - self.bits) & mask).view(np.int64) for c in context]
-            tables = (c.take(of, mode="clip") ^ step for c in context)
-            yield np.append(0, ends)[first[lead:] - first[lead]], tables
+            yield np.append(0, ends)[first], (at.take(of, mode="clip") ^ step for at in places)
+
+    def count(self, w: Words, total: np.ndarray) -> None:
+        """Add to ``total`` how often texts came to every place in the tables.  The steps of a
+        byte that follows the same context again are taken once."""
+        (length, begin), steps, bits = self.code[:2], self.steps(), np.uint32(self.bits)
+        read = [[text.astype(np.uint32) << bits | (at >> 1).astype(np.uint32) for at in places] for _, text, places in self.passages(w)]
+        for row, pairs in zip(total, zip(*read)):
+            pair, times = np.unique(np.concatenate(pairs), return_counts=True)
+            times, place = times.astype(np.float32), (pair & (np.uint32(1) << bits) - np.uint32(1)).astype(np.int64) * 2
+            edges = np.searchsorted(pair >> bits, np.arange(257))
+            for b in np.flatnonzero(np.diff(edges)):
+                some = slice(edges[b], edges[b + 1])
+                for step in steps[begin[b] : begin[b] + length[b]]:
+                    np.add.at(row, place[some] ^ step, times[some])
 
     def read(self, w: Words, opinions: np.ndarray) -> np.ndarray:
         """Natural log probabilities of every text's words and end."""
         logs = [np.empty(0)]
         cost = -np.log1p(np.exp(-np.arange(-127 * ACROSS, 127 * ACROSS + 1) / _SCALE))
-        for ranges, tables in self.passages(w):
+        for ranges, tables in self.decisions(w):
             total = np.full(ranges[-1], 127 * ACROSS, np.int16)
             for opinion, at in zip(opinions, tables):
                 total += opinion.take(at)
@@ -240,7 +256,7 @@ class Reader:
 
     def learn(self, w: Words) -> None:
         """Refine the weights on some texts."""
-        for _, tables in self.passages(w):
+        for _, tables in self.decisions(w):
             tables = list(tables)
             trust = [t[at >> 1] for t, at in zip(self.trust, tables)]
             opinion = [o[at >> 1] * (2 * (at & 1) - 1) / _SCALE for o, at in zip(self.odds, tables)]
@@ -302,9 +318,9 @@ def _count_across(reader: Reader):
     def run(batches):
         total = np.zeros((ACROSS, 2 << reader.bits), np.float32)
         for batch in slices(batches, "text"):
-            for _, tables in reader.passages(words(batch.column("text"))):
-                for row, at in zip(total, tables):
-                    np.add.at(row, at, np.ones(len(at), np.float32))
+            text = batch.column("text")
+            for lo, hi in runs(text, RUN):
+                reader.count(words(text.slice(lo, hi - lo)), total)
         yield from _blocks(total)
 
     return run

@@ -111,10 +111,11 @@ class Words:
         end = self.end if length is None else np.minimum(self.end, self.start + length)
         return mix((self.sums[end] - self.sums[self.start]) * _power("down", len(self.sums))[self.start])
 
-    def so_far(self, start: np.ndarray, size: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """A 64-bit sum of what words hold before the bytes ``at``, of which each has ``size``."""
+    def so_far(self, start: np.ndarray, size: np.ndarray, at: np.ndarray, more: np.ndarray) -> np.ndarray:
+        """A 64-bit sum of what words hold before the bytes ``at``, of which each has ``size``,
+        and of ``more`` for each word."""
         down = _power("down", len(self.sums))[start]
-        return (self.sums[at] - np.repeat(self.sums[start], size)) * np.repeat(down, size)
+        return self.sums[at] * np.repeat(down, size) + np.repeat(more - self.sums[start] * down, size)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
