@@ -341,6 +341,18 @@ def test_repeated_text_is_counted_in_full():
     assert np.array_equal(once, plain)
 
 
+def test_equal_bytes_are_read_together_as_one_by_one():
+    rng = np.random.default_rng(6)
+    reader = language_model.Reader(language_model.prefix_code(rng.integers(0, 999, 256)), 14)
+    opinions = rng.integers(-99, 99, (language_model.ACROSS, 2 << 14)).astype(np.int8)
+    w = words.words(words.plain(pa.array([prose(rng, 40), None, "é ß 数", prose(rng, 9)])))
+    plain = []
+    for ranges, tables in reader.decisions(w):
+        total = sum(o[at].astype(float) for o, at in zip(opinions, tables))
+        plain += [-np.log1p(np.exp(-total[lo:hi] / 14)).sum() for lo, hi in zip(ranges[:-1], ranges[1:])]
+    assert reader.read(w, opinions) == pytest.approx(np.array(plain))
+
+
 def test_experts_are_mixed_as_word_by_word():
     rng = np.random.default_rng(2)
     logs, first = -rng.exponential(5, (2, 50)), np.array([0, 0, 20, 21, 50, 50])

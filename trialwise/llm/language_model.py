@@ -190,23 +190,23 @@ class Reader:
             row[0::2] = -row[1::2]
         return out
 
-    def passages(self, w: Words) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """Texts, some words at a time, with a space after each word and a line end after
+    def passages(self, w: Words, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """Texts, ``size`` words at a time, with a space after each word and a line end after
         each text: the range of every word's or end's bytes, these bytes, and where each
         predictor's table holds their contexts."""
         mask = np.uint64((2 << self.bits) - 2)
         raw = np.append(w.raw, np.uint8(0))
         start, end, word = (np.insert(x, w.first[1:], 0) for x in (w.start, w.end, w.hashes()))
-        for lo in range(0, len(start), PASSAGE):
+        for lo in range(0, len(start), size):
             lead = min(lo, 3)  # six bytes at least, or a line end
-            s, e = start[lo - lead : lo + PASSAGE], end[lo - lead : lo + PASSAGE]
-            size = e - s + 1
-            first = np.concatenate([[0], np.cumsum(size)])
-            at = np.arange(first[-1]) + np.repeat(s - first[:-1], size)
+            s, e = start[lo - lead : lo + size], end[lo - lead : lo + size]
+            long = e - s + 1
+            first = np.concatenate([[0], np.cumsum(long)])
+            at = np.arange(first[-1]) + np.repeat(s - first[:-1], long)
             text = raw[at]
             text[first[1:] - 1] = np.where(e > s, 32, 10)
-            before = np.append(np.uint64(0), word[lo - lead : lo + PASSAGE][:-1])  # a text's end is 0
-            pair = w.so_far(s, size, at, before)
+            before = np.append(np.uint64(0), word[lo - lead : lo + size][:-1])  # a text's end is 0
+            pair = w.so_far(s, long, at, before)
             context = [c[first[lead] :] for c in (*contexts_across(text), pair)]
             text = text[first[lead] :]
             places = [((c + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(63 - self.bits) & mask).view(np.int64) for c in context]
@@ -220,7 +220,7 @@ class Reader:
         """For :meth:`passages` the range of every word's or end's decisions, and these
         decisions' places in each predictor's table."""
         length, begin, steps = *self.code[:2], self.steps()
-        for first, text, places in self.passages(w):
+        for first, text, places in self.passages(w, PASSAGE):
             n = length[text]
             ends = np.cumsum(n)
             of = np.repeat(np.arange(len(text)), n)
@@ -233,7 +233,7 @@ class Reader:
         """Add to ``total`` how often texts came to every place in the tables.  The steps of a
         byte that follows the same context again are taken once."""
         (length, begin), steps, bits = self.code[:2], self.steps(), np.uint32(self.bits)
-        read = [[text.astype(np.uint32) << bits | (at >> 1).astype(np.uint32) for at in places] for _, text, places in self.passages(w)]
+        read = [[text.astype(np.uint32) << bits | (at >> 1).astype(np.uint32) for at in places] for _, text, places in self.passages(w, PASSAGE)]
         for row, pairs in zip(total, zip(*read)):
             pair, times = np.unique(np.concatenate(pairs), return_counts=True)
             times, place = times.astype(np.float32), (pair & (np.uint32(1) << bits) - np.uint32(1)).astype(np.int64) * 2
@@ -244,14 +244,24 @@ class Reader:
                     np.add.at(row, place[some] ^ step, times[some])
 
     def read(self, w: Words, opinions: np.ndarray) -> np.ndarray:
-        """Natural log probabilities of every text's words and end."""
+        """Natural log probabilities of every text's words and end.  Equal bytes, whose code
+        has the same steps, are read together."""
         logs = [np.empty(0)]
         cost = -np.log1p(np.exp(-np.arange(-127 * ACROSS, 127 * ACROSS + 1) / _SCALE))
-        for ranges, tables in self.decisions(w):
-            total = np.full(ranges[-1], 127 * ACROSS, np.int16)
-            for opinion, at in zip(opinions, tables):
-                total += opinion.take(at)
-            logs.append(per_document(cost[total], ranges))
+        (length, begin), steps = self.code[:2], self.steps()
+        for ranges, text, places in self.passages(w, 2 * PASSAGE):
+            order = np.argsort(text, kind="stable")
+            places = [at.take(order, mode="clip") for at in places]
+            edges = np.append(0, np.cumsum(np.bincount(text, minlength=256)))
+            each = np.empty(len(text))
+            for b in np.flatnonzero(np.diff(edges)):
+                some = slice(edges[b], edges[b + 1])
+                step = steps[begin[b] : begin[b] + length[b], None]
+                total = np.full((length[b], edges[b + 1] - edges[b]), 127 * ACROSS, np.int16)
+                for opinion, at in zip(opinions, places):
+                    total += opinion.take(at[some] ^ step, mode="clip")
+                each[order[some]] = sum(cost.take(total, mode="clip"))  # in one order however many there are
+            logs.append(per_document(each, ranges))
         return np.concatenate(logs)
 
     def learn(self, w: Words) -> None:
