@@ -70,3 +70,23 @@ def test_places_count_all_rows_before(spark):
     new = spark.createDataFrame([("top_conditions", None, 3), ("top_conditions", "j", 3)], old.schema)
     found = {r.label: (r.old_position, r.new_position) for r in update.ranking_moves(old, new).collect()}
     assert found == {"a": (1, None), "b": (2, None), "c": (3, None), "d": (4, None), "e": (5, None), None: (9, 2), "j": (11, 1)}
+
+
+def test_state_starts_in_one_version_and_takes_in_later_deliveries(spark, scratch):
+    trials, *rest = _tables(spark, [[HEADER, *LINES]])
+    odd = [(None, "Mill", *[None] * 7), ("Id", "Sponsor", *[None] * 7), ("5", "Zoo", "Completed", *[None] * 6), ("5", "Zoo", "Completed", *[None] * 6)]
+    trials = trials.unionByName(trials_frame(spark, odd, 2024))
+    state = store.PartitionedVersions(spark, f"{scratch}/current_state", "id")
+
+    def stored():
+        rows = state.read(trials.select(*history.STATE_COLUMNS).schema).collect()
+        return [number for number, _ in state.versions.committed()], sorted((r.id, r.status, r.snapshot_year) for r in rows)
+
+    update.yearly_update(spark, trials, *rest, scratch)
+    found = [("1", "Terminated", 2025), ("2", "Withdrawn", 2024), ("3", "Recruiting", 2025), ("5", "Completed", 2024)]
+    assert stored() == ([0], found)
+
+    mesh, pharma, _, amendments = rest
+    more = _tables(spark, [[HEADER, "3|Mill|Completed|||A||flu|drop", "|Mill|Completed|||A||flu|drop"]])[3]
+    update.yearly_update(spark, trials, mesh, pharma, more, amendments, scratch)
+    assert stored() == ([0, 1], [*found[:2], ("3", "Completed", 2025), found[3]])

yearly_update_report: start the current-state table in one merge

Symptom: the first yearly update read the registry over and over for one table. It collected and counted the study ids for a merge with a table that was still empty, wrote that version, then read it back twice to add the new snapshot.
Evidence: over 0.10 GB of input, 15.2 million rows read, 554 MB of shuffle written and 565 read, 676 CPU seconds a GB, 50 MB broadcast.
Fix: a first version of the current-state table is written without looking for anything to merge with, and the first update writes it from the stored snapshots and the new one together. Later updates merge as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1505 -> 999 s, shuffle 6.20 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.65 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5048 -> 3309 s, shuffle 38.16 -> 24.66 GB, spill 0.00 -> 0.00 GB, read 20.78 -> 16.05 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1225 -> 1081 s, shuffle 6.01 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.57 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -54,9 +54,12 @@ def store_current_state(state: PartitionedVersions, updates: DataFrame, version:
     """Merge ``updates`` into a stored current-state table as its next ``version``.
 
     The table lies in parts by a hash of the study id; parts without an updated
-    study are neither read nor written.
+    study are neither read nor written.  The first version has nothing to be merged with.
     """
     rows = study_rows(updates).select(*STATE_COLUMNS)
+    if state.versions.latest(before=version) is None:
+        state.write(merge_current_state(None, rows), version)
+        return
     parts = [r[0] for r in rows.select(state.part()).distinct().collect()]  # at most the number of parts
     previous = state.read(rows.schema, parts, before=version)
     state.write(merge_current_state(previous, rows), version)

@@ -100,9 +100,11 @@ def yearly_update(
     lines.stored_once(records.validate_snapshot_records(new), f"{root}/validation", snapshot_id)
 
     state = store.PartitionedVersions(spark, f"{root}/current_state", "id")
-    if state.versions.latest() is None:
-        history.store_current_state(state, trials, 0)
-    history.store_current_state(state, new, state.versions.latest()[0] + 1)
+    latest = state.versions.latest()
+    if latest is None:  # the first update starts the table from all snapshots at once
+        history.store_current_state(state, trials.select(*new.columns).unionByName(new), 0)
+    else:
+        history.store_current_state(state, new, latest[0] + 1)
 
     amendments = lines.stored_once(penalties.parse_penalty_lines(penalty_lines), f"{root}/amendments", penalty_id)
     lines.stored_once(penalties.quarantined_penalty_lines(penalty_lines), f"{root}/amendment_quarantine", penalty_id)
