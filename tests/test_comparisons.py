@@ -4,9 +4,11 @@ hand-made rows."""
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tests.conftest import trials_frame
 from tests.test_outcomes import reports, study
-from trialwise.plans import comparisons, master, restated
+from trialwise.plans import comparisons, history, master, restated
 
 
 def test_rivals_are_counted_per_condition(spark):
@@ -108,3 +110,22 @@ def test_master_table(spark):
         "2": ("Completed", None, day(2021, 5, 1), False, ["pain, acute", "x"], ["C01", "C02", "C10"], [], True),
         "3": (None, None, None, False, [], [], [], False),
     }
+
+
+def test_some_columns_of_a_record_are_those_of_the_whole_record(spark):
+    texts = (None, "a", "b")
+    rows = [(str(n % 40), *random.Random(n).choices(texts, k=8)) for n in range(400)]
+    trials = trials_frame(spark, rows).withColumn("loaded_at", F.lit(dt.datetime(2022, 1, 1)))  # all loaded at once
+    whole = history.current_study_state(trials)
+    for columns in (["id", "status"], ["id", "status", "type", "conditions"], ["id", "interventions"]):
+        expected = whole.select(*columns, "snapshot_year")
+        assert sorted(history.current_study_state(trials, *columns).collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_rivals_of_repeated_and_unreadable_records(spark):
+    flu = {"start": "Jan 2021", "completion": "Feb 2021", "conditions": "flu"}
+    rows = [study("1", **flu), study("1", **flu), study("2", **flu), study(None, **flu), study("Id", **flu)]
+    rows += [study("3", start="soon", completion="Feb 2021", conditions="flu"), study("4", start="Jan 2021", completion="Feb 2021", conditions=" , ")]
+    found = comparisons.competing_studies(trials_frame(spark, rows), reports(spark, [])).collect()
+    assert sorted(map(tuple, found)) == [("1", "flu", 1, 1), ("2", "flu", 1, 1)]
+    assert comparisons.competing_studies(trials_frame(spark, []), reports(spark, [])).collect() == []

@@ -61,3 +61,12 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001):
 def test_history_shuffles_by_id_once(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     assert p.count("Exchange hashpartitioning(id") == 1
+
+
+def test_rivals_pick_the_studies_records_once(spark, sf001):
+    assert "FileScan" not in plan(jobs.competing_studies(spark, sf001))  # all steps start from the stored runs
+
+
+def test_running_studies_read_no_lists(spark, sf001):
+    p = plan(jobs.running_studies_by_month(spark, sf001))
+    assert "start_date" in p and "interventions" not in p and "conditions" not in p

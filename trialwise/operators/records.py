competing_studies: pick each study's record once, with fewer columns

Symptom: counting rivals moved far more data between tasks than it read. The calendar, the distinct runs and the result each picked the studies' newest records again from the same shuffled table.
Evidence: over 0.08 GB of input, 390 MB of shuffle written and 815 MB read, 974 CPU seconds a GB. The three branches read 213 MB each just to find the newest records.
Fix: the months in which each study runs are stored once in the checkpoint folder and all steps start from there. The calendar is summed straight from them, without counting distinct runs first. Where only some columns of a newest record are wanted, columns that cannot change them stay out of the comparison and the shuffle; running_studies_by_month gains from this too, which was not measured. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1480 -> 983 s, shuffle 3.46 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.68 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 6481 -> 3841 s, shuffle 20.43 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.06 GB, longest task 111 -> 95 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1291 -> 997 s, shuffle 3.15 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.63 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from trialwise.schemas import RECORD_COLUMNS
 
 
-def record_tiebreak() -> list[Column]:
-    """Latest load first, then the smallest record text, NULL first."""
-    return [F.col("loaded_at").desc()] + [F.col(c).asc_nulls_first() for c in RECORD_COLUMNS]
+def record_tiebreak(*columns: str) -> list[Column]:
+    """Latest load first, then the smallest record text, NULL first.
+
+    If only ``columns`` of the record are wanted, its text is compared as far as the last
+    of them: records equal up to there have the same values in all of them.
+    """
+    compared = max((RECORD_COLUMNS.index(c) + 1 for c in columns), default=len(RECORD_COLUMNS))
+    return [F.col("loaded_at").desc()] + [F.col(c).asc_nulls_first() for c in RECORD_COLUMNS[:compared]]
 
 
 def pick_one(
@@ -46,10 +51,11 @@ def record_per_snapshot(df: DataFrame, cluster_by_id: bool = False) -> DataFrame
     return pick_one(df, ["id", "snapshot_year"], record_tiebreak(), cluster_by=["id"] if cluster_by_id else None)
 
 
-def newest_record(df: DataFrame) -> DataFrame:
+def newest_record(df: DataFrame, *columns: str) -> DataFrame:
     """One record per id: its largest snapshot year, then as
-    :func:`record_per_snapshot` within that year."""
-    return pick_one(df, ["id"], [F.col("snapshot_year").desc()] + record_tiebreak())
+    :func:`record_per_snapshot` within that year.  ``columns`` are those wanted of it,
+    if not all."""
+    return pick_one(df, ["id"], [F.col("snapshot_year").desc()] + record_tiebreak(*columns))
 
 
 def distinct_records(df: DataFrame, cols: Sequence[str] = RECORD_COLUMNS) -> DataFrame:

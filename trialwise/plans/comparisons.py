@@ -29,15 +29,17 @@ def competing_studies(trials: DataFrame, outcomes: DataFrame) -> DataFrame:
     both figures for each distinct run (first and last month), however many studies share
     it: rivals are all that start by its end less those that end before its start, and the
     most at once occur in a month in which a study starts.
+
+    What a study runs for is stored once, since the calendar, the distinct runs and the
+    result all start from it.
     """
-    runs = study_spans(trials, outcomes, "id", "conditions").withColumn("condition", F.explode(distinct_keys("conditions")))
-    spans = runs.groupBy("condition", "first", "last").agg(F.count("*").alias("n"))
-    zero = F.lit(0).cast("long")
+    listed = F.explode(distinct_keys("conditions")).alias("condition")
+    runs = cut_lineage(study_spans(trials, outcomes, "id", "conditions").select("id", listed, "first", "last"))
     edges = F.array(
-        F.struct(F.col("first").alias("at"), F.col("n").alias("starts"), zero.alias("ends")),
-        F.struct(F.col("last").alias("at"), zero.alias("starts"), F.col("n").alias("ends")),
+        F.struct(F.col("first").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("last").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
     )
-    months = spans.select("condition", F.inline(edges)).groupBy("condition", "at").agg(
+    months = runs.select("condition", F.inline(edges)).groupBy("condition", "at").agg(
         F.sum("starts").alias("starts"), F.sum("ends").alias("ends")
     )
     calendar = Window.partitionBy("condition").orderBy("at")
@@ -46,6 +48,7 @@ def competing_studies(trials: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("month")).alias("months")  # at most the months of the calendar
     )
     own = F.filter("months", lambda m: m["at"].between(F.col("first"), F.col("last")))
+    spans = runs.select("condition", "first", "last").distinct()
     counted = spans.join(calendars, "condition").select("condition", "first", "last", own.alias("own")).select(
         "condition",
         "first",

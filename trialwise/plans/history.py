@@ -35,9 +35,9 @@ def study_rows(trials: DataFrame) -> DataFrame:
     return data_rows(trials).where(F.col("id").isNotNull())
 
 
-def current_study_state(trials: DataFrame) -> DataFrame:
-    """Each study's record from its newest snapshot."""
-    return newest_record(study_rows(trials)).select(*RECORD_COLUMNS, "snapshot_year")
+def current_study_state(trials: DataFrame, *columns: str) -> DataFrame:
+    """Each study's record from its newest snapshot, or only some of its text ``columns``."""
+    return newest_record(study_rows(trials), *columns).select(*(columns or RECORD_COLUMNS), "snapshot_year")
 
 
 CURRENT_STUDY_STATE_SQL = f"""

@@ -83,7 +83,8 @@ FROM r WHERE n_stopped > 0
 def study_spans(trials: DataFrame, outcomes: DataFrame, *columns: str) -> DataFrame:
     """The first and last month in which each study runs, beside ``columns`` of its
     record; withdrawn studies and those without a readable span are left out."""
-    studies = current_study_state(trials).where(~F.col("status").eqNullSafe("Withdrawn"))
+    read = dict.fromkeys(["id", "status", "start_date", "completion", *columns])
+    studies = current_study_state(trials, *read).where(~F.col("status").eqNullSafe("Withdrawn"))
     return (
         studies.join(study_ends(outcomes), F.col("id") == F.col("study_id"), "left")
         .select(
