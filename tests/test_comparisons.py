@@ -3,6 +3,7 @@ hand-made rows."""
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -112,6 +113,21 @@ def test_master_table(spark):
     }
 
 
+def test_named_conditions_gather_every_list_once(spark):
+    lists = ["a,b,a", "b", "c", "d,a", "b, A ,none", "none", "", ",,", "x, y,b"]
+    terms = [("a", "C01.1"), ("a", "C01.2"), ("A ", "C03"), ("b", None), ("b", "C02"), ("c", None), ("x, y", "C04")]
+    found = master.named_conditions(
+        spark.createDataFrame([(x,) for x in lists], "conditions string"), spark.createDataFrame(terms, "term string, tree string")
+    )
+    keys = re.search(r"keys=\[([^]]*)\], functions=\[[^\n]*collect_list\(term_roots", found._jdf.queryExecution().executedPlan().toString())[1]
+    assert keys.startswith("conditions#") and "," not in keys  # the names of a list aren't held for each of its names
+    assert sorted(map(tuple, found.collect())) == [
+        ("", [], []), (",,", [], []), ("a,b,a", ["a", "b"], ["C01", "C02", "C03"]), ("b", ["b"], ["C02"]),
+        ("b, A ,none", ["a", "b", "none"], ["C01", "C02", "C03"]), ("c", ["c"], []), ("d,a", ["a", "d"], ["C01", "C03"]),
+        ("none", ["none"], []), ("x, y,b", ["b", "x, y"], ["C02", "C04"]),
+    ]
+
+
 def test_some_columns_of_a_record_are_those_of_the_whole_record(spark):
     texts = (None, "a", "b")
     rows = [(str(n % 40), *random.Random(n).choices(texts, k=8)) for n in range(400)]

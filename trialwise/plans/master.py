study_master: hold a list's names once while looking up its disease areas

Symptom: with little memory, building the master table spilled while it gathered the disease areas of condition lists.
Evidence: to look up areas, each list was laid out with one row per name, and every row carried all names of the list. Over 0.08 GB of input, three executors of 3 GB spill nothing, so the same input was also run locally with a 1 GB heap and 6 cores: 64.3 MB spilled with 12 shuffle partitions, 319 MB with 3.
Fix: only the row of a list's first name carries all its names, and other names are gathered again only if they have an area.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 981 -> 1024 s, shuffle 2.51 -> 2.51 GB, spill 0.71 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3770 -> 3826 s, shuffle 16.03 -> 16.03 GB, spill 3.90 -> 0.00 GB, read 5.47 -> 5.46 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 996 -> 923 s, shuffle 2.36 -> 2.36 GB, spill 0.61 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -22,7 +22,11 @@ def _set(items: Column) -> Column:
 
 def named_conditions(lists: DataFrame, mesh: DataFrame) -> DataFrame:
     """The condition names (``names``) in distinct comma-split lists (``conditions``), torn
-    ones put together, and the hierarchy ``roots`` of the terms so named."""
+    ones put together, and the hierarchy ``roots`` of the terms so named.
+
+    To look up roots, a list is laid out by name.  Only the row of its first name carries
+    all names, and of the others only those with roots are kept to gather the list again.
+    """
     terms = mesh.select(name_key("term").alias("key"), F.left("tree", F.lit(3)).alias("root"))
     runs = lists.join(torn_names(lists, terms.select("key").distinct()), "conditions", "left")
     pieces = split_literal("conditions")
@@ -35,8 +39,12 @@ def named_conditions(lists: DataFrame, mesh: DataFrame) -> DataFrame:
     names = F.when(F.col("runs").isNull(), pieces).otherwise(F.concat(whole, apart))
     named = runs.select("conditions", _set(F.transform(names, name_key)).alias("names"))
     areas = terms.where("root IS NOT NULL").groupBy("key").agg(F.collect_set("root").alias("term_roots"))
-    found = named.select("conditions", "names", F.explode_outer("names").alias("key")).join(broadcast_if_small(areas), "key", "left")
-    return found.groupBy("conditions", "names").agg(_set(F.flatten(F.collect_list("term_roots"))).alias("roots"))
+    laid_out = named.select("conditions", "names", F.posexplode_outer("names").alias("at", "key"))
+    carried = laid_out.select("conditions", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("names")).alias("names"), "key")
+    found = carried.join(broadcast_if_small(areas), "key", "left").where("names IS NOT NULL OR term_roots IS NOT NULL")
+    return found.groupBy("conditions").agg(
+        F.first("names", ignorenulls=True).alias("names"), _set(F.flatten(F.collect_list("term_roots"))).alias("roots")
+    )
 
 
 def study_master(trials: DataFrame, outcomes: DataFrame, revisions: DataFrame, mesh: DataFrame, pharma: DataFrame) -> DataFrame:
